@@ -17,7 +17,7 @@ code generation and never raises under ANSI mode.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A clock part becomes an integer only when it has this shape.
@@ -83,19 +83,27 @@ def clamp_hour(hour: str | Column, upper: int = 23) -> Column:
     return F.when(h > upper, F.lit(upper)).otherwise(h)
 
 
-def hour_24(text: str | Column) -> Column:
-    """The final 24-hour hour of a clock text, all steps applied."""
-    parts = clock_parts(text)
-    h1 = midnight_hour(parts["hour"], parts["meridiem"])
-    m2 = relabel_zero_pm(h1, parts["meridiem"])
-    return clamp_hour(shift_pm_hour(h1, m2))
-
+def decode_clock(df: DataFrame, text: str = "violation_time", prefix: str = "_clock_") -> DataFrame:
+    """Add the decoding steps of ``text`` as columns, one projection per step.
 
-def final_meridiem(text: str | Column) -> Column:
-    """The meridiem after the ``00 PM`` relabelling."""
+    Adds ``<prefix>hour`` (the final 24-hour hour), ``<prefix>minute``,
+    ``<prefix>meridiem`` (after the ``00 PM`` relabelling) and
+    ``<prefix>raw_hour`` / ``<prefix>raw_meridiem`` (as cut). Each step reads
+    the previous step's column instead of nesting its expression, so the
+    generated code stays small even though every step refers to the hour
+    several times.
+    """
+    p = prefix
     parts = clock_parts(text)
-    h1 = midnight_hour(parts["hour"], parts["meridiem"])
-    return relabel_zero_pm(h1, parts["meridiem"])
+    return (
+        df.withColumns({f"{p}raw_hour": parts["hour"], f"{p}minute": parts["minute"],
+                        f"{p}raw_meridiem": parts["meridiem"]})
+        .withColumn(f"{p}h1", midnight_hour(f"{p}raw_hour", f"{p}raw_meridiem"))
+        .withColumn(f"{p}meridiem", relabel_zero_pm(f"{p}h1", f"{p}raw_meridiem"))
+        .withColumn(f"{p}h2", shift_pm_hour(f"{p}h1", f"{p}meridiem"))
+        .withColumn(f"{p}hour", clamp_hour(f"{p}h2"))
+        .drop(f"{p}h1", f"{p}h2")
+    )
 
 
 def is_kept_time(text: str | Column) -> Column:

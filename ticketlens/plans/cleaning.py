@@ -142,12 +142,13 @@ def clock_stages(base: DataFrame) -> dict[str, DataFrame]:
 
 
 def timed_tickets(base: DataFrame) -> DataFrame:
-    """Clock repair in one projection: the same result as the staged chain."""
-    return base.where(clock.is_kept_time("violation_time")).select(
+    """Clock repair without the audit columns: the same result as the staged chain."""
+    kept = base.where(clock.is_kept_time("violation_time"))
+    return clock.decode_clock(kept, "violation_time", "_clock_").select(
         *[c for c in TICKET_COLUMNS if c != "violation_time"],
         clock.with_meridiem_suffix("violation_time").alias("violation_time"),
-        clock.hour_24("violation_time").alias("violation_hour"),
-        clock.clock_parts("violation_time")["minute"].alias("violation_minute"),
+        F.col("_clock_hour").alias("violation_hour"),
+        F.col("_clock_minute").alias("violation_minute"),
     ).select(*CLEAN_COLUMNS)
 
 
