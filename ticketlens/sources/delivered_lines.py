@@ -99,9 +99,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ).withColumn("_fields", csv_fields(F.col("_text")))
     joined = prepared.join(_headers(prepared), list(DELIVERY_KEY), "left")
 
-    values = F.transform(F.col("_fields"), unquote)
+    # Only the fields a ticket column maps to are unquoted, one expression each.
     raw = {
-        c: F.when(F.col(f"_pos_{c}") > 0, F.try_element_at(F.col("_values"), F.col(f"_pos_{c}")))
+        c: F.when(F.col(f"_pos_{c}") > 0, unquote(F.try_element_at(F.col("_fields"), F.col(f"_pos_{c}"))))
         for c in TICKET_COLUMNS
     }
     summons_text = F.col("_raw_summons_number")
@@ -125,9 +125,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "issue_date": parse_date(F.col("_raw_issue_date")),
         **{c: parse_int(F.col(f"_raw_{c}")) for c in INT_COLUMNS},
     }
-    with_values = joined.withColumn("_values", values).withColumns(
-        {f"_raw_{c}": v for c, v in raw.items()}
-    )
+    with_values = joined.withColumns({f"_raw_{c}": v for c, v in raw.items()})
     classified = with_values.withColumn("reason", reason).withColumn("status", status)
     return classified.select(
         *LINE_ORIGIN_COLUMNS,
