@@ -32,10 +32,11 @@ def test_dedup_is_idempotent_and_partition_blind(spark):
     assert as_set(once) <= {tuple(r) for r in rows}
 
 
-def test_dedup_copies_column(spark):
-    df = tickets(spark, [ticket(1), ticket(1), ticket(2)])
-    out = dict(cleaning.dedup_tickets(df, copies_column="n").select("summons_number", "n").collect())
-    assert out == {1: 2, 2: 1}
+def test_hot_key_collapses(spark):
+    # One summons number holds most rows; the survivor is still the first by payload.
+    rows = [ticket(7, plate=f"p{i:04d}") for i in range(500)] + [ticket(8)]
+    out = {r.summons_number: r.plate_id for r in cleaning.dedup_tickets(tickets(spark, rows).repartition(6)).collect()}
+    assert out == {7: "p0000", 8: "P1"}
 
 
 def test_dedup_with_narrow_order(spark):

@@ -122,3 +122,16 @@ def test_stream_with_restart_matches_batch(spark, lines, scratch):
     direct = bag(log.tickets().groupBy("violation_code").agg(F.count(F.lit(1)).alias("tickets")).collect())
     assert counted == direct
     assert sum(r.tickets for r in ticket_stream.streaming_daily_ticket_counts(log).collect()) == 5
+
+
+def test_stored_lines_stream_equals_incremental_load(spark, data_dir):
+    from ticketlens.plans import jobs
+
+    folder = os.path.join(data_dir, "sf0.001")
+    lines = spark.read.parquet(os.path.join(folder, "ticket_file_lines.parquet"))
+    expected = _first_arrivals(spark, lines)
+    assert bag(jobs.incremental_ticket_load(spark, folder).collect()) == expected
+    assert bag(jobs.ticket_stream_ingest(spark, folder).collect()) == expected
+    table = jobs.incremental_ticket_load(spark, folder)
+    by_date = bag(table.groupBy("issue_date").agg(F.count(F.lit(1)).alias("tickets")).collect())
+    assert bag(jobs.streaming_daily_ticket_counts(spark, folder).collect()) == by_date

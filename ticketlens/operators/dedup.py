@@ -1,68 +1,37 @@
 """Keep one whole row per key, choosing the survivor deterministically.
 
 The survivor is the row that sorts first by a list of columns (ascending,
-NULLs last). It is computed as ``min`` of a struct per key in a single hash
-shuffle: the aggregate is partial, so a key holding a large share of the rows
-is collapsed map-side before the shuffle and never lands whole in one task,
-unlike a ``row_number`` window, which moves every copy of a key to one task.
+NULLs last). It is a ``row_number() == 1`` filter over a window partitioned
+by the key. Spark plans that filter as a window group limit on both sides of
+the shuffle: every map task sorts its rows and keeps only its first row per
+key before shuffling, so a key holding a large share of the rows sends at
+most one row per map task across the network and never lands whole in one
+task. The sort compares plain columns, which is cheaper than aggregating a
+struct of all columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def ascending_nulls_last_key(columns: Sequence[str]) -> Column:
-    """A struct whose natural ordering is ``columns`` ascending with NULLs last.
-
-    Each column is preceded by its NULL flag (false sorts before true), so a
-    NULL value never wins a ``min`` against a present one.
-    """
-    fields = []
-    for i, c in enumerate(columns):
-        fields.append(F.col(c).isNull().alias(f"n{i}"))
-        fields.append(F.col(c).alias(f"v{i}"))
-    return F.struct(*fields)
-
-
 def dedup_by_key(
     df: DataFrame,
     key: str | Sequence[str],
     order_by: Sequence[str] | None = None,
-    copies_column: str | None = None,
 ) -> DataFrame:
     """One row per ``key``: the first by ``order_by`` (default: all other columns).
 
-    ``order_by`` must list columns of ``df``; ties on every ordering column
-    mean the rows are equal in those columns, so any of them may be kept only
-    when ``order_by`` omits some payload column. With the default order the
-    survivor is fully determined. If ``copies_column`` is given, the number of
-    input rows of the key is added under that name.
-    Output columns keep the input order.
+    With the default order the survivor is fully determined (rows that tie on
+    every column are identical). A narrower ``order_by`` leaves the choice
+    among rows tied on it to Spark. Output columns keep the input order.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    payload = [c for c in df.columns if c not in keys]
-    order = list(order_by) if order_by is not None else payload
-    rest = [c for c in payload if c not in order]
-    packed = F.struct(
-        ascending_nulls_last_key(order).alias("k"),
-        F.struct(*[F.col(c) for c in rest]).alias("r") if rest else F.lit(None).alias("r"),
-    )
-    aggs = [F.min(packed).alias("_survivor")]
-    if copies_column:
-        aggs.append(F.count(F.lit(1)).alias(copies_column))
-    grouped = df.groupBy(*keys).agg(*aggs)
-    out = []
-    for c in df.columns:
-        if c in keys:
-            out.append(F.col(c))
-        elif c in order:
-            out.append(F.col(f"_survivor.k.v{order.index(c)}").alias(c))
-        else:
-            out.append(F.col(f"_survivor.r.{c}").alias(c))
-    if copies_column:
-        out.append(F.col(copies_column))
-    return grouped.select(*out)
+    order = list(order_by) if order_by is not None else [c for c in df.columns if c not in keys]
+    window = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    return df.withColumn("_survivor_rank", F.row_number().over(window)).where(
+        F.col("_survivor_rank") == 1
+    ).drop("_survivor_rank")

@@ -25,3 +25,15 @@ def keep_matching(
     if bounded:
         small = F.broadcast(small)
     return df.join(small, F.col(column).eqNullSafe(F.col("_match_value")), "left_semi")
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The check counts at most ``max_rows + 1`` rows, so it stops early on a
+    large side, which is then left to a shuffle join (with adaptive skew
+    splitting) instead of being shipped to every executor.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

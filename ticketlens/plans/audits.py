@@ -149,20 +149,29 @@ def state_repair_check(in_year: DataFrame, sentinel: str = STATE_SENTINEL) -> Da
     )
 
 
-def cleaning_funnel(raw: DataFrame, year: int = TARGET_YEAR) -> DataFrame:
-    """Row counts before and after each cleaning step that removes rows, in one shuffle.
+def funnel_from_deduped(raw: DataFrame, deduped: DataFrame, year: int = TARGET_YEAR) -> DataFrame:
+    """Cleaning funnel counts: the raw row count, then one aggregate over the deduplicated rows.
 
-    The deduplication aggregate also counts each key's copies, so the raw row
-    count comes from the same pass.
+    The raw count is a scalar subquery over a bare count, which Parquet
+    answers from its footers; the other three counts share one pass.
     """
-    deduped = cleaning.dedup_tickets(raw, copies_column="_copies")
-    in_year_flag = F.coalesce(in_calendar_year("issue_date", year), F.lit(False))
-    return deduped.agg(
-        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("raw_rows"),
+    raw_rows = raw.select(F.lit(1).alias("one")).agg(F.count(F.lit(1))).scalar()
+    in_year = F.coalesce(in_calendar_year("issue_date", year), F.lit(False))
+    counts = deduped.agg(
         F.count(F.lit(1)).alias("deduped_rows"),
-        F.count_if(in_year_flag).alias("in_year_rows"),
-        F.count_if(in_year_flag & is_kept_time("violation_time")).alias("timed_rows"),
+        F.count_if(in_year).alias("in_year_rows"),
+        F.count_if(in_year & is_kept_time("violation_time")).alias("timed_rows"),
     )
+    return counts.select(raw_rows.alias("raw_rows"), "deduped_rows", "in_year_rows", "timed_rows")
+
+
+def cleaning_funnel(raw: DataFrame, year: int = TARGET_YEAR) -> DataFrame:
+    """Row counts before and after each cleaning step that removes rows.
+
+    One shuffle (the deduplication) feeds the three stage counts; the raw
+    count is a bare count of the input.
+    """
+    return funnel_from_deduped(raw, cleaning.dedup_tickets(raw), year)
 
 
 def preview_rows(base: DataFrame, n: int = 6) -> DataFrame:

@@ -8,6 +8,10 @@ need and Catalyst fuses the stacked projections into one codegen stage. The
 only shuffle of the chain is the deduplication by summons number; it comes
 before the year filter on purpose, because a key's survivor decides whether
 the ticket is in the year at all.
+
+Counting rows is cheap next to that shuffle, so audits count the raw table
+separately (Parquet answers a bare count from its footers) rather than carry
+copy counts through the deduplication.
 """
 
 from __future__ import annotations
@@ -28,15 +32,14 @@ def ticket_columns(df: DataFrame) -> DataFrame:
     return df.select(*TICKET_COLUMNS)
 
 
-def dedup_tickets(raw: DataFrame, copies_column: str | None = None) -> DataFrame:
+def dedup_tickets(raw: DataFrame) -> DataFrame:
     """One row per summons number.
 
     The survivor is the first copy ordered by every other column in export
     order, ascending with NULLs last; text compares by code point, so case and
     spaces matter. Exact repeats collapse to one row.
     """
-    return dedup_by_key(ticket_columns(raw), KEY, order_by=PAYLOAD_COLUMNS,
-                        copies_column=copies_column)
+    return dedup_by_key(ticket_columns(raw), KEY, order_by=PAYLOAD_COLUMNS)
 
 
 def tickets_in_year(deduped: DataFrame, year: int = TARGET_YEAR) -> DataFrame:

@@ -1,10 +1,9 @@
 """The whole exploratory ticket report, computed from one cleaned snapshot.
 
 The expensive part of every report is the deduplication shuffle. The report
-runs it once, writes the deduplicated rows (with their copy counts) to
-storage, and derives everything else from that written snapshot: the year's
-repaired tickets are a filter and a projection of it, and the cleaned tickets
-a filter and projection of those. Writing, rather than caching, cuts the
+runs it once, writes the deduplicated rows to storage, and derives everything
+else from that written snapshot: the year's repaired tickets are a filter and
+a projection of it, and the cleaned tickets a filter and projection of those. Writing, rather than caching, cuts the
 lineage, so a lost executor costs a re-read instead of a re-shuffle.
 Each report is written under ``<out>/reports/<name>``.
 """
@@ -21,7 +20,6 @@ from ticketlens.operators.profile import table_profile
 from ticketlens.plans import audits, cleaning, plates, reports, revenue
 from ticketlens.plans.decode import clock_text_decode
 from ticketlens.plans.enrich import enrich_tickets
-from ticketlens.plans.publish import funnel_from_deduped
 from ticketlens.schema import TARGET_YEAR
 
 CONTENTS_SCHEMA = T.StructType(
@@ -97,15 +95,14 @@ def run_report(spark: SparkSession, raw: DataFrame, schedule: DataFrame, out: st
                year: int = TARGET_YEAR) -> DataFrame:
     """Write every report under ``out`` and return the table of contents (report, rows, path)."""
     snapshot_path = os.path.join(out, "snapshots", "deduplicated")
-    cleaning.dedup_tickets(raw, copies_column="_copies").write.parquet(snapshot_path)
-    snapshot = spark.read.parquet(snapshot_path)
-    deduped = snapshot.drop("_copies")
+    cleaning.dedup_tickets(raw).write.parquet(snapshot_path)
+    deduped = spark.read.parquet(snapshot_path)
 
     base_path = os.path.join(out, "snapshots", "repaired_year")
     cleaning.repair_registration_state(cleaning.tickets_in_year(deduped, year)).write.parquet(base_path)
     base = spark.read.parquet(base_path)
     timed = cleaning.timed_tickets(base)
-    funnel = funnel_from_deduped(snapshot, year)
+    funnel = audits.funnel_from_deduped(raw, deduped, year)
 
     contents = []
     for name, build in report_builders(raw, deduped, base, timed, schedule, funnel).items():

@@ -43,8 +43,10 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, root: str,
 def load_all(spark: SparkSession, lines: DataFrame, root: str, runs: int = 1) -> TicketLog:
     """Load every pending delivery in about ``runs`` runs of equal size, then check nothing is left."""
     log = TicketLog(spark, root)
-    total = pending_deliveries(log, lines).count()
-    per_run = max(1, -(-total // max(1, runs)))
-    while load_deliveries(spark, lines, root, per_run if runs > 1 else None):
+    per_run = None
+    if runs > 1:
+        total = pending_deliveries(log, lines).count()
+        per_run = max(1, -(-total // runs))
+    while load_deliveries(spark, lines, root, per_run):
         pass
     return log

@@ -322,9 +322,9 @@ def late_ticket_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_ticket_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the deliveries in two runs, earliest first, then once more with nothing new."""
+    """Load every pending delivery, earliest first, then check that a rerun finds nothing new."""
     root = new_work_dir(spark, "incremental_ticket_load")
-    log = load_all(spark, read_file_lines(spark, folder), root, runs=2)
+    log = load_all(spark, read_file_lines(spark, folder), root, runs=1)
     return log.tickets()
 
 

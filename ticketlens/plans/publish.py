@@ -5,26 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ticketlens.functions.calendar import in_calendar_year
-from ticketlens.functions.clock import is_kept_time
 from ticketlens.plans import cleaning
+from ticketlens.plans.audits import funnel_from_deduped
 from ticketlens.schema import TARGET_YEAR
 
 
-def funnel_from_deduped(deduped_with_copies: DataFrame, year: int = TARGET_YEAR,
-                        copies_column: str = "_copies") -> DataFrame:
-    """Cleaning funnel counts from deduplicated rows that carry their copy counts."""
-    in_year = F.coalesce(in_calendar_year("issue_date", year), F.lit(False))
-    return deduped_with_copies.agg(
-        F.coalesce(F.sum(copies_column), F.lit(0)).cast("long").alias("raw_rows"),
-        F.count(F.lit(1)).alias("deduped_rows"),
-        F.count_if(in_year).alias("in_year_rows"),
-        F.count_if(in_year & is_kept_time("violation_time")).alias("timed_rows"),
-    )
-
-
 def publish_clean_tickets(spark: SparkSession, raw: DataFrame, out: str, view_name: str = "clean_tickets",
                           year: int = TARGET_YEAR) -> tuple[DataFrame, DataFrame]:
     """Clean ``raw``, write the table and its funnel under ``out``, and publish it as ``view_name``.
@@ -33,11 +19,11 @@ def publish_clean_tickets(spark: SparkSession, raw: DataFrame, out: str, view_na
     and the funnel counts, so the full-table shuffle runs once. Returns the
     published table (read back from storage) and the funnel.
     """
-    deduped = cleaning.dedup_tickets(raw, copies_column="_copies").persist()
+    deduped = cleaning.dedup_tickets(raw).persist()
     try:
-        base = cleaning.repair_registration_state(cleaning.tickets_in_year(deduped.drop("_copies"), year))
+        base = cleaning.repair_registration_state(cleaning.tickets_in_year(deduped, year))
         cleaning.timed_tickets(base).write.parquet(os.path.join(out, view_name))
-        funnel_from_deduped(deduped, year).write.parquet(os.path.join(out, "cleaning_funnel"))
+        funnel_from_deduped(raw, deduped, year).write.parquet(os.path.join(out, "cleaning_funnel"))
     finally:
         deduped.unpersist()
     published = spark.read.parquet(os.path.join(out, view_name))

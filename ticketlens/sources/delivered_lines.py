@@ -16,9 +16,9 @@ differently. Every other line is classified as
 Fields are split with a regular expression that honours double-quote quoting
 (a quoted field may contain commas and doubled quotes), all with built-in
 expressions. The header of each delivery reaches its lines through an
-equi-join on the delivery key; the header side has one row per delivery, and
-adaptive execution broadcasts it when its measured size is small and keeps a
-shuffle join (with skew splitting of large deliveries) when it is not.
+equi-join on the delivery key; the header side has one row per delivery and
+is broadcast after a bounded size check, with a shuffle join (and adaptive
+skew splitting of large deliveries) beyond the bound.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.functions.text import normalize_name
+from ticketlens.operators.joins import broadcast_if_small
 from ticketlens.schema import INT_COLUMNS, LINE_ORIGIN_COLUMNS, TICKET_COLUMNS
 
 DELIVERY_KEY: tuple[str, ...] = ("file_name", "received_at")
@@ -84,20 +85,26 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, max_broadcast_deliveries: int = 200_000) -> DataFrame:
     """Every delivered line with ``status``, ``reason`` and its parsed ticket columns.
 
     Input columns: ``file_name, line_number, received_at, line``. Output: the
     four origin columns, ``status`` (accepted, quarantined or skipped),
     ``reason`` (NULL unless quarantined) and the ten typed ticket columns
     (meaningful on accepted lines).
+
+    The header table holds one row per delivery. Up to
+    ``max_broadcast_deliveries`` deliveries (a few hundred bytes each) it is
+    broadcast, so the lines are never shuffled; beyond that the lines are
+    shuffled by delivery and adaptive execution splits oversized deliveries.
     """
     prepared = lines.select(
         *LINE_ORIGIN_COLUMNS,
         "line",
         strip_carriage_return(F.col("line")).alias("_text"),
     ).withColumn("_fields", csv_fields(F.col("_text")))
-    joined = prepared.join(_headers(prepared), list(DELIVERY_KEY), "left")
+    headers = broadcast_if_small(_headers(prepared), max_broadcast_deliveries)
+    joined = prepared.join(headers, list(DELIVERY_KEY), "left")
 
     # Only the fields a ticket column maps to are unquoted, one expression each.
     raw = {
