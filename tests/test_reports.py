@@ -87,3 +87,11 @@ def test_daily_running_total(spark):
     df = tickets(spark, [ticket(i, date=dt.date(2017, 1, 1 + i % 3)) for i in range(7)])
     rows = reports.daily_ticket_counts(df).orderBy("issue_date").collect()
     assert [r.running_tickets for r in rows] == [3, 5, 7]
+
+
+def test_explicit_fine_mapping(spark):
+    # Codes 21, 21, 36, 14 priced with a typed-in schedule; 14 is not in it.
+    df = tickets(spark, [ticket(1, code=21), ticket(2, code=21), ticket(3, code=36), ticket(4, code=14)])
+    fines = revenue.ticket_fines(df, k=3, fines={21: 55, 36: 50, 38: 50})
+    totals = {r.violation_code: r.total_fine for r in revenue.fine_revenue(fines).collect()}
+    assert totals == {21: 110.0, 36: 50.0, 14: None}

@@ -14,6 +14,22 @@ def mean_of_present(*cols: str | Column) -> Column:
     return F.when(present > 0, total / present)
 
 
+def map_values(c: str | Column, mapping: dict, default=None) -> Column:
+    """Look up a constant per value of ``c`` from ``mapping``; unmatched values get ``default``.
+
+    Built as one chained CASE expression, for short fixed tables typed in by
+    an analyst; a schedule that lives in a table is joined instead.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    expr = None
+    for key, value in mapping.items():
+        cond = col == F.lit(key)
+        expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
+    if expr is None:
+        return F.lit(default)
+    return expr.otherwise(F.lit(default))
+
+
 def code_fines(schedule: DataFrame) -> DataFrame:
     """One row per violation code with its estimated fine.
 

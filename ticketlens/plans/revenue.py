@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.functions.fines import code_fines
+from ticketlens.functions.fines import code_fines, map_values
 from ticketlens.operators.joins import keep_matching
 from ticketlens.operators.ranking import top_k
 
@@ -29,14 +29,19 @@ def top_codes_timed(timed: DataFrame, k: int = 3) -> DataFrame:
     return top_k(timed, "violation_code", k)
 
 
-def ticket_fines(timed: DataFrame, schedule: DataFrame, k: int = 3) -> DataFrame:
+def ticket_fines(timed: DataFrame, schedule: DataFrame | None = None, k: int = 3,
+                 fines: dict[int, float] | None = None) -> DataFrame:
     """Each cleaned ticket of the ``k`` commonest codes, with its estimated fine.
 
     The codes are computed, then kept with a semi-join broadcast of at most
     ``k`` rows; NULL matches NULL, so a NULL code among the commonest counts.
+    Fines come from ``schedule`` or, when given, from an explicit
+    ``fines`` mapping of code to amount.
     """
     codes = top_codes_timed(timed, k)
     rows = keep_matching(timed.select("summons_number", "violation_code"), "violation_code", codes)
+    if fines is not None:
+        return rows.withColumn("fine", map_values("violation_code", fines).cast("double"))
     return with_fine(rows, schedule).select("summons_number", "violation_code", "fine")
 
 
