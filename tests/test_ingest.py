@@ -2,6 +2,7 @@
 
 import csv
 import datetime as dt
+import os
 import re
 from collections import defaultdict
 
@@ -129,8 +130,11 @@ def _brute_force(rows):
     return out
 
 
-def test_matches_brute_force_on_stored_lines(spark, data_dir):
-    lines = read_file_lines(spark, f"{data_dir}/sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_matches_brute_force_on_stored_lines(spark, data_dir, folder):
+    if not os.path.isdir(os.path.join(data_dir, folder)):
+        pytest.skip(f"no {folder} tables")
+    lines = read_file_lines(spark, os.path.join(data_dir, folder))
     expected = _brute_force(lines.collect())
     for r in classify_lines(lines).collect():
         got = (r.status, r.reason if r.status != "accepted" else r.plate_id)
