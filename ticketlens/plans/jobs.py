@@ -23,6 +23,7 @@ from ticketlens.plans.eda_report import run_report
 from ticketlens.plans.enrich import enrich_tickets as enrich
 from ticketlens.plans.incremental import load_all
 from ticketlens.plans.publish import publish_clean_tickets
+from ticketlens.plans.sql_views import top_codes_by_hour_bin_sql
 from ticketlens.session import new_work_dir
 from ticketlens.sources import delivered_lines
 from ticketlens.sources.tables import read_file_lines, read_fine_schedule, read_tickets, table_path
@@ -146,6 +147,11 @@ def top_codes_by_hour_bin(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_codes_by_hour_bin(_timed(spark, folder))
 
 
+def sql_over_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The flagship report as Spark SQL text over the cleaned tickets published as a view."""
+    return top_codes_by_hour_bin_sql(spark, _timed(spark, folder))
+
+
 def tickets_by_hour_bin(spark: SparkSession, folder: str) -> DataFrame:
     return reports.tickets_by_hour_bin(_timed(spark, folder))
 

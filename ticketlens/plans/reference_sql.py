@@ -439,6 +439,7 @@ REFERENCE_SQL: dict[str, str] = {
     "top_codes_by_state": TOP_CODES_BY_STATE_SQL,
     "chart_series": CHART_SERIES_SQL,
     "top_codes_by_hour_bin": TOP_CODES_BY_HOUR_BIN_SQL,
+    "sql_over_view": TOP_CODES_BY_HOUR_BIN_SQL,
     "tickets_by_hour_bin": TICKETS_BY_HOUR_BIN_SQL,
     "code_hour_bin_share": CODE_HOUR_BIN_SHARE_SQL,
     "tickets_by_hour": TICKETS_BY_HOUR_SQL,
