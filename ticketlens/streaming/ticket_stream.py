@@ -18,6 +18,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticketlens.operators.ranking import top_n_per_group
 from ticketlens.plans.ticket_log import TicketLog
+
+__all__ = [
+    "TicketLog",
+    "run_until_caught_up",
+    "start_ticket_stream",
+    "streaming_code_counts",
+    "streaming_daily_ticket_counts",
+    "streaming_top_codes_by_hour_bin",
+]
 from ticketlens.schema import FILE_LINE_SCHEMA
 
 
