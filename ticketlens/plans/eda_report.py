@@ -88,6 +88,8 @@ def report_builders(raw: DataFrame, deduped: DataFrame, base: DataFrame, timed:
         "approx_distinct_plates_by_state": lambda: plates.approx_distinct_plates(deduped, "registration_state"),
         "approx_daily_distinct_plates": lambda: plates.approx_distinct_plates(timed, "issue_date"),
         "approx_top_plates": lambda: plates.approx_top_plates(deduped),
+        "precinct_hour_heatmap": lambda: reports.precinct_hour_heatmap(timed),
+        "plate_fine_exposure": lambda: plates.plate_fine_exposure(deduped, schedule),
     }
 
 

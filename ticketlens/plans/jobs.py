@@ -188,6 +188,10 @@ def weekday_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     return reports.weekday_hour_heatmap(_timed(spark, folder))
 
 
+def precinct_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.precinct_hour_heatmap(_timed(spark, folder))
+
+
 def daily_ticket_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_ticket_counts(_timed(spark, folder))
 
@@ -294,6 +298,10 @@ def repeat_offender_plates(spark: SparkSession, folder: str) -> DataFrame:
     return plates.repeat_offender_plates(_deduped(spark, folder))
 
 
+def plate_fine_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return plates.plate_fine_exposure(_deduped(spark, folder), read_fine_schedule(spark, folder))
+
+
 def approx_distinct_plates_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return plates.approx_distinct_plates(_deduped(spark, folder), "registration_state")
 

@@ -407,6 +407,17 @@ FROM dedup WHERE plate_id IS NOT NULL AND plate_id <> 'BLANKPLATE'
 GROUP BY plate_id ORDER BY tickets DESC, plate_id ASC LIMIT 20
 """
 
+PRECINCT_HOUR_HEATMAP_SQL = CLEANING_STAGES_SQL + """
+SELECT issuer_precinct, violation_hour, count(*) AS frequency FROM timed GROUP BY 1, 2
+"""
+
+PLATE_FINE_EXPOSURE_SQL = CLEANING_STAGES_SQL + """
+SELECT d.plate_id, count(*) AS tickets, count(f.fine) AS priced_tickets, coalesce(sum(f.fine), 0.0) AS total_fine
+FROM dedup d LEFT JOIN fines f ON d.violation_code = f.fine_code
+WHERE d.plate_id IS NOT NULL AND d.plate_id <> 'BLANKPLATE'
+GROUP BY d.plate_id ORDER BY total_fine DESC, d.plate_id ASC LIMIT 20
+"""
+
 TABLE_PROFILE_SQL = """
 SELECT CAST(ordinal AS INTEGER) AS ordinal, column_name, data_type,
        (SELECT count(*) FROM parking_tickets) AS row_count, 10 AS column_count
@@ -473,4 +484,6 @@ REFERENCE_SQL: dict[str, str] = {
     "enrich_tickets": ENRICH_TICKETS_SQL,
     "plate_ticket_history": PLATE_TICKET_HISTORY_SQL,
     "repeat_offender_plates": REPEAT_OFFENDER_PLATES_SQL,
+    "precinct_hour_heatmap": PRECINCT_HOUR_HEATMAP_SQL,
+    "plate_fine_exposure": PLATE_FINE_EXPOSURE_SQL,
 }

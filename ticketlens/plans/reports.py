@@ -134,6 +134,11 @@ def weekday_hour_heatmap(timed: DataFrame) -> DataFrame:
                      ["iso_weekday", "violation_hour"])
 
 
+def precinct_hour_heatmap(timed: DataFrame) -> DataFrame:
+    """Cleaned tickets per issuing precinct and hour of the day, for patrol scheduling."""
+    return frequency(timed, ["issuer_precinct", "violation_hour"])
+
+
 def daily_ticket_counts(timed: DataFrame) -> DataFrame:
     """Tickets per issue date with a running total.
 
