@@ -162,11 +162,13 @@ class TicketLog:
         quarantined_lines(classified).write.mode("overwrite").parquet(self._path("quarantine", part))
 
         candidates = dedup_by_key(accepted_tickets(classified), KEY, order_by=ARRIVAL_ORDER)
-        candidates = candidates.select(*LOG_COLUMNS).persist()
+        paired = self._pair_with_existing(candidates.select(*LOG_COLUMNS), batch_id).persist()
         try:
-            lo, hi = candidates.agg(F.min(KEY), F.max(KEY)).first()
-            winners, replaced = self._winners(candidates, batch_id, lo, hi)
-            winners = winners.persist()
+            wins = paired.where(F.col("_wins"))
+            winners = wins.select(*LOG_COLUMNS)
+            replaced = wins.where(F.col("_old_line_number").isNotNull()).select(
+                *[F.col(f"_old_{c}").alias(c) for c in LOG_COLUMNS]
+            )
             winners.sortWithinPartitions(KEY).write.mode("overwrite").parquet(self._path("tickets", part))
             for view, key_of in self.views.items():
                 plus = key_of(winners).withColumn("delta", F.lit(1))
@@ -174,31 +176,35 @@ class TicketLog:
                 keys = [c for c in plus.columns if c != "delta"]
                 change = plus.unionByName(minus).groupBy(*keys).agg(F.sum("delta").cast("long").alias("delta"))
                 change.coalesce(1).write.mode("overwrite").parquet(self._path("counts", view, part))
-            winners.unpersist()
         finally:
-            candidates.unpersist()
+            paired.unpersist()
 
         delivered = lines.groupBy(*DELIVERY_KEY).agg(F.count(F.lit(1)).alias("lines"))
         delivered.coalesce(1).write.mode("overwrite").parquet(self._path("deliveries", part))
 
-    def _winners(self, candidates: DataFrame, batch_id: int, lo, hi) -> tuple[DataFrame, DataFrame]:
-        """Candidates that arrived first, and the existing rows they replace."""
-        empty = self.spark.createDataFrame([], LOG_SCHEMA).select(*LOG_COLUMNS)
-        versions = self._versions(before=batch_id) if lo is not None else None
+    def _pair_with_existing(self, candidates: DataFrame, batch_id: int) -> DataFrame:
+        """Each candidate with the row it would replace (``_old_*``) and whether it wins (``_wins``).
+
+        A candidate wins when its summons number has no committed row yet, or
+        when it arrived earlier than that row.
+        """
+        old_columns = [F.lit(None).cast(f.dataType).alias(f"_old_{f.name}")
+                       for f in LOG_SCHEMA.fields if f.name != "batch"]
+        versions = self._versions(before=batch_id)
         if versions is None:
-            return candidates, empty
+            return candidates.select("*", *old_columns, F.lit(True).alias("_wins"))
+        lo, hi = candidates.agg(F.min(KEY), F.max(KEY)).first()
+        if lo is None:
+            return candidates.select("*", *old_columns, F.lit(True).alias("_wins"))
         # Literal key bounds reach the Parquet reader and skip row groups of
         # older batches whose summons numbers lie outside this batch's range.
         in_range = versions.where(F.col(KEY).between(lo, hi)).select(*LOG_COLUMNS)
         touched = in_range.join(candidates.select(KEY), KEY, "left_semi")
-        current = dedup_by_key(touched, KEY, order_by=ARRIVAL_ORDER).select(*LOG_COLUMNS)
-        old = current.select(KEY, *[F.col(c).alias(f"_old_{c}") for c in ARRIVAL_ORDER])
-        paired = candidates.join(old, KEY, "left")
+        current = dedup_by_key(touched, KEY, order_by=ARRIVAL_ORDER)
+        old = current.select(F.col(KEY).alias("_old_key"), *[F.col(c).alias(f"_old_{c}") for c in LOG_COLUMNS])
+        paired = candidates.join(old, candidates[KEY] == old["_old_key"], "left").drop("_old_key")
         earlier = _sorts_before([F.col(c) for c in ARRIVAL_ORDER], [F.col(f"_old_{c}") for c in ARRIVAL_ORDER])
-        wins = F.col("_old_line_number").isNull() | earlier
-        winners = paired.where(wins).select(*LOG_COLUMNS)
-        replaced = current.join(winners.select(KEY), KEY, "left_semi")
-        return winners, replaced
+        return paired.withColumn("_wins", F.col("_old_line_number").isNull() | earlier)
 
 
 def _sorts_before(a: list[Column], b: list[Column]) -> Column:
