@@ -1,43 +1,60 @@
-"""Physical plans: no Python evaluation, filters reach the scan, rankings limit early."""
+"""Physical plans: no Python evaluation, filters reach the scan, limits apply before shuffles."""
 
+import contextlib
+import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from ticketlens.plans import jobs
+from ticketlens.plans import cleaning, jobs
+from ticketlens.sources.tables import read_tickets
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def plan_text(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("name", ["top_codes_by_hour_bin", "clean_tickets", "ticket_fines",
                                   "missing_value_audit", "top_codes_by_precinct", "malformed_line_report",
-                                  "plate_ticket_history", "duplicate_conflict_columns"])
+                                  "plate_ticket_history", "duplicate_conflict_columns", "sql_over_view"])
 def test_no_python_in_plan(spark, data_dir, name):
-    plan = _plan(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
+    plan = plan_text(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_year_filter_is_not_pushed_below_dedup_but_codes_are_pruned(spark, data_dir):
-    df = jobs.top_violation_codes(spark, os.path.join(data_dir, "sf0.001"))
-    plan = _plan(df)
-    assert "TakeOrderedAndProject" in plan
-
+def test_dedup_limits_rows_before_the_shuffle(spark, data_dir):
+    plan = plan_text(cleaning.dedup_tickets(read_tickets(spark, os.path.join(data_dir, "sf0.001"))))
+    tree = plan.split("\n\n")[0]
+    assert tree.count("WindowGroupLimit") == 2
+    exchange_at = tree.index("Exchange")
+    assert tree.find("WindowGroupLimit", exchange_at) > exchange_at
 
-def test_flagship_ranks_counted_pairs(spark, data_dir):
-    df = jobs.top_codes_by_hour_bin(spark, os.path.join(data_dir, "sf0.001"))
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    window_at = plan.find("Window")
-    aggregate_at = plan.find("Aggregate", window_at)
-    assert window_at >= 0 and aggregate_at > window_at
 
+def test_top_k_takes_ordered_without_range_shuffle(spark, data_dir):
+    plan = plan_text(jobs.top_violation_codes(spark, os.path.join(data_dir, "sf0.001")))
+    assert "TakeOrderedAndProject" in plan
+    assert "rangepartitioning" not in plan
 
-def test_delivery_filter_reaches_parquet(spark, data_dir):
-    from pyspark.sql import functions as F
-    from ticketlens.sources.tables import read_tickets
 
-    df = read_tickets(spark, os.path.join(data_dir, "sf0.001")).where(F.col("violation_code") == 21)
-    assert "PushedFilters: [IsNotNull(violation_code), EqualTo(violation_code,21)]" in _plan(df)
+def test_flagship_ranks_counted_pairs(spark, data_dir):
+    plan = plan_text(jobs.top_codes_by_hour_bin(spark, os.path.join(data_dir, "sf0.001")))
+    tree = plan.split("\n\n")[0]
+    window_at = tree.index("Window ")
+    aggregate_at = tree.find("HashAggregate", window_at)
+    assert aggregate_at > window_at
+    # Two limits for the rank over counted pairs, above the aggregate; two more in the dedup below it.
+    assert tree.count("WindowGroupLimit", window_at, aggregate_at) == 2
+    assert tree.count("WindowGroupLimit") == 4
+
+
+def test_filters_and_columns_reach_parquet(spark, data_dir):
+    df = read_tickets(spark, os.path.join(data_dir, "sf0.001"))
+    plan = plan_text(df.where(F.col("violation_code") == 21).select("plate_id"))
+    assert "PushedFilters: [IsNotNull(violation_code), EqualTo(violation_code,21)]" in plan
+    assert "ReadSchema: struct<plate_id:string,violation_code:int>" in plan
