@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -94,8 +95,14 @@ def report_builders(raw: DataFrame, deduped: DataFrame, base: DataFrame, timed:
 
 
 def run_report(spark: SparkSession, raw: DataFrame, schedule: DataFrame, out: str,
-               year: int = TARGET_YEAR) -> DataFrame:
-    """Write every report under ``out`` and return the table of contents (report, rows, path)."""
+               year: int = TARGET_YEAR, concurrency: int = 4) -> DataFrame:
+    """Write every report under ``out`` and return the table of contents (report, rows, path).
+
+    Most reports are small aggregates of the snapshots, each too small to
+    fill a cluster on its own, so up to ``concurrency`` report jobs are
+    submitted at once from separate threads and Spark schedules their tasks
+    side by side.
+    """
     snapshot_path = os.path.join(out, "snapshots", "deduplicated")
     cleaning.dedup_tickets(raw).write.parquet(snapshot_path)
     deduped = spark.read.parquet(snapshot_path)
@@ -106,9 +113,13 @@ def run_report(spark: SparkSession, raw: DataFrame, schedule: DataFrame, out: st
     timed = cleaning.timed_tickets(base)
     funnel = audits.funnel_from_deduped(raw, deduped, year)
 
-    contents = []
-    for name, build in report_builders(raw, deduped, base, timed, schedule, funnel).items():
+    def write(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int, str]:
+        name, build = item
         path = os.path.join(out, "reports", name)
         build().write.parquet(path)
-        contents.append((name, spark.read.parquet(path).count(), path))
+        return name, spark.read.parquet(path).count(), path
+
+    builders = report_builders(raw, deduped, base, timed, schedule, funnel)
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        contents = list(pool.map(write, builders.items()))
     return spark.createDataFrame(contents, CONTENTS_SCHEMA)
