@@ -54,7 +54,7 @@ def csv_fields(text: Column) -> Column:
 def unquote(field: Column) -> Column:
     """Value of a raw field: quotes removed, doubled quotes undone, empty as NULL."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     value = F.when(quoted, inner).otherwise(field)
     return F.when(value != "", value)
 
@@ -106,11 +106,14 @@ def classify_lines(lines: DataFrame, max_broadcast_deliveries: int = 200_000) ->
     headers = broadcast_if_small(_headers(prepared), max_broadcast_deliveries)
     joined = prepared.join(headers, list(DELIVERY_KEY), "left")
 
-    # Only the fields a ticket column maps to are unquoted, one expression each.
-    raw = {
-        c: F.when(F.col(f"_pos_{c}") > 0, unquote(F.try_element_at(F.col("_fields"), F.col(f"_pos_{c}"))))
+    # Pick each ticket column's field first, then unquote it in a second
+    # projection, so every field is extracted once however often unquoting
+    # refers to it.
+    picked = {
+        f"_field_{c}": F.when(F.col(f"_pos_{c}") > 0, F.try_element_at(F.col("_fields"), F.col(f"_pos_{c}")))
         for c in TICKET_COLUMNS
     }
+    raw = {f"_raw_{c}": unquote(F.col(f"_field_{c}")) for c in TICKET_COLUMNS}
     summons_text = F.col("_raw_summons_number")
     summons = F.when(summons_text.rlike(DIGITS), summons_text.try_cast("long"))
 
@@ -132,7 +135,7 @@ def classify_lines(lines: DataFrame, max_broadcast_deliveries: int = 200_000) ->
         "issue_date": parse_date(F.col("_raw_issue_date")),
         **{c: parse_int(F.col(f"_raw_{c}")) for c in INT_COLUMNS},
     }
-    with_values = joined.withColumns({f"_raw_{c}": v for c, v in raw.items()})
+    with_values = joined.withColumns(picked).withColumns(raw)
     classified = with_values.withColumn("reason", reason).withColumn("status", status)
     return classified.select(
         *LINE_ORIGIN_COLUMNS,
