@@ -12,12 +12,6 @@ def canonical_text(c: str | Column) -> Column:
     return F.upper(F.trim(col))
 
 
-def normalize_name(c: str | Column) -> Column:
-    """Header-name normalisation: trim, spaces to ``_``, lower case."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(F.trim(col), " ", "_"))
-
-
 def normalize_name_text(name: str) -> str:
-    """The same normalisation for a Python string (used on schema names)."""
+    """Header-name normalisation: trim spaces, spaces to ``_``, lower case."""
     return name.strip(" ").replace(" ", "_").lower()

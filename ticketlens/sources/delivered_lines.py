@@ -26,7 +26,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.functions.text import normalize_name
 from ticketlens.operators.joins import broadcast_if_small
 from ticketlens.schema import INT_COLUMNS, LINE_ORIGIN_COLUMNS, TICKET_COLUMNS
 
@@ -51,12 +50,22 @@ def csv_fields(text: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
 
 
-def unquote(field: Column) -> Column:
-    """Value of a raw field: quotes removed, doubled quotes undone, empty as NULL."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    value = F.when(quoted, inner).otherwise(field)
-    return F.when(value != "", value)
+def unquote_sql(field: str) -> str:
+    """SQL for the value of a raw field: quotes removed, doubled quotes undone, empty as NULL.
+
+    Kept as one SQL expression so that building it costs a single call into
+    the JVM, however many fields a line maps.
+    """
+    f = field
+    return (
+        f"nullif(CASE WHEN length({f}) >= 2 AND startswith({f}, '\"') AND endswith({f}, '\"') "
+        f"THEN replace(substr({f}, 2, length({f}) - 2), '\"\"', '\"') ELSE {f} END, '')"
+    )
+
+
+def unquote(field: str) -> Column:
+    """The unquoted value of the raw field in column ``field``."""
+    return F.expr(unquote_sql(f"`{field}`"))
 
 
 def parse_date(text: Column) -> Column:
@@ -71,7 +80,7 @@ def parse_int(text: Column, type_name: str = "int") -> Column:
 
 def _headers(lines: DataFrame) -> DataFrame:
     """One row per delivery: header text, field count, collision flag and column positions."""
-    names = F.transform(F.col("_fields"), lambda f: normalize_name(F.coalesce(unquote(f), F.lit(""))))
+    names = F.expr(f"transform(_fields, f -> lower(replace(trim(coalesce({unquote_sql('f')}, '')), ' ', '_')))")
     head = lines.where(F.col("line_number") == 1).select(
         *DELIVERY_KEY, F.col("_text").alias("_header_text"), names.alias("_names")
     )
@@ -98,11 +107,8 @@ def classify_lines(lines: DataFrame, max_broadcast_deliveries: int = 200_000) ->
     broadcast, so the lines are never shuffled; beyond that the lines are
     shuffled by delivery and adaptive execution splits oversized deliveries.
     """
-    prepared = lines.select(
-        *LINE_ORIGIN_COLUMNS,
-        "line",
-        strip_carriage_return(F.col("line")).alias("_text"),
-    ).withColumn("_fields", csv_fields(F.col("_text")))
+    text = strip_carriage_return(F.col("line"))
+    prepared = lines.select(*LINE_ORIGIN_COLUMNS, "line", text.alias("_text"), csv_fields(text).alias("_fields"))
     headers = broadcast_if_small(_headers(prepared), max_broadcast_deliveries)
     joined = prepared.join(headers, list(DELIVERY_KEY), "left")
 
@@ -113,35 +119,33 @@ def classify_lines(lines: DataFrame, max_broadcast_deliveries: int = 200_000) ->
         f"_field_{c}": F.when(F.col(f"_pos_{c}") > 0, F.try_element_at(F.col("_fields"), F.col(f"_pos_{c}")))
         for c in TICKET_COLUMNS
     }
-    raw = {f"_raw_{c}": unquote(F.col(f"_field_{c}")) for c in TICKET_COLUMNS}
+    raw = {f"_raw_{c}": unquote(f"_field_{c}") for c in TICKET_COLUMNS}
     summons_text = F.col("_raw_summons_number")
     summons = F.when(summons_text.rlike(DIGITS), summons_text.try_cast("long"))
 
     skipped = (F.col("line_number") == 1) | (F.col("_text") == "") | (F.col("_text") == F.col("_header_text"))
-    reason = (
-        F.when(skipped, F.lit(None).cast("string"))
-        .when(F.coalesce(F.col("_collision"), F.lit(True)), F.lit("header_collision"))
+    problem = (
+        F.when(F.coalesce(F.col("_collision"), F.lit(True)), F.lit("header_collision"))
         .when(F.size("_fields") != F.col("_header_fields"), F.lit("field_count"))
         .when(summons.isNull(), F.lit("bad_summons"))
     )
     status = (
         F.when(skipped, F.lit("skipped"))
-        .when(F.col("reason").isNotNull(), F.lit("quarantined"))
+        .when(problem.isNotNull(), F.lit("quarantined"))
         .otherwise(F.lit("accepted"))
     )
+    reason = F.when(~skipped, problem)
 
     typed = {
         "summons_number": summons,
         "issue_date": parse_date(F.col("_raw_issue_date")),
         **{c: parse_int(F.col(f"_raw_{c}")) for c in INT_COLUMNS},
     }
-    with_values = joined.withColumns(picked).withColumns(raw)
-    classified = with_values.withColumn("reason", reason).withColumn("status", status)
-    return classified.select(
+    return joined.withColumns(picked).withColumns(raw).select(
         *LINE_ORIGIN_COLUMNS,
         "line",
-        "status",
-        "reason",
+        status.alias("status"),
+        reason.alias("reason"),
         *[typed.get(c, F.col(f"_raw_{c}")).alias(c) for c in TICKET_COLUMNS],
     )
 
