@@ -7,6 +7,7 @@ import pytest
 from helpers import bag
 
 from ticketlens.plans import jobs
+from ticketlens.plans.delivery_sql import DELIVERY_REFERENCE_SQL
 from ticketlens.plans.reference_sql import REFERENCE_SQL
 
 TABLES = ("parking_tickets", "fine_schedule", "ticket_file_lines")
@@ -35,3 +36,10 @@ def test_job_matches_reference_sql(spark, data_dir, duck, name, folder):
     df = getattr(jobs, name)(spark, os.path.join(data_dir, folder))
     expected = duck[folder].execute(REFERENCE_SQL[name]).fetchall()
     assert bag(df.collect()) == bag(expected)
+
+
+@pytest.mark.parametrize("name", sorted(DELIVERY_REFERENCE_SQL))
+def test_delivery_job_matches_reference_sql(spark, data_dir, duck, name):
+    df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))
+    expected = duck["sf0.001"].execute(DELIVERY_REFERENCE_SQL[name]).fetchall()
+    assert bag(df.collect()) == bag(expected)
