@@ -75,68 +75,84 @@ def clean_tickets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the raw dump, deduplicated tickets, the year's tickets and the cleaned tickets."""
     return audits.cleaning_funnel(_raw(spark, folder))
 
 
 def total_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of deduplicated tickets issued in 2017."""
     return _in_year(spark, folder).agg(F.count(F.lit(1)).alias("tickets"))
 
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The six repaired tickets of the year with the smallest summons numbers."""
     return audits.preview_rows(_base(spark, folder))
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count, column count and each column's position, name and SQL type of the raw dump."""
     return profile_table(_raw(spark, folder))
 
 
 # Rankings ----------------------------------------------------------------------
 
 def tickets_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The 15 registration states with most tickets in the year, before the sentinel is repaired."""
     return reports.top_values(_in_year(spark, folder), "registration_state", 15)
 
 
 def tickets_by_state_imputed(spark: SparkSession, folder: str) -> DataFrame:
+    """The 15 registration states with most tickets after the sentinel state is replaced."""
     return reports.top_values(_base(spark, folder), "registration_state", 15)
 
 
 def top_violation_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The five commonest violation codes of the year."""
     return reports.top_values(_base(spark, folder), "violation_code", 5)
 
 
 def top_body_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The five commonest vehicle body types of the year ('nan' is an ordinary value)."""
     return reports.top_values(_base(spark, folder), "vehicle_body_type", 5)
 
 
 def top_vehicle_makes(spark: SparkSession, folder: str) -> DataFrame:
+    """The five commonest vehicle makes of the year ('nan' is an ordinary value)."""
     return reports.top_values(_base(spark, folder), "vehicle_make", 5)
 
 
 def top_violation_precincts(spark: SparkSession, folder: str) -> DataFrame:
+    """The five busiest violation precincts, leaving out the erroneous precinct 0."""
     return reports.top_violation_precincts(_base(spark, folder))
 
 
 def top_issuer_precincts(spark: SparkSession, folder: str) -> DataFrame:
+    """The five busiest issuing precincts, leaving out the erroneous precinct 0."""
     return reports.top_issuer_precincts(_base(spark, folder))
 
 
 def top_codes_by_precinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten codes within each of the three busiest issuing precincts, computed from the data."""
     return reports.top_codes_by_precinct(_base(spark, folder))
 
 
 def top_codes_every_precinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten codes within every issuing precinct, for per-precinct reports."""
     return reports.top_codes_every_precinct(_base(spark, folder))
 
 
 def codes_common_to_precincts(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes in the top ten of every one of the three busiest issuing precincts, counts summed."""
     return reports.codes_common_to_precincts(reports.top_codes_by_precinct(_base(spark, folder)))
 
 
 def top_codes_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The three commonest codes for each registration state after the repair."""
     return reports.top_codes_by_state(_base(spark, folder))
 
 
 def chart_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The data behind the precinct bar charts (two precinct rankings, codes per busy precinct)."""
     return reports.chart_series(_base(spark, folder))
 
 
@@ -153,131 +169,162 @@ def sql_over_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tickets_by_hour_bin(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned tickets per four-hour bin of the day (NULL bin for unusable hours)."""
     return reports.tickets_by_hour_bin(_timed(spark, folder))
 
 
 def code_hour_bin_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each code's count in each four-hour bin and its share of the bin."""
     return reports.code_hour_bin_share(_timed(spark, folder))
 
 
 def tickets_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned tickets per 24-hour hour (NULL and negative hours are their own groups)."""
     return reports.tickets_by_hour(_timed(spark, folder))
 
 
 def top_codes_timed(spark: SparkSession, folder: str) -> DataFrame:
+    """The three commonest codes among the cleaned tickets."""
     return revenue.top_codes_timed(_timed(spark, folder))
 
 
 def tickets_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned tickets per season of the issue month (December is Winter)."""
     return reports.tickets_by_season(_timed(spark, folder))
 
 
 def top_codes_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """The three commonest codes in each season."""
     return reports.top_codes_by_season(_timed(spark, folder))
 
 
 def monthly_code_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned tickets per issue month and code, for code trends through the year."""
     return reports.monthly_code_counts(_timed(spark, folder))
 
 
 def tickets_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned tickets per ISO day of the week."""
     return reports.tickets_by_weekday(_timed(spark, folder))
 
 
 def weekday_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned tickets per ISO day of the week and hour of the day."""
     return reports.weekday_hour_heatmap(_timed(spark, folder))
 
 
 def precinct_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned tickets per issuing precinct and hour of the day, for patrol scheduling."""
     return reports.precinct_hour_heatmap(_timed(spark, folder))
 
 
 def daily_ticket_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned tickets per issue date, with a running total through the year."""
     return reports.daily_ticket_counts(_timed(spark, folder))
 
 
 def tickets_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated tickets per issue year and month over the whole dump, stragglers included."""
     return reports.tickets_by_month(_deduped(spark, folder))
 
 
 # Audits ------------------------------------------------------------------------------
 
 def missing_value_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count and true-NULL count of each ticket column in the year's repaired tickets."""
     return audits.missing_value_audit(_base(spark, folder))
 
 
 def missing_token_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Like the missing-value audit, counting the text 'nan' as missing too."""
     return audits.missing_value_audit(_base(spark, folder), tokens=("nan",))
 
 
 def ambiguous_hour_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of 00 PM, 12 AM and negative hours as parsed, before any clock repair."""
     return audits.ambiguous_hour_audit(_base(spark, folder))
 
 
 def pm_hour_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of PM hours below 12 that the clock repair is about to shift."""
     return audits.pm_hour_audit(_base(spark, folder))
 
 
 def hour_overflow_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """PM rows whose shifted hour exceeds 23, before clamping."""
     return audits.hour_overflow_audit(_base(spark, folder))
 
 
 def hour_domain_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct hours left after cleaning."""
     return audits.hour_domain_audit(_timed(spark, folder))
 
 
 def invalid_clock_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The year's clock texts classified by what is wrong with them, with counts."""
     return audits.invalid_clock_audit(_base(spark, folder))
 
 
 def clock_text_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct clock text of the dump decoded into hour, minute, meridiem, bin and keep flag."""
     return decode_clock_texts(_raw(spark, folder))
 
 
 def issue_year_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated tickets per issue year, flagging the target year."""
     return audits.issue_year_audit(_deduped(spark, folder))
 
 
 def text_variant_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Text values that differ from their trimmed upper-case form, with counts."""
     return audits.text_variant_audit(_raw(spark, folder))
 
 
 def duplicate_summons_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Summons numbers with several rows: copies and distinct versions."""
     return audits.duplicate_summons_audit(_raw(spark, folder))
 
 
 def duplicate_conflict_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """For summons numbers whose copies disagree, in how many of them each column disagrees."""
     return audits.duplicate_conflict_columns(_raw(spark, folder))
 
 
 def state_repair_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts before and after the sentinel repair, proving rows are conserved."""
     return audits.state_repair_check(_in_year(spark, folder))
 
 
 # Revenue -------------------------------------------------------------------------------
 
 def ticket_fines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cleaned ticket of the three commonest codes with its estimated fine."""
     return revenue.ticket_fines(_timed(spark, folder), read_fine_schedule(spark, folder))
 
 
 def fine_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets and estimated fine total of the three commonest codes."""
     return revenue.fine_revenue(ticket_fines(spark, folder))
 
 
 def fine_revenue_all_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets, fine and estimated fine total of every code in the cleaned tickets."""
     return revenue.fine_revenue_all_codes(_timed(spark, folder), read_fine_schedule(spark, folder))
 
 
 def revenue_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets, priced tickets and estimated fine total per season."""
     timed = reports.with_season(_timed(spark, folder))
     return revenue.revenue_by(timed, read_fine_schedule(spark, folder), "season")
 
 
 def revenue_by_issuer_precinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets, priced tickets and estimated fine total per issuing precinct."""
     return revenue.revenue_by(_timed(spark, folder), read_fine_schedule(spark, folder), "issuer_precinct")
 
 
 def unpriced_codes_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes in the cleaned tickets that the fine schedule cannot price, with the reason."""
     return revenue.unpriced_codes_audit(_timed(spark, folder), read_fine_schedule(spark, folder))
 
 
@@ -291,26 +338,32 @@ def enrich_tickets(spark: SparkSession, folder: str) -> DataFrame:
 # Plates ----------------------------------------------------------------------------------
 
 def plate_ticket_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per plate over the deduplicated dump: tickets, distinct codes, first/last date and states."""
     return plates.plate_ticket_history(_deduped(spark, folder))
 
 
 def repeat_offender_plates(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty plates with most tickets, leaving out missing and placeholder plates."""
     return plates.repeat_offender_plates(_deduped(spark, folder))
 
 
 def plate_fine_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty plates with the largest estimated fine total."""
     return plates.plate_fine_exposure(_deduped(spark, folder), read_fine_schedule(spark, folder))
 
 
 def approx_distinct_plates_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct plates per registration state (HyperLogLog++)."""
     return plates.approx_distinct_plates(_deduped(spark, folder), "registration_state")
 
 
 def approx_daily_distinct_plates(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct plates ticketed on each issue date of the cleaned year."""
     return plates.approx_distinct_plates(_timed(spark, folder), "issue_date")
 
 
 def approx_top_plates(spark: SparkSession, folder: str) -> DataFrame:
+    """Plates holding at least 0.1% of the tickets, with their counts."""
     return plates.approx_top_plates(_deduped(spark, folder))
 
 
@@ -324,14 +377,17 @@ def ticket_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered line the ingest quarantines, with the reason."""
     return delivered_lines.malformed_line_report(read_file_lines(spark, folder))
 
 
 def file_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery: accepted, quarantined and skipped lines, and whether it was a re-delivery."""
     return audit_deliveries(read_file_lines(spark, folder))
 
 
 def late_ticket_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC arrival day: accepted lines, lines more than 30 days late, and the longest lag."""
     return audit_late_tickets(read_file_lines(spark, folder))
 
 
@@ -348,18 +404,22 @@ def _streamed(spark: SparkSession, folder: str, name: str):
 
 
 def ticket_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The first-arrival ticket table maintained by the streaming ingest of delivered lines."""
     return _streamed(spark, folder, "ticket_stream_ingest").tickets()
 
 
 def streaming_code_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running ticket counts per code kept by the streaming ingest, each summons counted once."""
     return ticket_stream.streaming_code_counts(_streamed(spark, folder, "streaming_code_counts"))
 
 
 def streaming_daily_ticket_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running ticket counts per issue date kept by the streaming ingest, however late."""
     return ticket_stream.streaming_daily_ticket_counts(_streamed(spark, folder, "streaming_daily_ticket_counts"))
 
 
 def streaming_top_codes_by_hour_bin(spark: SparkSession, folder: str) -> DataFrame:
+    """The flagship report over the 2017 tickets of the streaming ingest."""
     return ticket_stream.streaming_top_codes_by_hour_bin(
         _streamed(spark, folder, "streaming_top_codes_by_hour_bin")
     )
