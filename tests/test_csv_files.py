@@ -40,3 +40,29 @@ def test_reordered_and_partial_header(spark, scratch):
     r = read_ticket_csv(spark, path).first()
     assert (r.summons_number, r.violation_time, r.issue_date, r.violation_code, r.plate_id) == (
         1000000001, "0143A", None, None, None)
+
+
+def test_landed_files_become_numbered_lines(spark, scratch):
+    from ticketlens.sources.csv_files import delivered_lines_from_files
+    from ticketlens.sources.delivered_lines import ticket_csv_ingest
+
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    # Two made-up deliveries: one long file with CRLF endings, one with its columns reordered.
+    long_lines = ["Summons Number,Plate ID,Issue Date"] + [f"{1000000000 + i},P{i},2017-01-0{1 + i % 9}" for i in range(400)]
+    with open(os.path.join(folder, "a.csv"), "w", newline="") as f:
+        f.write("\r\n".join(long_lines) + "\r\n")
+    with open(os.path.join(folder, "b.csv"), "w", newline="") as f:
+        f.write("Issue Date, plate id ,Summons Number\n2017-02-01,Q1,2000000001\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        lines = delivered_lines_from_files(spark, folder)
+        assert lines.rdd.getNumPartitions() > 2
+        got = {(os.path.basename(r.file_name), r.line_number): r.line for r in lines.collect()}
+        rows = ticket_csv_ingest(lines).select("summons_number", "plate_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = {("a.csv", i + 1): text + "\r" for i, text in enumerate(long_lines)}
+    expected.update({("b.csv", 1): "Issue Date, plate id ,Summons Number", ("b.csv", 2): "2017-02-01,Q1,2000000001"})
+    assert got == expected
+    assert len(rows) == 401 and (2000000001, "Q1") in {tuple(r) for r in rows}

@@ -135,3 +135,28 @@ def test_stored_lines_stream_equals_incremental_load(spark, data_dir):
     table = jobs.incremental_ticket_load(spark, folder)
     by_date = bag(table.groupBy("issue_date").agg(F.count(F.lit(1)).alias("tickets")).collect())
     assert bag(jobs.streaming_daily_ticket_counts(spark, folder).collect()) == by_date
+
+
+def test_stream_of_landed_csv_files(spark, scratch):
+    from ticketlens.sources.csv_files import delivered_lines_from_files
+
+    landing = os.path.join(scratch, "csv_landing")
+    os.makedirs(landing)
+
+    def land(i):
+        d = DELIVERIES[i]
+        # One landed file per delivery; later deliveries of the same file name land under a new path.
+        with open(os.path.join(landing, f"{i}_{d[0][0]}"), "w") as f:
+            f.write("\n".join(row[3] for row in d) + "\n")
+        os.utime(os.path.join(landing, f"{i}_{d[0][0]}"), (1_500_000_000 + i * 86400,) * 2)
+
+    root = os.path.join(scratch, "csv_stream")
+    land(0)
+    land(1)
+    ticket_stream.run_until_caught_up(spark, landing, root, max_files_per_trigger=1, source_format="text")
+    land(2)
+    land(3)
+    log = ticket_stream.run_until_caught_up(spark, landing, root, max_files_per_trigger=1, source_format="text")
+    expected = _first_arrivals(spark, delivered_lines_from_files(spark, landing))
+    assert bag(log.tickets().select(*LOG_COLUMNS).collect()) == expected
+    assert len(expected) == 5

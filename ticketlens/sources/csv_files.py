@@ -6,16 +6,18 @@ the same lenient rules as the delivered-line ingest (a malformed date or
 integer becomes NULL instead of failing the job under ANSI mode). Spark reads
 every file of one scan with the column order of its first header, so files
 whose layouts differ go through ``ticketlens.sources.delivered_lines``, which
-maps each line by its own file's header.
+maps each line by its own file's header; ``delivered_lines_from_files`` turns
+landed files into that line layout.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketlens.functions.text import normalize_name_text
+from ticketlens.operators.joins import broadcast_if_small
 from ticketlens.schema import TICKET_SCHEMA
 from ticketlens.sources.delivered_lines import DIGITS, parse_date, parse_int
 
@@ -88,3 +90,57 @@ def write_ticket_csv(df: DataFrame, path: str) -> None:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def text_line_columns(scanned: DataFrame) -> DataFrame:
+    """From rows of Spark's text source, the file, block, arrival time and text of each line.
+
+    Works on a batch or a streaming read; the file metadata comes from the
+    source's hidden ``_metadata`` column.
+    """
+    return scanned.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("line"),
+    )
+
+
+def number_lines(lines: DataFrame, max_broadcast_blocks: int = 1_000_000) -> DataFrame:
+    """Give each line of ``text_line_columns`` its 1-based position in its file.
+
+    ``lines`` must come straight from a scan, with no shuffle in between, so
+    that each block's lines are still in file order within their task. A
+    small table of blocks gives each block's first line number (a running sum
+    of the line counts of the file's earlier blocks), and a join attaches it,
+    so no line moves between tasks.
+    """
+    scanned = lines.withColumn("_seq", F.monotonically_increasing_id())
+    blocks = scanned.groupBy("file_name", "_block").agg(
+        F.min("_seq").alias("_first_seq"), F.count(F.lit(1)).alias("_lines")
+    )
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    offsets = blocks.withColumn("_offset", F.sum("_lines").over(earlier) - F.col("_lines")).drop("_lines")
+    numbered = scanned.join(broadcast_if_small(offsets, max_broadcast_blocks), ["file_name", "_block"])
+    return numbered.select(
+        "file_name",
+        (F.col("_offset") + F.col("_seq") - F.col("_first_seq") + 1).alias("line_number"),
+        "received_at",
+        "line",
+    )
+
+
+def delivered_lines_from_files(spark: SparkSession, path: str, max_broadcast_blocks: int = 1_000_000) -> DataFrame:
+    """Landed CSV files as one row per physical line: ``file_name, line_number, received_at, line``.
+
+    This is the layout ``ticketlens.sources.delivered_lines`` parses, so files
+    whose headers differ can be loaded together. Files are read with Spark's
+    text source and split into blocks like any large file; lines are numbered
+    without moving them between tasks (see ``number_lines``). ``received_at``
+    is the file's modification time. Lines are split on line feeds only, so a
+    carriage return stays at the end of its line.
+    """
+    scanned = spark.read.option("lineSep", "\n").text(path)
+    return number_lines(text_line_columns(scanned), max_broadcast_blocks)

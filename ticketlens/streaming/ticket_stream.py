@@ -1,7 +1,8 @@
 """Structured Streaming ingest of delivered ticket lines.
 
-``readStream`` picks up new Parquet files of delivered lines (the
-``ticket_file_lines`` layout) in arrival order, and every micro-batch is merged
+``readStream`` picks up new files in arrival order, either Parquet files of
+delivered lines (the ``ticket_file_lines`` layout) or the landed CSV files
+themselves, and every micro-batch is merged
 into the first-arrival ticket log through ``foreachBatch``. The stream's
 checkpoint fixes which files form each batch id, and the log replaces whatever
 a batch id wrote before, so a restart resumes where the stream stopped and a
@@ -19,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ticketlens.operators.ranking import top_n_per_group
 from ticketlens.plans.ticket_log import TicketLog
 from ticketlens.schema import FILE_LINE_SCHEMA
+from ticketlens.sources.csv_files import number_lines, text_line_columns
 
 __all__ = [
     "TicketLog",
@@ -38,22 +40,34 @@ def start_ticket_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
+    source_format: str = "parquet",
 ) -> StreamingQuery:
-    """Start streaming delivered lines from ``source`` (a folder or glob) into the log at ``root``.
-
-    Each file must hold whole deliveries. ``available_now`` processes what is
-    there and stops; otherwise the query keeps running on ``processing_time``.
+    """Start streaming deliveries from ``source`` (a folder or glob) into the log at ``root``.
+
+    ``source_format`` ``"parquet"`` reads files of delivered lines
+    (``file_name, line_number, received_at, line``), each holding whole
+    deliveries; ``"text"`` reads the landed CSV files themselves, one delivery
+    per file, numbering their lines inside each micro-batch. ``available_now``
+    processes what is there and stops; otherwise the query keeps running on
+    ``processing_time``.
     """
-    reader = spark.readStream.schema(FILE_LINE_SCHEMA)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(source)
+    if source_format == "text":
+        stream = text_line_columns(reader.option("lineSep", "\n").text(source))
+        to_lines = number_lines
+    elif source_format == "parquet":
+        stream = reader.schema(FILE_LINE_SCHEMA).parquet(source)
+        to_lines = None
+    else:
+        raise ValueError(f"unknown source format {source_format!r}")
     log = TicketLog(spark, root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        log.merge(batch, batch_id)
+        log.merge(to_lines(batch) if to_lines else batch, batch_id)
 
-    writer = lines.writeStream.foreachBatch(merge).option(
+    writer = stream.writeStream.foreachBatch(merge).option(
         "checkpointLocation", checkpoint or os.path.join(root, "_stream_checkpoint")
     )
     if available_now:
