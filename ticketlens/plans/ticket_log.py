@@ -12,6 +12,7 @@ table is the same however the deliveries were batched.
 Layout under ``root``::
 
     tickets/batch=<id>/      rows that won in that batch
+    retracted/batch=<id>/    stored rows that those winners replaced
     quarantine/batch=<id>/   malformed lines with their reason
     counts/<view>/batch=<id>/  signed count changes per view key
     deliveries/batch=<id>/   deliveries merged by the batch (commit mark)
@@ -36,10 +37,15 @@ from pyspark.sql import types as T
 from ticketlens.functions.calendar import in_calendar_year
 from ticketlens.functions.clock import decode_clock, hour_bin, is_kept_time
 from ticketlens.operators.dedup import dedup_by_key
+from ticketlens.operators.joins import broadcast_if_small
 from ticketlens.schema import KEY, LINE_ORIGIN_COLUMNS, TARGET_YEAR, TICKET_COLUMNS, TICKET_SCHEMA
 from ticketlens.sources.delivered_lines import DELIVERY_KEY, accepted_tickets, classify_lines, quarantined_lines
 
 ARRIVAL_ORDER: tuple[str, ...] = ("received_at", "file_name", "line_number")
+# A stored row is identified by its summons number and where it came from.
+RETRACTION_KEY: tuple[str, ...] = ("summons_number", "received_at", "file_name", "line_number")
+# Replacements beyond this many rows are anti-joined with a shuffle instead of a broadcast.
+MAX_BROADCAST_RETRACTIONS = 2_000_000
 LOG_COLUMNS: tuple[str, ...] = TICKET_COLUMNS + LINE_ORIGIN_COLUMNS
 
 LOG_SCHEMA = T.StructType(
@@ -125,11 +131,23 @@ class TicketLog:
         return None if df is None else self._committed(df, before)
 
     def tickets(self) -> DataFrame:
-        """The current table: one row per summons number, the earliest arrival."""
+        """The current table: one row per summons number, the earliest arrival.
+
+        Every stored row is current unless a later batch replaced it, and each
+        batch records the rows it replaced. Replacements only follow
+        out-of-order deliveries, so that record is small: the table is read as
+        a scan with a broadcast anti-join against it, not a shuffle of the
+        whole table.
+        """
         versions = self._versions()
         if versions is None:
             return self.spark.createDataFrame([], LOG_SCHEMA).drop("batch")
-        return dedup_by_key(versions.select(*LOG_COLUMNS), KEY, order_by=ARRIVAL_ORDER).select(*LOG_COLUMNS)
+        current = versions.select(*LOG_COLUMNS)
+        retracted = self._read(self._path("retracted"))
+        if retracted is not None:
+            gone = broadcast_if_small(self._committed(retracted).select(*RETRACTION_KEY), MAX_BROADCAST_RETRACTIONS)
+            current = current.join(gone, list(RETRACTION_KEY), "left_anti")
+        return current
 
     def quarantine(self) -> DataFrame | None:
         df = self._read(self._path("quarantine"))
@@ -170,6 +188,9 @@ class TicketLog:
                 *[F.col(f"_old_{c}").alias(c) for c in LOG_COLUMNS]
             )
             winners.sortWithinPartitions(KEY).write.mode("overwrite").parquet(self._path("tickets", part))
+            replaced.select(*RETRACTION_KEY).coalesce(1).write.mode("overwrite").parquet(
+                self._path("retracted", part)
+            )
             for view, key_of in self.views.items():
                 plus = key_of(winners).withColumn("delta", F.lit(1))
                 minus = key_of(replaced).withColumn("delta", F.lit(-1))
