@@ -71,7 +71,8 @@ def test_out_of_order_arrival_replaces_and_recounts(spark, lines, scratch):
     late_first = lines.where(F.col("received_at") >= dt.datetime(2017, 1, 4))
     log.merge(late_first, 0)
     log.merge(lines.where(F.col("received_at") < dt.datetime(2017, 1, 4)), 1)
-    assert bag(log.tickets().select(*LOG_COLUMNS).collect()) == _first_arrivals(spark, lines)
+    assert log.tickets().columns == list(LOG_COLUMNS)
+    assert bag(log.tickets().collect()) == _first_arrivals(spark, lines)
     by_code = bag(log.counts("violation_code").collect())
     direct = bag(log.tickets().groupBy("violation_code").agg(F.count(F.lit(1)).alias("tickets")).collect())
     assert by_code == direct

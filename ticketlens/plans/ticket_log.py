@@ -146,7 +146,7 @@ class TicketLog:
         retracted = self._read(self._path("retracted"))
         if retracted is not None:
             gone = broadcast_if_small(self._committed(retracted).select(*RETRACTION_KEY), MAX_BROADCAST_RETRACTIONS)
-            current = current.join(gone, list(RETRACTION_KEY), "left_anti")
+            current = current.join(gone, list(RETRACTION_KEY), "left_anti").select(*LOG_COLUMNS)
         return current
 
     def quarantine(self) -> DataFrame | None:
