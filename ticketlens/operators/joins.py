@@ -1,4 +1,4 @@
-"""Joins against small sides whose size is bounded by construction."""
+"""Joins against small sides: bounded by construction, or checked before they are broadcast."""
 
 from __future__ import annotations
 

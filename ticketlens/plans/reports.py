@@ -1,8 +1,8 @@
 """Frequency, time-of-day, season and precinct reports over the cleaning stages.
 
-Every report groups before it ranks, so the only wide data movement is a
-partial aggregate shuffle of (group, value, count) rows; windows run over
-those counted rows, never over ticket rows.
+Every report groups before it ranks: beyond the deduplication of its input,
+the only wide data movement is a partial aggregate shuffle of (group, value,
+count) rows, and windows run over those counted rows, never over ticket rows.
 """
 
 from __future__ import annotations
