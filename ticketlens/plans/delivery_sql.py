@@ -140,6 +140,10 @@ SELECT hour_bin, violation_code, frequency FROM (
 ) WHERE rnk <= 3
 """
 
+QUARANTINE_COUNTS_SQL = CLASSIFIED_LINES_SQL + """
+SELECT reason, count(*) AS lines FROM classified WHERE NOT skipped AND reason IS NOT NULL GROUP BY reason
+"""
+
 # Query name -> reference statement.
 DELIVERY_REFERENCE_SQL: dict[str, str] = {
     "ticket_csv_ingest": TICKET_CSV_INGEST_SQL,
@@ -151,4 +155,5 @@ DELIVERY_REFERENCE_SQL: dict[str, str] = {
     "streaming_code_counts": FIRST_ARRIVAL_CODE_COUNTS_SQL,
     "streaming_daily_ticket_counts": FIRST_ARRIVAL_DAILY_COUNTS_SQL,
     "streaming_top_codes_by_hour_bin": FIRST_ARRIVAL_TOP_CODES_BY_HOUR_BIN_SQL,
+    "stream_quarantine_counts": QUARANTINE_COUNTS_SQL,
 }

@@ -418,6 +418,11 @@ def streaming_daily_ticket_counts(spark: SparkSession, folder: str) -> DataFrame
     return ticket_stream.streaming_daily_ticket_counts(_streamed(spark, folder, "streaming_daily_ticket_counts"))
 
 
+def stream_quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined delivered lines per reason, kept by the streaming ingest as deliveries arrive."""
+    return ticket_stream.streaming_quarantine_counts(_streamed(spark, folder, "stream_quarantine_counts"))
+
+
 def streaming_top_codes_by_hour_bin(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship report over the 2017 tickets of the streaming ingest."""
     return ticket_stream.streaming_top_codes_by_hour_bin(

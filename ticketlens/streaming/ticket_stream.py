@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketlens.operators.ranking import top_n_per_group
@@ -28,6 +29,7 @@ __all__ = [
     "start_ticket_stream",
     "streaming_code_counts",
     "streaming_daily_ticket_counts",
+    "streaming_quarantine_counts",
     "streaming_top_codes_by_hour_bin",
 ]
 
@@ -92,6 +94,14 @@ def streaming_daily_ticket_counts(log: TicketLog) -> DataFrame:
     return log.counts("issue_date")
 
 
+def streaming_quarantine_counts(log: TicketLog) -> DataFrame:
+    """Quarantined delivered lines per reason across the committed micro-batches."""
+    quarantined = log.quarantine()
+    if quarantined is None:
+        return log.spark.createDataFrame([], "reason string, lines bigint")
+    return quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def streaming_top_codes_by_hour_bin(log: TicketLog, n: int = 3) -> DataFrame:
     counted = log.counts("hour_bin_code", "frequency")
     return top_n_per_group(counted, "hour_bin", "violation_code", n, with_ties=True, counted=True)
