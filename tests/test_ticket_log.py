@@ -81,8 +81,8 @@ def test_out_of_order_arrival_replaces_and_recounts(spark, lines, scratch):
 def test_replayed_batch_is_not_counted_twice(spark, lines, scratch):
     root = os.path.join(scratch, "replay")
     log = TicketLog(spark, root)
-    log.merge(lines, 0)
-    log.merge(lines, 0)
+    assert log.merge(lines, 0)
+    assert not log.merge(lines, 0)
     assert bag(log.tickets().select(*LOG_COLUMNS).collect()) == _first_arrivals(spark, lines)
     assert sum(r.tickets for r in log.counts("issue_date").collect()) == log.tickets().count()
 

@@ -2,8 +2,8 @@
 
 Each run merges the deliveries not yet recorded in the table's delivery list,
 earliest first, as one batch of the ticket log. Re-running with nothing new
-changes nothing; a run that stopped half-way is redone under the same batch
-id, replacing what it had written.
+changes nothing; a run that stopped before committing is done again under the
+same batch id in fresh folders, and what it had written is never read.
 """
 
 from __future__ import annotations

@@ -2,20 +2,23 @@
 
 Delivered lines are merged batch by batch. Each batch is parsed, reduced to
 one candidate per summons number, compared with the rows already in the table,
-and only candidates that arrived first are written. Everything a batch writes
-goes to folders named after its batch id and is replaced if the batch runs
-again, and the batch's delivery list is written last as its commit mark. So a
-batch that dies half-way and is re-run, a replayed streaming micro-batch, or a
-delivery that is loaded twice never duplicates or loses a row, and the final
-table is the same however the deliveries were batched.
+and only candidates that arrived first are written. Every attempt at a batch
+writes into fresh folders of its own, and the batch's delivery list is written
+last as its commit mark; readers only see committed attempts, and a batch
+that is already committed is not merged again. So a batch that dies half-way
+and is re-run, a replayed streaming micro-batch, or a delivery that is loaded
+twice never duplicates or loses a row, nothing is ever overwritten or
+deleted, and the final table is the same however the deliveries were batched.
 
-Layout under ``root``::
+Layout under ``root`` (``<b>`` is the batch id, ``<a>`` the attempt)::
 
-    tickets/batch=<id>/      rows that won in that batch
-    retracted/batch=<id>/    stored rows that those winners replaced
-    quarantine/batch=<id>/   malformed lines with their reason
-    counts/<view>/batch=<id>/  signed count changes per view key
-    deliveries/batch=<id>/   deliveries merged by the batch (commit mark)
+    tickets/batch=<b>/attempt=<a>/        rows that won in that batch
+    retracted/batch=<b>/attempt=<a>/      stored rows that those winners replaced
+    quarantine/batch=<b>/attempt=<a>/     malformed lines with their reason
+    counts/<view>/batch=<b>/attempt=<a>/  signed count changes per view key
+    deliveries/batch=<b>/attempt=<a>/     deliveries merged by the batch (commit mark)
+
+Files of attempts that never committed stay behind unread.
 
 Winners and their count changes are computed from the same candidates, so the
 running counts always equal a count over the table: a count view never has to
@@ -27,6 +30,7 @@ deliveries arrive out of order; the old row's count is then withdrawn.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
@@ -55,15 +59,20 @@ LOG_SCHEMA = T.StructType(
         T.StructField("line_number", T.LongType()),
         T.StructField("received_at", T.TimestampType()),
         T.StructField("batch", T.LongType()),
+        T.StructField("attempt", T.StringType()),
     ]
 )
 
+# Columns that name the attempt a stored row was written by.
+ATTEMPT_KEY: tuple[str, ...] = ("batch", "attempt")
+
 DELIVERY_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
         T.StructField("received_at", T.TimestampType()),
         T.StructField("lines", T.LongType()),
         T.StructField("batch", T.LongType()),
+        T.StructField("attempt", T.StringType()),
     ]
 )
 
@@ -109,8 +118,11 @@ class TicketLog:
         except AnalysisException:
             return None
 
+    def _attempt_path(self, kind: str, batch_id: int, attempt: str) -> str:
+        return self._path(kind, f"batch={batch_id}", f"attempt={attempt}")
+
     def deliveries(self) -> DataFrame:
-        """Committed deliveries: ``file_name, received_at, lines, batch``."""
+        """Committed deliveries: ``file_name, received_at, lines, batch, attempt``."""
         df = self._read(self._path("deliveries"), DELIVERY_SCHEMA)
         return df if df is not None else self.spark.createDataFrame([], DELIVERY_SCHEMA)
 
@@ -119,12 +131,17 @@ class TicketLog:
         last = self.deliveries().agg(F.max("batch")).first()[0]
         return 0 if last is None else int(last) + 1
 
+    def is_committed(self, batch_id: int) -> bool:
+        """Whether some attempt at ``batch_id`` has written its commit mark."""
+        return self.deliveries().where(F.col("batch") == batch_id).limit(1).count() > 0
+
     def _committed(self, df: DataFrame, before: int | None = None) -> DataFrame:
-        batches = self.deliveries().select("batch").distinct()
+        """Rows of ``df`` written by committed attempts (of batches below ``before``)."""
+        attempts = self.deliveries().select(*ATTEMPT_KEY).distinct()
         if before is not None:
             df = df.where(F.col("batch") < before)
-            batches = batches.where(F.col("batch") < before)
-        return df.join(batches, "batch", "left_semi")
+            attempts = attempts.where(F.col("batch") < before)
+        return df.join(attempts, list(ATTEMPT_KEY), "left_semi")
 
     def _versions(self, before: int | None = None) -> DataFrame | None:
         df = self._read(self._path("tickets"), LOG_SCHEMA)
@@ -141,7 +158,7 @@ class TicketLog:
         """
         versions = self._versions()
         if versions is None:
-            return self.spark.createDataFrame([], LOG_SCHEMA).drop("batch")
+            return self.spark.createDataFrame([], LOG_SCHEMA).select(*LOG_COLUMNS)
         current = versions.select(*LOG_COLUMNS)
         retracted = self._read(self._path("retracted"))
         if retracted is not None:
@@ -151,7 +168,7 @@ class TicketLog:
 
     def quarantine(self) -> DataFrame | None:
         df = self._read(self._path("quarantine"))
-        return None if df is None else self._committed(df).drop("batch")
+        return None if df is None else self._committed(df).drop(*ATTEMPT_KEY)
 
     def counts(self, view: str, name: str = "tickets") -> DataFrame:
         """Current ticket count per key of a count view; keys with no tickets are absent."""
@@ -159,25 +176,32 @@ class TicketLog:
         if df is None:
             keys = self.views[view](self.spark.createDataFrame([], LOG_SCHEMA))
             return keys.withColumn(name, F.lit(0).cast("long")).limit(0)
-        keys = [c for c in df.columns if c not in ("delta", "batch")]
+        keys = [c for c in df.columns if c not in ("delta", *ATTEMPT_KEY)]
         summed = self._committed(df).groupBy(*keys).agg(F.sum("delta").cast("long").alias(name))
         return summed.where(F.col(name) != 0)
 
-    def merge(self, lines: DataFrame, batch_id: int) -> None:
-        """Merge one batch of delivered lines; safe to repeat with the same id.
+    def merge(self, lines: DataFrame, batch_id: int) -> bool:
+        """Merge one batch of delivered lines; returns False when the batch was already committed.
 
-        Every delivery must arrive whole within one batch, because a line is
-        read with the header of its own delivery.
+        Safe to repeat with the same id: a committed batch is left as it is,
+        and an attempt that died before its commit mark is ignored and done
+        again in new folders. Every delivery must arrive whole within one
+        batch, because a line is read with the header of its own delivery.
         """
+        if self.is_committed(batch_id):
+            return False
         classified = classify_lines(lines).persist()
         try:
-            self._merge_classified(lines, classified, batch_id)
+            self._merge_classified(lines, classified, batch_id, uuid.uuid4().hex)
         finally:
             classified.unpersist()
+        return True
+
+    def _merge_classified(self, lines: DataFrame, classified: DataFrame, batch_id: int, attempt: str) -> None:
+        def path(kind: str) -> str:
+            return self._attempt_path(kind, batch_id, attempt)
 
-    def _merge_classified(self, lines: DataFrame, classified: DataFrame, batch_id: int) -> None:
-        part = f"batch={batch_id}"
-        quarantined_lines(classified).write.mode("overwrite").parquet(self._path("quarantine", part))
+        quarantined_lines(classified).write.parquet(path("quarantine"))
 
         candidates = dedup_by_key(accepted_tickets(classified), KEY, order_by=ARRIVAL_ORDER)
         paired = self._pair_with_existing(candidates.select(*LOG_COLUMNS), batch_id).persist()
@@ -187,21 +211,19 @@ class TicketLog:
             replaced = wins.where(F.col("_old_line_number").isNotNull()).select(
                 *[F.col(f"_old_{c}").alias(c) for c in LOG_COLUMNS]
             )
-            winners.sortWithinPartitions(KEY).write.mode("overwrite").parquet(self._path("tickets", part))
-            replaced.select(*RETRACTION_KEY).coalesce(1).write.mode("overwrite").parquet(
-                self._path("retracted", part)
-            )
+            winners.sortWithinPartitions(KEY).write.parquet(path("tickets"))
+            replaced.select(*RETRACTION_KEY).coalesce(1).write.parquet(path("retracted"))
             for view, key_of in self.views.items():
                 plus = key_of(winners).withColumn("delta", F.lit(1))
                 minus = key_of(replaced).withColumn("delta", F.lit(-1))
                 keys = [c for c in plus.columns if c != "delta"]
                 change = plus.unionByName(minus).groupBy(*keys).agg(F.sum("delta").cast("long").alias("delta"))
-                change.coalesce(1).write.mode("overwrite").parquet(self._path("counts", view, part))
+                change.coalesce(1).write.parquet(path(os.path.join("counts", view)))
         finally:
             paired.unpersist()
 
         delivered = lines.groupBy(*DELIVERY_KEY).agg(F.count(F.lit(1)).alias("lines"))
-        delivered.coalesce(1).write.mode("overwrite").parquet(self._path("deliveries", part))
+        delivered.coalesce(1).write.parquet(path("deliveries"))
 
     def _pair_with_existing(self, candidates: DataFrame, batch_id: int) -> DataFrame:
         """Each candidate with the row it would replace (``_old_*``) and whether it wins (``_wins``).
@@ -210,7 +232,7 @@ class TicketLog:
         when it arrived earlier than that row.
         """
         old_columns = [F.lit(None).cast(f.dataType).alias(f"_old_{f.name}")
-                       for f in LOG_SCHEMA.fields if f.name != "batch"]
+                       for f in LOG_SCHEMA.fields if f.name not in ATTEMPT_KEY]
         versions = self._versions(before=batch_id)
         if versions is None:
             return candidates.select("*", *old_columns, F.lit(True).alias("_wins"))

@@ -4,9 +4,10 @@
 delivered lines (the ``ticket_file_lines`` layout) or the landed CSV files
 themselves, and every micro-batch is merged
 into the first-arrival ticket log through ``foreachBatch``. The stream's
-checkpoint fixes which files form each batch id, and the log replaces whatever
-a batch id wrote before, so a restart resumes where the stream stopped and a
-replayed batch is never counted twice. No watermark drops late tickets: a
+checkpoint fixes which files form each batch id, and the log merges each
+batch id once (a replay of a committed batch is skipped, an attempt that died
+before committing is ignored), so a restart resumes where the stream stopped
+and a replayed batch is never counted twice. No watermark drops late tickets: a
 ticket issued long ago still lands in its own issue date's count.
 """
 
