@@ -65,13 +65,15 @@ def commonest_state(in_year: DataFrame, sentinel: str = STATE_SENTINEL) -> DataF
 
 
 def replacement_state(in_year: DataFrame, sentinel: str = STATE_SENTINEL,
-                      replacement: str | None = None) -> Column:
-    """The replacement as a Column: the given literal, or a scalar subquery.
+                      replacement: str | Column | None = None) -> Column:
+    """The replacement as a Column: the given value or Column, or a scalar subquery.
 
     The subquery keeps the plan lazy and JVM-side; Spark evaluates it once and
     inlines the single value, reusing the deduplication shuffle of the main
     query instead of recomputing it.
     """
+    if isinstance(replacement, Column):
+        return replacement
     if replacement is not None:
         return F.lit(replacement)
     return commonest_state(in_year, sentinel).scalar()
@@ -80,7 +82,7 @@ def replacement_state(in_year: DataFrame, sentinel: str = STATE_SENTINEL,
 def repair_registration_state(
     in_year: DataFrame,
     sentinel: str = STATE_SENTINEL,
-    replacement: str | None = None,
+    replacement: str | Column | None = None,
 ) -> DataFrame:
     """Replace the sentinel state with the commonest real state.
 
