@@ -1,7 +1,7 @@
 """Decoding of the 12-hour clock text ``hhmm`` + ``A``/``P`` into a 24-hour hour.
 
-The rules follow the source report step by step, because three audits look at
-the intermediate results:
+The rules are applied step by step, because three audits look at the
+intermediate results:
 
 1. append ``M`` to the text (``0143A`` becomes ``0143AM``);
 2. cut characters 1-2 (hour), 3-4 (minute) and 5-6 (meridiem);

@@ -33,7 +33,7 @@ def map_values(c: str | Column, mapping: dict, default=None) -> Column:
 def code_fines(schedule: DataFrame) -> DataFrame:
     """One row per violation code with its estimated fine.
 
-    The source estimates a ticket's fine as the mean of the central-zone and
+    A ticket's fine is estimated as the mean of the central-zone and
     other-area amounts; a code fined in only one area uses that amount.
     Output: ``violation_code int, fine double, has_row boolean``.
     """

@@ -168,7 +168,7 @@ def clean_tickets(raw: DataFrame, year: int = TARGET_YEAR, sentinel: str = STATE
     """The whole cleaning chain; one row per summons number.
 
     Columns: the ten ticket columns (``violation_time`` with ``M`` appended,
-    as the source leaves it), ``violation_hour`` (24-hour; NULL or negative
+    kept as decoded), ``violation_hour`` (24-hour; NULL or negative
     when the text had no usable hour) and ``violation_minute``.
     """
     return timed_tickets(repaired_year(raw, year, sentinel, replacement))

@@ -73,14 +73,14 @@ FINE_SCHEDULE_SCHEMA = T.StructType(
 # Where a parsed ticket line came from; together these identify a delivered line.
 LINE_ORIGIN_COLUMNS: tuple[str, ...] = ("file_name", "line_number", "received_at")
 
-# The year the source report studies.
+# The year the reports study.
 TARGET_YEAR = 2017
 
-# Registration state the source uses for "unknown".
+# Registration state the ticket system exports for "unknown".
 STATE_SENTINEL = "99"
 
-# Precinct code the source treats as erroneous in precinct rankings.
+# Precinct code that is erroneous and left out of precinct rankings.
 ERRONEOUS_PRECINCT = 0
 
-# Plate text the source uses when the plate is unknown.
+# Plate text the ticket system exports when the plate is unknown.
 PLACEHOLDER_PLATES: tuple[str, ...] = ("BLANKPLATE",)
