@@ -165,7 +165,7 @@ def top_codes_by_hour_bin(spark: SparkSession, folder: str) -> DataFrame:
 
 def sql_over_view(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship report as Spark SQL text over the cleaned tickets published as a view."""
-    return top_codes_by_hour_bin_sql(spark, _timed(spark, folder))
+    return top_codes_by_hour_bin_sql(spark, _timed(spark, folder), view="timed_tickets")
 
 
 def tickets_by_hour_bin(spark: SparkSession, folder: str) -> DataFrame:
