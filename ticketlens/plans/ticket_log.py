@@ -101,7 +101,12 @@ COUNT_VIEWS: Mapping[str, Callable[[DataFrame], DataFrame]] = {
 
 
 class TicketLog:
-    """The first-arrival ticket table stored under ``root``."""
+    """The first-arrival ticket table stored under ``root``.
+
+    One writer merges into a log at a time (one incremental loader or one
+    streaming query); any number of readers may read it meanwhile, and they
+    only ever see committed batches.
+    """
 
     def __init__(self, spark: SparkSession, root: str, views: Mapping[str, Callable] = COUNT_VIEWS):
         self.spark = spark
