@@ -15,7 +15,7 @@ Layout under ``root`` (``<b>`` is the batch id, ``<a>`` the attempt)::
     tickets/batch=<b>/attempt=<a>/        rows that won in that batch
     retracted/batch=<b>/attempt=<a>/      stored rows that those winners replaced
     quarantine/batch=<b>/attempt=<a>/     malformed lines with their reason
-    counts/<view>/batch=<b>/attempt=<a>/  signed count changes per view key
+    counts/batch=<b>/attempt=<a>/view=<v>/  signed count changes per view key
     deliveries/batch=<b>/attempt=<a>/     deliveries merged by the batch (commit mark)
 
 Files of attempts that never committed stay behind unread.
@@ -175,14 +175,18 @@ class TicketLog:
         df = self._read(self._path("quarantine"))
         return None if df is None else self._committed(df).drop(*ATTEMPT_KEY)
 
+    def _view_keys(self, view: str) -> list[str]:
+        return self.views[view](self.spark.createDataFrame([], LOG_SCHEMA)).columns
+
     def counts(self, view: str, name: str = "tickets") -> DataFrame:
         """Current ticket count per key of a count view; keys with no tickets are absent."""
-        df = self._read(self._path("counts", view))
+        keys = self._view_keys(view)
+        df = self._read(self._path("counts"))
         if df is None:
-            keys = self.views[view](self.spark.createDataFrame([], LOG_SCHEMA))
-            return keys.withColumn(name, F.lit(0).cast("long")).limit(0)
-        keys = [c for c in df.columns if c not in ("delta", *ATTEMPT_KEY)]
-        summed = self._committed(df).groupBy(*keys).agg(F.sum("delta").cast("long").alias(name))
+            empty = self.views[view](self.spark.createDataFrame([], LOG_SCHEMA))
+            return empty.withColumn(name, F.lit(0).cast("long")).limit(0)
+        changes = self._committed(df).where(F.col("view") == view)
+        summed = changes.groupBy(*keys).agg(F.sum("delta").cast("long").alias(name))
         return summed.where(F.col(name) != 0)
 
     def merge(self, lines: DataFrame, batch_id: int) -> bool:
@@ -218,18 +222,33 @@ class TicketLog:
             )
             winners.sortWithinPartitions(KEY).write.parquet(path("tickets"))
             replaced.select(*RETRACTION_KEY).coalesce(1).write.parquet(path("retracted"))
-            for view, key_of in self.views.items():
-                plus = key_of(winners).withColumn("delta", F.lit(1))
-                minus = key_of(replaced).withColumn("delta", F.lit(-1))
-                keys = [c for c in plus.columns if c != "delta"]
-                change = plus.unionByName(minus).groupBy(*keys).agg(F.sum("delta").cast("long").alias("delta"))
-                change.coalesce(1).write.parquet(path(os.path.join("counts", view)))
+            self._count_changes(winners, replaced).coalesce(1).write.partitionBy("view").parquet(path("counts"))
         finally:
             paired.unpersist()
 
         delivered = lines.groupBy(*DELIVERY_KEY).agg(F.count(F.lit(1)).alias("lines"))
         delivered.coalesce(1).write.parquet(path("deliveries"))
 
+    def _count_changes(self, winners: DataFrame, replaced: DataFrame) -> DataFrame:
+        """Signed count changes of every count view, as one table with a ``view`` column.
+
+        Winners add one to their key and replaced rows take one away; the
+        changes of all views are written by a single job.
+        """
+        changes = None
+        for view, key_of in self.views.items():
+            plus = key_of(winners).withColumn("delta", F.lit(1))
+            minus = key_of(replaced).withColumn("delta", F.lit(-1))
+            keys = [c for c in plus.columns if c != "delta"]
+            change = (
+                plus.unionByName(minus)
+                .groupBy(*keys)
+                .agg(F.sum("delta").cast("long").alias("delta"))
+                .withColumn("view", F.lit(view))
+            )
+            changes = change if changes is None else changes.unionByName(change, allowMissingColumns=True)
+        return changes
+
     def _pair_with_existing(self, candidates: DataFrame, batch_id: int) -> DataFrame:
         """Each candidate with the row it would replace (``_old_*``) and whether it wins (``_wins``).
 
