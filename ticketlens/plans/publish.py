@@ -4,57 +4,29 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession
 
-from ticketlens.functions.calendar import in_calendar_year
-from ticketlens.functions.clock import is_kept_time
 from ticketlens.plans import cleaning
-from ticketlens.schema import STATE_SENTINEL, TARGET_YEAR
-
-FUNNEL_SCHEMA = T.StructType(
-    [
-        T.StructField("raw_rows", T.LongType()),
-        T.StructField("deduped_rows", T.LongType()),
-        T.StructField("in_year_rows", T.LongType()),
-        T.StructField("timed_rows", T.LongType()),
-    ]
-)
+from ticketlens.plans.audits import funnel_from_deduped
+from ticketlens.schema import TARGET_YEAR
 
 
 def publish_clean_tickets(spark: SparkSession, raw: DataFrame, out: str, view_name: str = "clean_tickets",
                           year: int = TARGET_YEAR) -> tuple[DataFrame, DataFrame]:
     """Clean ``raw``, write the table and its funnel under ``out``, and publish it as ``view_name``.
 
-    The funnel's stage counts are observed metrics of the deduplicated rows,
-    gathered by the same job that writes the cleaned table, so the full-table
-    shuffle runs once and nothing is cached; the raw count is a bare count.
-    Returns the published table (read back from storage) and the funnel.
+    The deduplicated rows are persisted once and feed both the cleaned table
+    and the funnel counts, so the full-table shuffle runs once; a lost
+    executor's blocks are recomputed from the input. Returns the published
+    table (read back from storage) and the funnel.
     """
-    deduped = cleaning.dedup_tickets(raw)
-    in_year = F.coalesce(in_calendar_year("issue_date", year), F.lit(False))
-    observation = Observation("cleaning_funnel")
-    observed = deduped.observe(
-        observation,
-        F.count(F.lit(1)).alias("deduped_rows"),
-        F.count_if(in_year).alias("in_year_rows"),
-        F.count_if(in_year & is_kept_time("violation_time")).alias("timed_rows"),
-    )
-    # The replacement state comes from the unobserved rows, so the metrics are defined once.
-    replacement = F.coalesce(
-        cleaning.replacement_state(cleaning.tickets_in_year(deduped, year)), F.lit(STATE_SENTINEL)
-    )
-    base = cleaning.repair_registration_state(cleaning.tickets_in_year(observed, year), replacement=replacement)
-    cleaning.timed_tickets(base).write.parquet(os.path.join(out, view_name))
-
-    counts = observation.get
-    raw_rows = raw.select(F.lit(1).alias("one")).count()
-    funnel = spark.createDataFrame(
-        [(raw_rows, counts["deduped_rows"], counts["in_year_rows"], counts["timed_rows"])], FUNNEL_SCHEMA
-    )
-    funnel.write.parquet(os.path.join(out, "cleaning_funnel"))
-
+    deduped = cleaning.dedup_tickets(raw).persist()
+    try:
+        base = cleaning.repair_registration_state(cleaning.tickets_in_year(deduped, year))
+        cleaning.timed_tickets(base).write.parquet(os.path.join(out, view_name))
+        funnel_from_deduped(raw, deduped, year).write.parquet(os.path.join(out, "cleaning_funnel"))
+    finally:
+        deduped.unpersist()
     published = spark.read.parquet(os.path.join(out, view_name))
     published.createOrReplaceTempView(view_name)
     return spark.table(view_name), spark.read.parquet(os.path.join(out, "cleaning_funnel"))
