@@ -48,6 +48,13 @@ def vocabulary(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={}), tokens
 
 
+def small(batches: Iterator[pd.DataFrame], rows: int = 200) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller frames, so that a task holds few results at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at : at + rows]
+
+
 def chunks(text: str, size: int = CHUNK, overlap: int = OVERLAP) -> Iterator[tuple[int, str]]:
     """Start and text of each chunk; neighbours share the end of a word and at least ``overlap`` characters before it."""
     at = 0
@@ -70,7 +77,7 @@ def split_chunk(chunk: str, at: int, ranks: bytes) -> tuple[np.ndarray, np.ndarr
 @lru_cache(maxsize=2)
 def _piece_encoder(ranks: bytes):
     encoder = vocabulary(ranks)[0]
-    return lru_cache(maxsize=200_000)(lambda piece: tuple(encoder._encode_single_piece(piece)))
+    return lru_cache(maxsize=50_000)(lambda piece: tuple(encoder._encode_single_piece(piece)))
 
 
 def stitch(parts: list[tuple[np.ndarray, dict[int, int], dict[int, int]]]) -> np.ndarray:
@@ -99,7 +106,7 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = vocabulary(ranks)[0]
-        for batch in batches:
+        for batch in small(batches):
             yield pd.DataFrame({"id": batch["id"], "ids": [np.array(encoder.encode_ordinary(t), np.int32) for t in batch["text"]]})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -109,7 +116,7 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
                     yield pd.DataFrame({"id": [i], "text_key": [key], "part": [part], "at": [at], "chunk": [chunk]})
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small(batches):
             out = []
             for row in batch.itertuples():
                 ids, starts, before = split_chunk(row.chunk, row.at, ranks)
