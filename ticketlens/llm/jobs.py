@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import byte_bpe, warc
+from ticketlens.llm import byte_bpe, toxicity, warc
 from ticketlens.session import new_work_dir
 
 
@@ -32,3 +32,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "warc")
     warc.write_warc(table(spark, folder, "pages"), path)
     return warc.archived_pages(spark, path)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels; ``held_out`` marks ids of the other fifth."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.fit(docs, table(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.column(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
