@@ -45,7 +45,7 @@ def subwords(text: str) -> tuple[np.ndarray, np.ndarray, int]:
             one_word = gaps[1 : len(hashes) + 1] == gaps[size - 2 : len(hashes) + size - 2]
             one_word &= codes[1 : len(hashes) + 1] != GAP
             rows.append((mix(hashes[one_word]) >> np.uint64(64 - BITS)).astype(np.int64))
-            owners.append((gaps[1 : len(hashes) + 1][one_word] - 1)
+            owners.append(gaps[1 : len(hashes) + 1][one_word] - 1)
     if not rows or not sum(map(len, rows)):
         return np.empty(0, np.int64), np.empty(0, np.int64), 0
     owners = np.concatenate(owners)
