@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import byte_bpe, toxicity, warc
+from ticketlens.llm import byte_bpe, ngram_join, toxicity, warc
 from ticketlens.session import new_work_dir
 
 
@@ -41,3 +41,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(docs, table(spark, folder, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), model.column(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the class of near-duplicates it belongs to and how many documents are linked to it."""
+    return ngram_join.similar_documents(table(spark, folder, "documents"))
