@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import byte_bpe, ngram_join, toxicity, warc
+from ticketlens.llm import byte_bpe, decontaminate, ngram_join, toxicity, warc
 from ticketlens.session import new_work_dir
 
 
@@ -46,3 +46,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the class of near-duplicates it belongs to and how many documents are linked to it."""
     return ngram_join.similar_documents(table(spark, folder, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark passage, with the item and where it stands in the text."""
+    return decontaminate.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
