@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import byte_bpe, decontaminate, ngram_join, toxicity, warc
+from ticketlens.llm import byte_bpe, decontaminate, ngram_join, secret_scan, shards, toxicity, warc
+from ticketlens.llm import personal_data as pii
+from ticketlens.llm.text_spans import count, listed
 from ticketlens.session import new_work_dir
 
 
@@ -51,3 +53,32 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark passage, with the item and where it stands in the text."""
     return decontaminate.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of the main kinds, a digest of their places, and the places of all kinds."""
+    found = pii.find_personal_data(table(spark, folder, "documents"))
+    base = F.filter("found", lambda s: s["kind"].isin(*pii.BASE_KINDS))
+    return found.select(
+        "doc_id",
+        *(count(F.col("found"), kind).alias(f"n_{kind}") for kind in pii.BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the known forms, a digest of their places, and the places of all kinds."""
+    found = secret_scan.find_secrets(table(spark, folder, "documents"))
+    base = F.filter("found", lambda s: s["kind"].isin(*secret_scan.BASE_KINDS))
+    return found.select(
+        "doc_id",
+        *(count(F.col("found"), kind).alias(f"n_{kind}") for kind in secret_scan.BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, none larger than the limit."""
+    return shards.sharded(table(spark, folder, "documents"))
