@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HEAD, COLON, NEXT, END = "### ", ": ", "<turn/>", "</turn>\n"
-SAFE = {"<": "\\[", "#": "\\=", ":": "\;"}
+SAFE = {"<": "\\[", "#": "\\=", ":": "\\;"}
 
 
 def escaped(text: Column, marks: str = "<#") -> Column:
