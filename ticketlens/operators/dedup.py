@@ -14,14 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def dedup_by_key(
     df: DataFrame,
     key: str | Sequence[str],
-    order_by: Sequence[str] | None = None,
+    order_by: Sequence[str | Column] | None = None,
 ) -> DataFrame:
     """One row per ``key``: the first by ``order_by`` (default: all other columns).
 
@@ -31,7 +31,7 @@ def dedup_by_key(
     """
     keys = [key] if isinstance(key, str) else list(key)
     order = list(order_by) if order_by is not None else [c for c in df.columns if c not in keys]
-    window = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    window = Window.partitionBy(*keys).orderBy(*[c if isinstance(c, Column) else F.col(c).asc_nulls_last() for c in order])
     return df.withColumn("_survivor_rank", F.row_number().over(window)).where(
         F.col("_survivor_rank") == 1
     ).drop("_survivor_rank")

@@ -11,7 +11,7 @@ def keep_matching(
     column: str,
     values: DataFrame,
     values_column: str | None = None,
-    bounded: bool = True,
+    bounded: bool = False,
 ) -> DataFrame:
     """Rows of ``df`` whose ``column`` equals a value of ``values``; NULL matches NULL.
 

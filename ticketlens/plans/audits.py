@@ -55,11 +55,11 @@ def invalid_clock_audit(base: DataFrame) -> DataFrame:
     t = F.col("violation_time")
     # Class name and the whole-text pattern that defines it, checked in this order.
     patterns = (
-        ("well_formed", r"^(0[1-9]|1[0-2])[0-5][0-9][AP]$"),
-        ("zero_hour", r"^00[0-5][0-9][AP]$"),
-        ("hour_13_23", r"^(1[3-9]|2[0-3])[0-5][0-9][AP]$"),
-        ("hour_over_23", r"^(2[4-9]|[3-9][0-9])[0-9][0-9][AP]$"),
-        ("minute_over_59", r"^[0-9][0-9][6-9][0-9][AP]$"),
+        ("well_formed", r"^(0[1-9]|1[0-2])[0-5][0-9][AP]\z"),
+        ("zero_hour", r"^00[0-5][0-9][AP]\z"),
+        ("hour_13_23", r"^(1[3-9]|2[0-3])[0-5][0-9][AP]\z"),
+        ("hour_over_23", r"^(2[4-9]|[3-9][0-9])[0-9][0-9][AP]\z"),
+        ("minute_over_59", r"^[0-9][0-9][6-9][0-9][AP]\z"),
     )
     cls = F.when(t.isNull(), F.lit("null")).when(t.startswith("na"), F.lit("missing_token"))
     for name, pattern in patterns:
@@ -105,46 +105,57 @@ def duplicate_summons_audit(raw: DataFrame) -> DataFrame:
     return per_key.where(F.col("copies") >= 2)
 
 
+def repeated_rows(raw: DataFrame) -> DataFrame:
+    """The rows whose summons number occurs more than once."""
+    repeated = raw.groupBy(KEY).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(KEY)
+    return raw.join(repeated, KEY, "left_semi")
+
+
 def duplicate_conflict_columns(raw: DataFrame) -> DataFrame:
     """For summons numbers whose copies disagree, how many disagree in each column.
 
-    A column disagrees within a key when its values hold two distinct
-    non-NULL values (min differs from max) or mix NULL with non-NULL. One
-    aggregate per key with fixed-size state, then one global sum.
+    Only rows of repeated numbers, a few percent, are compared. A column
+    disagrees within a number when its values hold two distinct non-NULL
+    values (min differs from max) or mix NULL with non-NULL.
     """
     n = F.count(F.lit(1))
-    flags = []
-    for c in PAYLOAD_COLUMNS:
-        present = F.count(c)
-        flags.append(((F.min(c) != F.max(c)) | ((present > 0) & (present < n))).alias(c))
-    per_key = raw.groupBy(KEY).agg(*flags)
-    any_conflict = None
-    for c in PAYLOAD_COLUMNS:
-        flag = F.coalesce(F.col(c), F.lit(False))
-        any_conflict = flag if any_conflict is None else any_conflict | flag
-    totals = per_key.where(any_conflict).agg(
-        *[F.count_if(F.coalesce(F.col(c), F.lit(False))).alias(c) for c in PAYLOAD_COLUMNS]
-    )
+    flags = [
+        F.coalesce((F.min(c) != F.max(c)) | ((F.count(c) > 0) & (F.count(c) < n)), F.lit(False)).alias(c)
+        for c in PAYLOAD_COLUMNS
+    ]
+    per_key = repeated_rows(raw.select(*TICKET_COLUMNS)).groupBy(KEY).agg(*flags)
+    totals = per_key.agg(*[F.count_if(F.col(c)).alias(c) for c in PAYLOAD_COLUMNS])
     stacked = ", ".join(f"'{c}', `{c}`" for c in PAYLOAD_COLUMNS)
     return totals.selectExpr(f"stack({len(PAYLOAD_COLUMNS)}, {stacked}) as (column_name, conflicting_summons)")
 
 
-def state_repair_check(in_year: DataFrame, sentinel: str = STATE_SENTINEL) -> DataFrame:
-    """One row proving the sentinel repair conserves rows, with the counts involved."""
-    rep = F.coalesce(cleaning.replacement_state(in_year, sentinel), F.lit(sentinel))
-    before = F.col("registration_state")
-    after = F.when(before == sentinel, rep).otherwise(before)
-    return in_year.agg(
-        F.first(rep).alias("replacement_state"),
-        F.count_if(before == sentinel).alias("sentinel_before"),
-        F.count_if(after == sentinel).alias("sentinel_after"),
-        F.count_if(before == rep).alias("replacement_before"),
-        F.count_if(after == rep).alias("replacement_after"),
-        F.count(F.lit(1)).alias("rows_before"),
-        F.count(F.lit(1)).alias("rows_after"),
-    ).select(
-        F.coalesce(F.col("replacement_state"), rep).alias("replacement_state"),
-        "sentinel_before", "sentinel_after", "replacement_before", "replacement_after",
+def state_repair_check(in_year: DataFrame, repaired: DataFrame, sentinel: str = STATE_SENTINEL) -> DataFrame:
+    """One row comparing the tickets before and after the sentinel repair.
+
+    Both sides are counted by state, each on its own, so a repair that loses,
+    doubles or changes other rows shows up. The replacement is the state that
+    gained rows (the largest gain); without one, the sentinel itself.
+    """
+    counted = lambda df, side: df.groupBy("registration_state").agg(F.count(F.lit(1)).alias("n")).withColumn("side", F.lit(side))
+    states = counted(in_year, "before").unionByName(counted(repaired, "after"))
+    n = lambda side: F.coalesce(F.sum(F.when(F.col("side") == side, F.col("n"))), F.lit(0))
+    states = states.groupBy("registration_state").agg(n("before").alias("before"), n("after").alias("after"))
+    gain = F.col("after") - F.col("before")
+    is_sentinel = F.coalesce(F.col("registration_state") == sentinel, F.lit(False))
+    # Smallest code point among equal gains, and the commonest real state if nothing had to be replaced.
+    rank = F.struct((-gain).alias("gain"), (-F.col("before")).alias("size"), F.col("registration_state").alias("state"), "before", "after")
+    chosen = F.min(F.when(F.col("registration_state").isNotNull() & ~is_sentinel & (gain >= 0), rank))
+    total = lambda c, only=F.lit(True): F.coalesce(F.sum(F.when(only, F.col(c))), F.lit(0))
+    row = states.agg(
+        chosen.alias("r"),
+        total("before", is_sentinel).alias("sentinel_before"), total("after", is_sentinel).alias("sentinel_after"),
+        total("before").alias("rows_before"), total("after").alias("rows_after"),
+    )
+    return row.select(
+        F.coalesce("r.state", F.lit(sentinel)).alias("replacement_state"),
+        "sentinel_before", "sentinel_after",
+        F.coalesce("r.before", "sentinel_before").alias("replacement_before"),
+        F.coalesce("r.after", "sentinel_after").alias("replacement_after"),
         "rows_before", "rows_after",
     )
 

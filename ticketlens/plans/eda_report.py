@@ -33,19 +33,20 @@ CONTENTS_SCHEMA = T.StructType(
 
 
 def report_builders(raw: DataFrame, deduped: DataFrame, base: DataFrame, timed: DataFrame,
-                    schedule: DataFrame, funnel: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+                    schedule: DataFrame, funnel: DataFrame, year: int = TARGET_YEAR,
+                    as_stored: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
     """Every report of the exploratory analysis, by name."""
-    in_year = cleaning.tickets_in_year(deduped)
+    in_year = cleaning.tickets_in_year(deduped, year)
     return {
-        "table_profile": lambda: table_profile(raw),
+        "table_profile": lambda: table_profile(raw if as_stored is None else as_stored),
         "cleaning_funnel": lambda: funnel,
         "duplicate_summons_audit": lambda: audits.duplicate_summons_audit(raw),
         "duplicate_conflict_columns": lambda: audits.duplicate_conflict_columns(raw),
         "text_variant_audit": lambda: audits.text_variant_audit(raw),
         "clock_text_decode": lambda: clock_text_decode(raw),
-        "issue_year_audit": lambda: audits.issue_year_audit(deduped),
+        "issue_year_audit": lambda: audits.issue_year_audit(deduped, year),
         "tickets_by_month": lambda: reports.tickets_by_month(deduped),
-        "state_repair_check": lambda: audits.state_repair_check(in_year),
+        "state_repair_check": lambda: audits.state_repair_check(in_year, base),
         "tickets_by_state": lambda: reports.top_values(in_year, "registration_state", 15),
         "tickets_by_state_imputed": lambda: reports.top_values(base, "registration_state", 15),
         "missing_value_audit": lambda: audits.missing_value_audit(base),
@@ -95,9 +96,11 @@ def report_builders(raw: DataFrame, deduped: DataFrame, base: DataFrame, timed:
 
 
 def run_report(spark: SparkSession, raw: DataFrame, schedule: DataFrame, out: str,
-               year: int = TARGET_YEAR, concurrency: int = 4) -> DataFrame:
+               year: int = TARGET_YEAR, concurrency: int = 4, as_stored: DataFrame | None = None) -> DataFrame:
     """Write every report under ``out`` and return the table of contents (report, rows, path).
 
+    ``as_stored`` is the dump without its declared types, for the table profile.
+
     Most reports are small aggregates of the snapshots, each too small to
     fill a cluster on its own, so up to ``concurrency`` report jobs are
     submitted at once from separate threads and Spark schedules their tasks
@@ -119,7 +122,7 @@ def run_report(spark: SparkSession, raw: DataFrame, schedule: DataFrame, out: st
         build().write.parquet(path)
         return name, spark.read.parquet(path).count(), path
 
-    builders = report_builders(raw, deduped, base, timed, schedule, funnel)
+    builders = report_builders(raw, deduped, base, timed, schedule, funnel, year, as_stored)
     with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
         contents = list(pool.map(write, builders.items()))
     return spark.createDataFrame(contents, CONTENTS_SCHEMA)

@@ -16,9 +16,15 @@ from ticketlens.sources.delivered_lines import DELIVERY_KEY
 
 
 def pending_deliveries(log: TicketLog, lines: DataFrame) -> DataFrame:
-    """Deliveries present in ``lines`` but not yet committed to the log."""
-    loaded = log.deliveries().select(*DELIVERY_KEY)
-    return lines.select(*DELIVERY_KEY).distinct().join(loaded, list(DELIVERY_KEY), "left_anti")
+    """Deliveries of which ``lines`` holds more lines than any run has loaded.
+
+    One whose remaining lines landed later is loaded again as a whole, which
+    adds only what was missing.
+    """
+    arrived = lines.groupBy(*DELIVERY_KEY).agg(F.count(F.lit(1)).alias("arrived"))
+    loaded = log.deliveries().groupBy(*DELIVERY_KEY).agg(F.max("lines").alias("loaded"))
+    counted = arrived.join(loaded, list(DELIVERY_KEY), "left")
+    return counted.where(F.col("arrived") > F.coalesce("loaded", F.lit(0))).select(*DELIVERY_KEY)
 
 
 def load_deliveries(spark: SparkSession, lines: DataFrame, root: str,
@@ -31,9 +37,11 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, root: str,
         pending = F.broadcast(pending.orderBy("received_at", "file_name").limit(max_deliveries))
     pending = pending.persist()
     try:
-        n = pending.count()
+        n, earliest, latest = pending.agg(F.count(F.lit(1)), F.min("received_at"), F.max("received_at")).first()
         if n:
-            batch = lines.join(pending, list(DELIVERY_KEY), "left_semi")
+            # The bounds reach the scan, which skips the lines of older deliveries.
+            recent = lines.where(F.col("received_at").between(earliest, latest))
+            batch = recent.join(pending, list(DELIVERY_KEY), "left_semi")
             log.merge(batch, log.next_batch_id())
     finally:
         pending.unpersist()

@@ -10,6 +10,7 @@ folder (see ``ticketlens.session``) and return what they wrote.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,15 @@ from ticketlens.plans.deliveries import file_delivery_audit as audit_deliveries
 from ticketlens.plans.deliveries import late_ticket_audit as audit_late_tickets
 from ticketlens.plans.eda_report import run_report
 from ticketlens.plans.enrich import enrich_tickets as enrich
-from ticketlens.plans.incremental import load_all
+from ticketlens.plans.incremental import load_all, load_deliveries, pending_deliveries
 from ticketlens.plans.publish import publish_clean_tickets
 from ticketlens.plans.sql_views import top_codes_by_hour_bin_sql
+from ticketlens.plans.ticket_log import TicketLog
+from ticketlens.plans.vehicle_details import fill_vehicle_details as fill_details
+from ticketlens.plans.versions import extend_history, version_history
 from ticketlens.session import new_work_dir
 from ticketlens.sources import delivered_lines
-from ticketlens.sources.tables import read_file_lines, read_fine_schedule, read_tickets, table_path
+from ticketlens.sources.tables import read_file_lines, read_fine_schedule, read_table, read_tickets, table_path
 from ticketlens.streaming import ticket_stream
 
 
@@ -91,7 +95,7 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Row count, column count and each column's position, name and SQL type of the raw dump."""
-    return profile_table(_raw(spark, folder))
+    return profile_table(read_table(spark, folder, "parking_tickets"))
 
 
 # Rankings ----------------------------------------------------------------------
@@ -292,7 +296,7 @@ def duplicate_conflict_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_repair_check(spark: SparkSession, folder: str) -> DataFrame:
     """Counts before and after the sentinel repair, proving rows are conserved."""
-    return audits.state_repair_check(_in_year(spark, folder))
+    return audits.state_repair_check(_in_year(spark, folder), _base(spark, folder))
 
 
 # Revenue -------------------------------------------------------------------------------
@@ -370,10 +374,8 @@ def approx_top_plates(spark: SparkSession, folder: str) -> DataFrame:
 # Delivered files ---------------------------------------------------------------------------
 
 def ticket_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed rows of every accepted delivered line, written as a table."""
-    out = os.path.join(new_work_dir(spark, "ticket_csv_ingest"), "ingested_tickets")
-    delivered_lines.ticket_csv_ingest(read_file_lines(spark, folder)).write.parquet(out)
-    return spark.read.parquet(out)
+    """Typed rows of every accepted delivered line; these and the quarantined lines are written as tables."""
+    return delivered_lines.write_ingest(read_file_lines(spark, folder), new_work_dir(spark, "ticket_csv_ingest"))
 
 
 def malformed_line_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,9 +400,54 @@ def incremental_ticket_load(spark: SparkSession, folder: str) -> DataFrame:
     return log.tickets()
 
 
-def _streamed(spark: SparkSession, folder: str, name: str):
+def ticket_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each delivered ticket with the time it was valid, kept up to date as deliveries arrive."""
+    out = new_work_dir(spark, "ticket_version_history")
+    accepted = delivered_lines.write_ingest(read_file_lines(spark, folder), out)
+    arrivals = accepted.agg(F.percentile_approx("received_at", 0.5)).scalar()
+    earlier, later = (accepted.where(x) for x in (F.col("received_at") <= arrivals, F.col("received_at") > arrivals))
+    first, current = os.path.join(out, "history_first"), os.path.join(out, "history")
+    version_history(earlier).write.parquet(first)
+    extend_history(spark.read.parquet(first), earlier, later).write.parquet(current)
+    return spark.read.parquet(current)
+
+
+def ticket_table_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The ticket table started from the yearly dump and brought up to date with the delivered files."""
+    log = TicketLog(spark, new_work_dir(spark, "ticket_table_backfill"))
+    log.load_dump(_deduped(spark, folder))
+    return load_all(spark, read_file_lines(spark, folder), log.root).tickets()
+
+
+def compact_ticket_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The ticket table filled in several batches, with its small files merged on the way and at the end."""
+    lines, root = read_file_lines(spark, folder), new_work_dir(spark, "compact_ticket_table")
+    log = TicketLog(spark, root)
+    third = -(-pending_deliveries(log, lines).count() // 3)
+    while third and load_deliveries(spark, lines, root, third):
+        log.compact()
+    return log.tickets()
+
+
+def fill_vehicle_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated tickets whose missing state, body type and make come from the same plate's other tickets."""
+    out = new_work_dir(spark, "fill_vehicle_details")
+    snapshot, filled = os.path.join(out, "deduplicated"), os.path.join(out, "filled")
+    _deduped(spark, folder).write.parquet(snapshot)
+    fill_details(spark.read.parquet(snapshot)).write.parquet(filled)
+    return spark.read.parquet(filled)
+
+
+def named_precinct_report(spark: SparkSession, folder: str, precincts: Sequence[int] = (19, 14, 1)) -> DataFrame:
+    """Codes of the named issuing precincts, with their share there and everywhere else."""
+    return reports.named_precinct_report(_base(spark, folder), precincts)
+
+
+def _streamed(spark: SparkSession, folder: str, name: str, files_per_batch: int = 64):
     source = table_path(folder, "ticket_file_lines*")
-    return ticket_stream.run_until_caught_up(spark, source, new_work_dir(spark, name))
+    return ticket_stream.run_until_caught_up(
+        spark, source, new_work_dir(spark, name), max_files_per_trigger=files_per_batch
+    )
 
 
 def ticket_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -433,4 +480,4 @@ def streaming_top_codes_by_hour_bin(spark: SparkSession, folder: str) -> DataFra
 def ticket_eda_report(spark: SparkSession, folder: str) -> DataFrame:
     """The whole exploratory report from one cleaned snapshot; returns its table of contents."""
     return run_report(spark, _raw(spark, folder), read_fine_schedule(spark, folder),
-                      new_work_dir(spark, "ticket_eda_report"))
+                      new_work_dir(spark, "ticket_eda_report"), as_stored=read_table(spark, folder, "parking_tickets"))

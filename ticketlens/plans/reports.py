@@ -7,6 +7,8 @@ count) rows, and windows run over those counted rows, never over ticket rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,18 +34,44 @@ def top_issuer_precincts(base: DataFrame, k: int = 5) -> DataFrame:
     return top_values(base, "issuer_precinct", k, (ERRONEOUS_PRECINCT,))
 
 
-def top_codes_by_precinct(base: DataFrame, precincts: int = 3, k: int = 10) -> DataFrame:
-    """Top ``k`` codes within each of the ``precincts`` busiest issuing precincts.
+def top_codes_by_precinct(base: DataFrame, precincts: int | Sequence[int] = 3, k: int = 10) -> DataFrame:
+    """Top ``k`` codes within each of the ``precincts`` busiest issuing precincts, or within the given ones.
 
-    The precincts are computed, then kept with a broadcast semi-join whose
+    Unless they are given, the precincts are computed, then kept with a broadcast semi-join whose
     small side is bounded by ``precincts`` rows; one grouped window ranks the
     codes of all chosen precincts at once.
     """
+    if not isinstance(precincts, int):
+        return top_n_per_group(base.where(F.col("issuer_precinct").isin(list(precincts))), "issuer_precinct", "violation_code", k)
     chosen = top_issuer_precincts(base, precincts)
     rows = keep_matching(base, "issuer_precinct", chosen, bounded=True)
     return top_n_per_group(rows, "issuer_precinct", "violation_code", k)
 
 
+def named_precinct_report(base: DataFrame, precincts: Sequence[int]) -> DataFrame:
+    """Every code of each named issuing precinct: its count, rank and share there, and its share everywhere else.
+
+    Rows are counted by precinct and code once; all shares come from those
+    counts. A precinct without tickets gives no rows.
+    """
+    n = F.count(F.lit(1))
+    counts = base.groupBy("issuer_precinct", "violation_code").agg(n.alias("frequency"))
+    all_rows = base.agg(n.alias("n")).scalar()
+    by_code = counts.groupBy("violation_code").agg(F.sum("frequency").alias("code_rows"))
+    named = counts.where(F.col("issuer_precinct").isin(list(precincts)))
+    in_precinct = Window.partitionBy("issuer_precinct")
+    order = in_precinct.orderBy(F.col("frequency").desc(), F.col("violation_code").asc_nulls_last())
+    named = named.withColumns({"code_rank": F.row_number().over(order), "precinct_rows": F.sum("frequency").over(in_precinct)})
+    codes = by_code.withColumnRenamed("violation_code", "code")
+    joined = named.join(codes, F.col("violation_code").eqNullSafe(F.col("code")))
+    elsewhere = all_rows - F.col("precinct_rows")
+    return joined.select(
+        "issuer_precinct", "violation_code", "frequency", "code_rank",
+        (F.col("frequency") / F.col("precinct_rows")).alias("precinct_share"),
+        F.when(elsewhere > 0, (F.col("code_rows") - F.col("frequency")) / elsewhere).alias("elsewhere_share"),
+    )
+
+
 def top_codes_every_precinct(base: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` codes within every issuing precinct (0 and NULL are groups)."""
     return top_n_per_group(base, "issuer_precinct", "violation_code", k)

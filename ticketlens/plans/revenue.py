@@ -39,7 +39,7 @@ def ticket_fines(timed: DataFrame, schedule: DataFrame | None = None, k: int = 3
     ``fines`` mapping of code to amount.
     """
     codes = top_codes_timed(timed, k)
-    rows = keep_matching(timed.select("summons_number", "violation_code"), "violation_code", codes)
+    rows = keep_matching(timed.select("summons_number", "violation_code"), "violation_code", codes, bounded=True)
     if fines is not None:
         return rows.withColumn("fine", map_values("violation_code", fines).cast("double"))
     return with_fine(rows, schedule).select("summons_number", "violation_code", "fine")

@@ -10,15 +10,24 @@ and is re-run, a replayed streaming micro-batch, or a delivery that is loaded
 twice never duplicates or loses a row, nothing is ever overwritten or
 deleted, and the final table is the same however the deliveries were batched.
 
+A line is read with the header of its own delivery. The log keeps the headers,
+and holds back lines that arrive before theirs, so a delivery may be spread
+over any number of batches in any order.
+
 Layout under ``root`` (``<b>`` is the batch id, ``<a>`` the attempt)::
 
     tickets/batch=<b>/attempt=<a>/        rows that won in that batch
     retracted/batch=<b>/attempt=<a>/      stored rows that those winners replaced
     quarantine/batch=<b>/attempt=<a>/     malformed lines with their reason
     counts/batch=<b>/attempt=<a>/view=<v>/  signed count changes per view key
+    headers/batch=<b>/attempt=<a>/        first lines of deliveries
+    held/batch=<b>/attempt=<a>/           lines whose header had not arrived by then
     deliveries/batch=<b>/attempt=<a>/     deliveries merged by the batch (commit mark)
+    compacted/upto=<b>/attempt=<a>/       the whole table after batch <b>, in fewer files
+    compactions/upto=<b>/attempt=<a>/     commit mark of a compaction
 
-Files of attempts that never committed stay behind unread.
+Files of attempts that never committed stay behind unread, as do the small
+files that a compaction replaces (``superseded`` lists them for removal).
 
 Winners and their count changes are computed from the same candidates, so the
 running counts always equal a count over the table: a count view never has to
@@ -42,7 +51,7 @@ from ticketlens.functions.calendar import in_calendar_year
 from ticketlens.functions.clock import decode_clock, hour_bin, is_kept_time
 from ticketlens.operators.dedup import dedup_by_key
 from ticketlens.operators.joins import broadcast_if_small
-from ticketlens.schema import KEY, LINE_ORIGIN_COLUMNS, TARGET_YEAR, TICKET_COLUMNS, TICKET_SCHEMA
+from ticketlens.schema import FILE_LINE_SCHEMA, KEY, LINE_ORIGIN_COLUMNS, TARGET_YEAR, TICKET_COLUMNS, TICKET_SCHEMA
 from ticketlens.sources.delivered_lines import DELIVERY_KEY, accepted_tickets, classify_lines, quarantined_lines
 
 ARRIVAL_ORDER: tuple[str, ...] = ("received_at", "file_name", "line_number")
@@ -63,6 +72,9 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
+# What Spark reports for a folder that is missing or holds no files yet.
+NOT_WRITTEN_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 # Columns that name the attempt a stored row was written by.
 ATTEMPT_KEY: tuple[str, ...] = ("batch", "attempt")
 
@@ -120,8 +132,10 @@ class TicketLog:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         try:
             return reader.parquet(path)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() in NOT_WRITTEN_YET:
+                return None
+            raise
 
     def _attempt_path(self, kind: str, batch_id: int, attempt: str) -> str:
         return self._path(kind, f"batch={batch_id}", f"attempt={attempt}")
@@ -149,8 +163,53 @@ class TicketLog:
         return df.join(attempts, list(ATTEMPT_KEY), "left_semi")
 
     def _versions(self, before: int | None = None) -> DataFrame | None:
+        """Stored rows: those of the latest compaction, and of the batches after it."""
         df = self._read(self._path("tickets"), LOG_SCHEMA)
-        return None if df is None else self._committed(df, before)
+        if df is None:
+            return None
+        last = self._last_compaction()
+        if last is None:
+            return self._committed(df, before)
+        upto, attempt = last
+        compacted = self.spark.read.parquet(self._path("compacted", f"upto={upto}", f"attempt={attempt}"))
+        newer = self._committed(df.where(F.col("batch") > upto), before)
+        return compacted.select(*LOG_COLUMNS).unionByName(newer.select(*LOG_COLUMNS))
+
+    def _last_compaction(self) -> tuple[int, str] | None:
+        marks = self._read(self._path("compactions"))
+        last = None if marks is None else marks.select("upto", "attempt").orderBy(F.desc("upto"), "attempt").first()
+        return None if last is None else (int(last["upto"]), last["attempt"])
+
+    def compact(self, rows_per_file: int = 5_000_000) -> bool:
+        """Write the current table anew in fewer, larger files; returns False if there is nothing new to compact.
+
+        Readers see the table as before until the new files were compared with
+        the old rows and marked as committed, and only the new files after.
+        Rows are sorted by summons number, so lookups skip most of them.
+        """
+        upto = self.next_batch_id() - 1
+        last = self._last_compaction()
+        if upto < 0 or (last is not None and last[0] == upto):
+            return False
+        current, attempt = self.tickets(), _new_attempt()
+        check = [F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64(*LOG_COLUMNS)).alias("digest")]
+        before = current.agg(*check).first()
+        files = max(1, -(-before["rows"] // rows_per_file))
+        path = self._path("compacted", f"upto={upto}", f"attempt={attempt}")
+        current.repartitionByRange(files, KEY).sortWithinPartitions(KEY).write.parquet(path)
+        after = self.spark.read.parquet(path).agg(*check)
+        if after.first() != before:
+            raise RuntimeError(f"the compacted table in {path} differs from the one it was made from")
+        after.write.parquet(self._path("compactions", f"upto={upto}", f"attempt={attempt}"))
+        return True
+
+    def superseded(self) -> list[str]:
+        """Folders of ticket rows that no new reader needs after the latest compaction."""
+        last = self._last_compaction()
+        if last is None:
+            return []
+        done = self.deliveries().where(F.col("batch") <= last[0]).select(*ATTEMPT_KEY).distinct().collect()
+        return sorted(self._attempt_path("tickets", r["batch"], r["attempt"]) for r in done)
 
     def tickets(self) -> DataFrame:
         """The current table: one row per summons number, the earliest arrival.
@@ -172,8 +231,23 @@ class TicketLog:
         return current
 
     def quarantine(self) -> DataFrame | None:
+        """Malformed lines with their reason, each once however often its delivery was loaded."""
         df = self._read(self._path("quarantine"))
-        return None if df is None else self._committed(df).drop(*ATTEMPT_KEY)
+        return None if df is None else self._committed(df).drop(*ATTEMPT_KEY).dropDuplicates(list(LINE_ORIGIN_COLUMNS))
+
+    def _first_lines(self, before: int) -> DataFrame | None:
+        df = self._read(self._path("headers"))
+        return None if df is None else self._committed(df, before).drop(*ATTEMPT_KEY)
+
+    def waiting(self, before: int | None = None) -> DataFrame | None:
+        """Lines of deliveries whose header has not arrived (before batch ``before``)."""
+        held = self._read(self._path("held"))
+        if held is None:
+            return None
+        headers = self._read(self._path("headers"))
+        held = self._committed(held, before).drop(*ATTEMPT_KEY)
+        known = self._committed(headers, before).select(*DELIVERY_KEY)
+        return held.join(known, list(DELIVERY_KEY), "left_anti").select(*FILE_LINE_SCHEMA.fieldNames())
 
     def _view_keys(self, view: str) -> list[str]:
         return self.views[view](self.spark.createDataFrame([], LOG_SCHEMA)).columns
@@ -194,40 +268,66 @@ class TicketLog:
 
         Safe to repeat with the same id: a committed batch is left as it is,
         and an attempt that died before its commit mark is ignored and done
-        again in new folders. Every delivery must arrive whole within one
-        batch, because a line is read with the header of its own delivery.
+        again in new folders. Lines without their delivery's header wait in
+        the log until a later batch brings it.
         """
         if self.is_committed(batch_id):
             return False
-        classified = classify_lines(lines).persist()
+        first_lines = lines.where(F.col("line_number") == 1)
+        known, waiting = self._first_lines(batch_id), self.waiting(batch_id)
+        headers = first_lines
+        if known is not None:
+            headers = headers.unionByName(known.join(lines.select(*DELIVERY_KEY).distinct(), list(DELIVERY_KEY), "left_semi"))
+        released = lines
+        if waiting is not None:
+            released = lines.unionByName(waiting.join(first_lines.select(*DELIVERY_KEY), list(DELIVERY_KEY), "left_semi"))
+        classified = classify_lines(released, headers=headers).persist()
         try:
-            self._merge_classified(lines, classified, batch_id, uuid.uuid4().hex)
+            attempt = _new_attempt()
+            no_header = F.coalesce(F.col("reason") == "missing_header", F.lit(False))
+            held = classified.where(no_header).select(*FILE_LINE_SCHEMA.fieldNames())
+            first_lines.write.parquet(self._attempt_path("headers", batch_id, attempt))
+            held.write.parquet(self._attempt_path("held", batch_id, attempt))
+            quarantined_lines(classified.where(~no_header)).write.parquet(self._attempt_path("quarantine", batch_id, attempt))
+            self._store(accepted_tickets(classified), lines, batch_id, attempt)
         finally:
             classified.unpersist()
         return True
 
-    def _merge_classified(self, lines: DataFrame, classified: DataFrame, batch_id: int, attempt: str) -> None:
+    def load_dump(self, tickets: DataFrame) -> bool:
+        """Put the rows of an exported dump into the table, with no file, line or arrival time; returns False if one is there already.
+
+        A dump counts as earlier than any delivery, so its rows keep their
+        summons numbers whatever is delivered, before or after.
+        """
+        if not self.deliveries().where(F.col("received_at").isNull()).isEmpty():
+            return False
+        origin = {f.name: F.lit(None).cast(f.dataType) for f in LOG_SCHEMA.fields if f.name in LINE_ORIGIN_COLUMNS}
+        rows = tickets.select(*TICKET_COLUMNS).withColumns(origin)
+        self._store(rows, rows, self.next_batch_id(), _new_attempt())
+        return True
+
+    def _store(self, rows: DataFrame, arrived: DataFrame, batch_id: int, attempt: str) -> None:
+        """Write the winners among ``rows`` and what they change, then commit the batch with its deliveries."""
         def path(kind: str) -> str:
             return self._attempt_path(kind, batch_id, attempt)
 
-        quarantined_lines(classified).write.parquet(path("quarantine"))
-
-        candidates = dedup_by_key(accepted_tickets(classified), KEY, order_by=ARRIVAL_ORDER)
-        paired = self._pair_with_existing(candidates.select(*LOG_COLUMNS), batch_id).persist()
+        candidates = dedup_by_key(rows, KEY, order_by=ARRIVAL_ORDER)
+        paired = self._pair_with_existing(candidates.select(*LOG_COLUMNS), rows, batch_id).persist()
         try:
             wins = paired.where(F.col("_wins"))
             winners = wins.select(*LOG_COLUMNS)
-            replaced = wins.where(F.col("_old_line_number").isNotNull()).select(
+            replaced = wins.where(F.col(f"_old_{KEY}").isNotNull()).select(
                 *[F.col(f"_old_{c}").alias(c) for c in LOG_COLUMNS]
             )
             winners.sortWithinPartitions(KEY).write.parquet(path("tickets"))
-            replaced.select(*RETRACTION_KEY).coalesce(1).write.parquet(path("retracted"))
+            replaced.select(*RETRACTION_KEY).write.parquet(path("retracted"))
             self._count_changes(winners, replaced).coalesce(1).write.partitionBy("view").parquet(path("counts"))
         finally:
             paired.unpersist()
 
-        delivered = lines.groupBy(*DELIVERY_KEY).agg(F.count(F.lit(1)).alias("lines"))
-        delivered.coalesce(1).write.parquet(path("deliveries"))
+        delivered = arrived.groupBy(*DELIVERY_KEY).agg(F.count(F.lit(1)).alias("lines"))
+        delivered.write.parquet(path("deliveries"))
 
     def _count_changes(self, winners: DataFrame, replaced: DataFrame) -> DataFrame:
         """Signed count changes of every count view, as one table with a ``view`` column.
@@ -249,29 +349,34 @@ class TicketLog:
             changes = change if changes is None else changes.unionByName(change, allowMissingColumns=True)
         return changes
 
-    def _pair_with_existing(self, candidates: DataFrame, batch_id: int) -> DataFrame:
+    def _pair_with_existing(self, candidates: DataFrame, rows: DataFrame, batch_id: int) -> DataFrame:
         """Each candidate with the row it would replace (``_old_*``) and whether it wins (``_wins``).
 
         A candidate wins when its summons number has no committed row yet, or
-        when it arrived earlier than that row.
+        when it arrived earlier than that row. ``rows`` are the rows that the
+        candidates were chosen from.
         """
         old_columns = [F.lit(None).cast(f.dataType).alias(f"_old_{f.name}")
                        for f in LOG_SCHEMA.fields if f.name not in ATTEMPT_KEY]
         versions = self._versions(before=batch_id)
-        if versions is None:
-            return candidates.select("*", *old_columns, F.lit(True).alias("_wins"))
-        lo, hi = candidates.agg(F.min(KEY), F.max(KEY)).first()
+        lo, hi = (None, None) if versions is None else rows.agg(F.min(KEY), F.max(KEY)).first()
         if lo is None:
             return candidates.select("*", *old_columns, F.lit(True).alias("_wins"))
         # Literal key bounds reach the Parquet reader and skip row groups of
         # older batches whose summons numbers lie outside this batch's range.
         in_range = versions.where(F.col(KEY).between(lo, hi)).select(*LOG_COLUMNS)
         touched = in_range.join(candidates.select(KEY), KEY, "left_semi")
-        current = dedup_by_key(touched, KEY, order_by=ARRIVAL_ORDER)
-        old = current.select(F.col(KEY).alias("_old_key"), *[F.col(c).alias(f"_old_{c}") for c in LOG_COLUMNS])
-        paired = candidates.join(old, candidates[KEY] == old["_old_key"], "left").drop("_old_key")
+        current = dedup_by_key(touched, KEY, order_by=[F.col(c).asc_nulls_first() for c in ARRIVAL_ORDER])
+        old = current.select(*[F.col(c).alias(f"_old_{c}") for c in LOG_COLUMNS])
+        paired = candidates.join(old, candidates[KEY] == old[f"_old_{KEY}"], "left")
         earlier = _sorts_before([F.col(c) for c in ARRIVAL_ORDER], [F.col(f"_old_{c}") for c in ARRIVAL_ORDER])
-        return paired.withColumn("_wins", F.col("_old_line_number").isNull() | earlier)
+        from_dump = F.col("received_at").isNull() & F.col("_old_received_at").isNotNull()
+        return paired.withColumn("_wins", F.col(f"_old_{KEY}").isNull() | from_dump | earlier)
+
+
+def _new_attempt() -> str:
+    """A fresh name; its first letter keeps Spark from reading the folder's name as a number."""
+    return f"a{uuid.uuid4().hex}"
 
 
 def _sorts_before(a: list[Column], b: list[Column]) -> Column:

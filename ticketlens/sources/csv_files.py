@@ -74,6 +74,7 @@ def read_ticket_csv(spark: SparkSession, path: str, infer_schema: bool = False)
         spark.read.option("header", True)
         .option("inferSchema", infer_schema)
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')
         .csv(path)
     )
     df = normalize_columns(raw)
@@ -85,6 +86,7 @@ def write_ticket_csv(df: DataFrame, path: str) -> None:
     renamed = df.select(*[F.col(c).alias(h) for c, h in zip(TICKET_SCHEMA.fieldNames(), CSV_HEADERS)])
     (
         renamed.write.option("header", True)
+        .option("escape", '"')
         .option("dateFormat", "yyyy-MM-dd")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -137,10 +139,17 @@ def delivered_lines_from_files(spark: SparkSession, path: str, max_broadcast_blo
 
     This is the layout ``ticketlens.sources.delivered_lines`` parses, so files
     whose headers differ can be loaded together. Files are read with Spark's
-    text source and split into blocks like any large file; lines are numbered
-    without moving them between tasks (see ``number_lines``). ``received_at``
-    is the file's modification time. Lines are split on line feeds only, so a
-    carriage return stays at the end of its line.
+    text source, subfolders included, and split into blocks like any large
+    file; lines are numbered without moving them between tasks (see
+    ``number_lines``). ``received_at`` is the file's modification time. Lines
+    are split on line feeds only, so a carriage return stays at the end of its
+    line.
     """
-    scanned = spark.read.option("lineSep", "\n").text(path)
+    scanned = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path)
     return number_lines(text_line_columns(scanned), max_broadcast_blocks)
+
+
+def relative_to(lines: DataFrame, folder: str) -> DataFrame:
+    """Delivered lines with file names as seen from ``folder``, and arrival times in whole seconds."""
+    name = F.substring_index("file_name", folder.rstrip("/") + "/", -1)
+    return lines.withColumns({"file_name": F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), "received_at": F.date_trunc("second", "received_at")})

@@ -6,8 +6,9 @@ to the ticket columns, so every file may order, pad or upper-case its columns
 differently. Every other line is classified as
 
 * ``skipped``: a blank line or a repeat of the header;
-* ``quarantined`` with a reason: ``header_collision`` (two header names
-  normalise to the same column), ``field_count`` (the number of fields differs
+* ``quarantined`` with a reason: ``missing_header`` (the delivery has no
+  line 1), ``header_collision`` (two header names normalise to the same
+  column), ``field_count`` (the number of fields differs
   from the header's) or ``bad_summons`` (the summons number is empty or not
   plain digits);
 * ``accepted``: mapped by its own file's header to typed ticket columns; an
@@ -23,6 +24,8 @@ skew splitting of large deliveries) beyond the bound.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +36,12 @@ DELIVERY_KEY: tuple[str, ...] = ("file_name", "received_at")
 
 # One CSV field preceded by its comma: a quoted field (doubled quotes inside)
 # that ends at a comma or the end of the line, or else everything up to the next comma.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+# Repeats are possessive, so that a long field needs no deep recursion.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
 
-DIGITS = r"^[0-9]+$"
-SIGNED_INT = r"^-?[0-9]+$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DIGITS = r"^[0-9]+\z"
+SIGNED_INT = r"^-?[0-9]+\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def strip_carriage_return(line: Column) -> Column:
@@ -78,12 +82,17 @@ def parse_int(text: Column, type_name: str = "int") -> Column:
     return F.when(text.rlike(SIGNED_INT), text.try_cast(type_name))
 
 
+def _split_lines(lines: DataFrame) -> DataFrame:
+    """Lines with their text without carriage return, and its raw fields."""
+    text = strip_carriage_return(F.col("line"))
+    return lines.select(*LINE_ORIGIN_COLUMNS, "line", text.alias("_text"), csv_fields(text).alias("_fields"))
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """One row per delivery: header text, field count, collision flag and column positions."""
     names = F.expr(f"transform(_fields, f -> lower(replace(trim(coalesce({unquote_sql('f')}, '')), ' ', '_')))")
-    head = lines.where(F.col("line_number") == 1).select(
-        *DELIVERY_KEY, F.col("_text").alias("_header_text"), names.alias("_names")
-    )
+    first = lines.where(F.col("line_number") == 1).dropDuplicates(list(DELIVERY_KEY))
+    head = first.select(*DELIVERY_KEY, F.col("_text").alias("_header_text"), names.alias("_names"))
     positions = {f"_pos_{c}": F.array_position(F.col("_names"), c).cast("int") for c in TICKET_COLUMNS}
     return head.select(
         *DELIVERY_KEY,
@@ -94,22 +103,24 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def classify_lines(lines: DataFrame, max_broadcast_deliveries: int = 200_000) -> DataFrame:
+def classify_lines(lines: DataFrame, max_broadcast_deliveries: int = 200_000,
+                   headers: DataFrame | None = None) -> DataFrame:
     """Every delivered line with ``status``, ``reason`` and its parsed ticket columns.
 
     Input columns: ``file_name, line_number, received_at, line``. Output: the
     four origin columns, ``status`` (accepted, quarantined or skipped),
     ``reason`` (NULL unless quarantined) and the ten typed ticket columns
-    (meaningful on accepted lines).
+    (meaningful on accepted lines). ``headers`` holds the deliveries' first
+    lines if they are not all among ``lines``.
 
     The header table holds one row per delivery. Up to
     ``max_broadcast_deliveries`` deliveries (a few hundred bytes each) it is
     broadcast, so the lines are never shuffled; beyond that the lines are
     shuffled by delivery and adaptive execution splits oversized deliveries.
     """
-    text = strip_carriage_return(F.col("line"))
-    prepared = lines.select(*LINE_ORIGIN_COLUMNS, "line", text.alias("_text"), csv_fields(text).alias("_fields"))
-    headers = broadcast_if_small(_headers(prepared), max_broadcast_deliveries)
+    prepared = _split_lines(lines)
+    headers = _headers(prepared if headers is None else _split_lines(headers))
+    headers = broadcast_if_small(headers, max_broadcast_deliveries)
     joined = prepared.join(headers, list(DELIVERY_KEY), "left")
 
     # Pick each ticket column's field first, then unquote it in a second
@@ -123,9 +134,10 @@ def classify_lines(lines: DataFrame, max_broadcast_deliveries: int = 200_000) ->
     summons_text = F.col("_raw_summons_number")
     summons = F.when(summons_text.rlike(DIGITS), summons_text.try_cast("long"))
 
-    skipped = (F.col("line_number") == 1) | (F.col("_text") == "") | (F.col("_text") == F.col("_header_text"))
+    skipped = (F.col("line_number") == 1) | (F.col("_text") == "") | F.col("_text").eqNullSafe(F.col("_header_text"))
     problem = (
-        F.when(F.coalesce(F.col("_collision"), F.lit(True)), F.lit("header_collision"))
+        F.when(F.col("_collision").isNull(), F.lit("missing_header"))
+        .when(F.col("_collision"), F.lit("header_collision"))
         .when(F.size("_fields") != F.col("_header_fields"), F.lit("field_count"))
         .when(summons.isNull(), F.lit("bad_summons"))
     )
@@ -160,6 +172,19 @@ def quarantined_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == "quarantined").select(*LINE_ORIGIN_COLUMNS, "line", "reason")
 
 
+def write_ingest(lines: DataFrame, out: str) -> DataFrame:
+    """Write accepted and quarantined lines under the new folder ``out`` in one pass; return the accepted tickets.
+
+    The table ``lines`` there has one partition per status; quarantined rows
+    keep their text and reason.
+    """
+    path = os.path.join(out, "lines")
+    kept = classify_lines(lines).where(F.col("status") != "skipped")
+    text = F.when(F.col("status") == "quarantined", F.col("line"))
+    kept.withColumn("line", text).write.partitionBy("status").parquet(path)
+    return accepted_tickets(lines.sparkSession.read.schema(kept.schema).parquet(path))
+
+
 def ticket_csv_ingest(lines: DataFrame) -> DataFrame:
     """Typed ticket rows of every accepted delivered line."""
     return accepted_tickets(classify_lines(lines))

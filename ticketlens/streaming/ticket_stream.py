@@ -48,8 +48,8 @@ def start_ticket_stream(
     """Start streaming deliveries from ``source`` (a folder or glob) into the log at ``root``.
 
     ``source_format`` ``"parquet"`` reads files of delivered lines
-    (``file_name, line_number, received_at, line``), each holding whole
-    deliveries; ``"text"`` reads the landed CSV files themselves, one delivery
+    (``file_name, line_number, received_at, line``), among which a delivery
+    may be spread in any way; ``"text"`` reads the landed CSV files themselves, one delivery
     per file, numbering their lines inside each micro-batch. ``available_now``
     processes what is there and stops; otherwise the query keeps running on
     ``processing_time``.
