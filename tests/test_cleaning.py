@@ -86,7 +86,7 @@ def test_state_tie_goes_to_smallest_code_point(spark):
 def test_state_repair_check_conserves(spark):
     states = ["99", "99", "NY", "NY", "NY", "NJ", None]
     df = tickets(spark, [ticket(i, state=s) for i, s in enumerate(states)])
-    r = audits.state_repair_check(df).first()
+    r = audits.state_repair_check(df, cleaning.repair_registration_state(df)).first()
     assert r.replacement_state == "NY"
     assert (r.sentinel_before, r.sentinel_after) == (2, 0)
     assert r.replacement_after == r.replacement_before + r.sentinel_before

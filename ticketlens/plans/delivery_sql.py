@@ -45,13 +45,14 @@ mapped AS (
 ),
 classified AS (
   SELECT file_name, line_number, received_at, line,
-         CASE WHEN line_number = 1 OR txt = '' OR txt = header_txt THEN NULL
-              WHEN coalesce(collision, true) THEN 'header_collision'
+         CASE WHEN line_number = 1 OR txt = '' OR txt IS NOT DISTINCT FROM header_txt THEN NULL
+              WHEN collision IS NULL THEN 'missing_header'
+              WHEN collision THEN 'header_collision'
               WHEN len(fields) <> header_fields THEN 'field_count'
               WHEN raw_summons_number IS NULL OR NOT regexp_full_match(raw_summons_number, '[0-9]+')
                    OR TRY_CAST(raw_summons_number AS BIGINT) IS NULL THEN 'bad_summons'
          END AS reason,
-         line_number = 1 OR txt = '' OR txt = header_txt AS skipped,
+         line_number = 1 OR txt = '' OR txt IS NOT DISTINCT FROM header_txt AS skipped,
          TRY_CAST(raw_summons_number AS BIGINT) AS summons_number,
          raw_plate_id AS plate_id,
          raw_registration_state AS registration_state,

@@ -171,9 +171,14 @@ class TicketLog:
         if last is None:
             return self._committed(df, before)
         upto, attempt = last
-        compacted = self.spark.read.parquet(self._path("compacted", f"upto={upto}", f"attempt={attempt}"))
-        newer = self._committed(df.where(F.col("batch") > upto), before)
-        return compacted.select(*LOG_COLUMNS).unionByName(newer.select(*LOG_COLUMNS))
+        compacted = self.spark.read.parquet(self._path("compacted", f"upto={upto}", f"attempt={attempt}")).select(*LOG_COLUMNS)
+        # Only the batches since then are opened, by their folders, so the small files before are not even listed.
+        newer = self.deliveries().where(F.col("batch") > upto)
+        newer = (newer if before is None else newer.where(F.col("batch") < before)).select(*ATTEMPT_KEY).distinct().collect()
+        if not newer:
+            return compacted
+        paths = [self._attempt_path("tickets", r["batch"], r["attempt"]) for r in newer]
+        return compacted.unionByName(self.spark.read.schema(LOG_SCHEMA).parquet(*paths).select(*LOG_COLUMNS))
 
     def _last_compaction(self) -> tuple[int, str] | None:
         marks = self._read(self._path("compactions"))
