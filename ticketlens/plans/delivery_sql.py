@@ -146,12 +146,31 @@ SELECT reason, count(*) AS lines FROM classified WHERE NOT skipped AND reason IS
 """
 
 # Query name -> reference statement.
+_PAYLOAD = ", ".join(TICKET_COLUMNS[1:])
+
+VERSION_HISTORY_SQL = CLASSIFIED_LINES_SQL + f""",
+kept AS (
+  SELECT summons_number, {_PAYLOAD}, file_name, line_number, min(received_at) AS received_at
+  FROM accepted GROUP BY summons_number, {_PAYLOAD}, file_name, line_number
+),
+compared AS (
+  SELECT *, row({_PAYLOAD}) IS DISTINCT FROM lag(row({_PAYLOAD})) OVER w
+            OR row_number() OVER w = 1 AS starts
+  FROM kept WINDOW w AS (PARTITION BY summons_number ORDER BY received_at, file_name, line_number)
+)
+SELECT summons_number, CAST(row_number() OVER w AS INTEGER) AS version, {_PAYLOAD}, received_at AS valid_from,
+       lead(received_at) OVER w AS valid_to, lead(received_at) OVER w IS NULL AS is_current
+FROM compared WHERE starts WINDOW w AS (PARTITION BY summons_number ORDER BY received_at, file_name, line_number)
+"""
+
 DELIVERY_REFERENCE_SQL: dict[str, str] = {
     "ticket_csv_ingest": TICKET_CSV_INGEST_SQL,
     "malformed_line_report": MALFORMED_LINE_REPORT_SQL,
     "file_delivery_audit": FILE_DELIVERY_AUDIT_SQL,
     "late_ticket_audit": LATE_TICKET_AUDIT_SQL,
     "incremental_ticket_load": FIRST_ARRIVAL_TICKETS_SQL,
+    "compact_ticket_table": FIRST_ARRIVAL_TICKETS_SQL,
+    "ticket_version_history": VERSION_HISTORY_SQL,
     "ticket_stream_ingest": FIRST_ARRIVAL_TICKETS_SQL,
     "streaming_code_counts": FIRST_ARRIVAL_CODE_COUNTS_SQL,
     "streaming_daily_ticket_counts": FIRST_ARRIVAL_DAILY_COUNTS_SQL,

@@ -427,8 +427,38 @@ FROM (VALUES (1, 'summons_number', 'bigint'), (2, 'plate_id', 'string'), (3, 're
              (10, 'violation_time', 'string')) AS t(ordinal, column_name, data_type)
 """
 
+NAMED_PRECINCT_REPORT_SQL = CLEANING_STAGES_SQL + """
+SELECT issuer_precinct, violation_code, count(*) AS frequency,
+       CAST(row_number() OVER (PARTITION BY issuer_precinct ORDER BY count(*) DESC, violation_code NULLS LAST) AS INTEGER) AS code_rank,
+       count(*) / (SELECT count(*) FROM base p WHERE p.issuer_precinct = b.issuer_precinct) AS precinct_share,
+       (SELECT count_if(o.violation_code IS NOT DISTINCT FROM b.violation_code) / nullif(count(*), 0)
+        FROM base o WHERE o.issuer_precinct IS DISTINCT FROM b.issuer_precinct) AS elsewhere_share
+FROM base b WHERE issuer_precinct IN (19, 14, 1) GROUP BY issuer_precinct, violation_code
+"""
+
+
+def _fill_sql(column: str, missing: str) -> str:
+    """SQL for ``column``, taken from the plate's commonest value where it is missing."""
+    lacks = f"({{t}}.{column} IS NULL OR trim({{t}}.{column}, ' ') = '' OR {{t}}.{column} IN ({missing}))"
+    return (
+        f"CASE WHEN {lacks.format(t='d')} AND coalesce(d.plate NOT IN ('', 'BLANKPLATE'), false) THEN coalesce("
+        f"(SELECT v.{column} FROM plated v WHERE v.plate = d.plate AND NOT {lacks.format(t='v')} "
+        f"GROUP BY v.{column} ORDER BY count(*) DESC, v.{column} LIMIT 1), d.{column}) ELSE d.{column} END AS {column}"
+    )
+
+
+FILL_VEHICLE_DETAILS_SQL = CLEANING_STAGES_SQL.rstrip() + f""",
+plated AS (SELECT *, upper(trim(plate_id, ' ')) AS plate FROM dedup)
+SELECT summons_number, plate_id, {_fill_sql("registration_state", "'nan', '99'")}, issue_date, violation_code,
+       {_fill_sql("vehicle_body_type", "'nan'")}, {_fill_sql("vehicle_make", "'nan'")},
+       violation_precinct, issuer_precinct, violation_time
+FROM plated d
+"""
+
 # Query name -> reference statement.
 REFERENCE_SQL: dict[str, str] = {
+    "named_precinct_report": NAMED_PRECINCT_REPORT_SQL,
+    "fill_vehicle_details": FILL_VEHICLE_DETAILS_SQL,
     "dedup_tickets": DEDUP_TICKETS_SQL,
     "tickets_in_year": TICKETS_IN_YEAR_SQL,
     "repair_registration_state": REPAIR_REGISTRATION_STATE_SQL,
