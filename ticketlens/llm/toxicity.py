@@ -27,7 +27,7 @@ SIZES = (4, 5, 6)  # n-gram lengths; a word's first and last letter are marked b
 BITS = 17  # n-grams share 2**17 embeddings
 GAP = 32
 NEUTRAL = 4  # added to a word's n-grams, to keep a short one near the middle
-SHARE = 60
+SHARE = 60  # one word in so many makes up the most toxic part of a text
 MULTIPLIER = np.uint64(0x100000001B3)
 
 
