@@ -81,7 +81,7 @@ def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             head = [
                 "WARC/1.1",
                 f"WARC-Type: {'revisit' if revisit else 'response'}",
-                f"WARC-Record-ID: <urn:page:{row.id}>",
+                f"WARC-Record-ID: <urn:page:{row.id or ''}>",
                 f"WARC-Date: {row.date}",
                 f"WARC-Target-URI: {url}",
                 f"WARC-Payload-Digest: sha1:{row.payload_digest}",
@@ -103,7 +103,7 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", text_col: s
     """Write one record per row of ``pages`` (with a ``url`` column) as archives in the new folder ``path``.
 
     ``records_per_file`` bounds the files, since a reader takes one whole. An
-    empty table gives an archive without records.
+    empty table gives an archive without records; a null id is read back as null.
     """
     rows = mark_revisits(pages, id_col, text_col, least_bytes)
     rows = rows.select(F.col("id").cast("string"), "url", "payload", "payload_digest", F.col("refers_to").cast("string"), F.lit(date).alias("date"))
@@ -233,7 +233,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     """The pages in archives of ``write_warc``: id, size, digest, record type and the page a revisit refers to."""
-    page = lambda c: F.regexp_extract(c, "^<urn:page:(.*)>$", 1).cast("long")
+    page = lambda c: F.regexp_extract(c, "^<urn:page:(.*)>$", 1).try_cast("long")
     return (
         read_warc(spark, path)
         .where("gap is null")
