@@ -25,6 +25,20 @@ def test_repeated_and_very_long_texts(prose):
     assert len(list(find_passages((prose(40, 1) + " ") * 50 + "x" * 100_000, passages))) == 1
 
 
+def test_any_window_within_the_budget_is_found(prose):
+    passage = prose(40, 1)[:130]
+    passages = Passages.of([7], [passage])
+    letters = list(passages.texts[0])
+
+    def copy(places):  # substitutions made up for the test
+        return prose(60, 2) + " " + "".join("q" if i in places else chr(c) for i, c in enumerate(letters)) + " " + prose(60, 3)
+
+    for places in ((14, 20, 26, 32, 38, 44), (6, 12, 18, 90, 96, 102, 128), (3, 40, 55, 70, 85, 101, 102)):
+        assert min(sum(b <= i < b + 100 for i in places) for b in range(len(letters) - 99)) <= 5
+        assert [found[3] <= 5 for found in find_passages(copy(places), passages)] == [True], places
+    assert not list(find_passages(copy(range(5, 130, 15)), passages))
+
+
 def test_alignment_counts_edits():
     import numpy as np
 

@@ -5,8 +5,8 @@ with at most e edits shares at least m + 1 - q - q*e runs of q characters with
 its copy (the q-gram lemma), and these lie in a diagonal band at most e wide:
 the distance between their places in document and passage moves by one for
 each inserted or deleted character. So shared runs are counted per passage and
-band, bands overlapping by half, and only regions that reach the bound are
-aligned, within the band.
+band, bands overlapping by half, and windows that reach the bound are aligned, within
+the band, one after the other until one is found.
 
 Texts are compared by their letters and digits in lower case, with one space
 for whatever stands between words.
@@ -30,6 +30,7 @@ EDITS = 0.05  # edits allowed, as a share of a window
 SIEVE_BITS = 22
 BLOCK_BYTES = 16 << 20  # text of the passages that one scan of the documents looks for
 GAP = 32
+ALIGNED = 64  # windows aligned at a time
 
 
 def plain(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -81,21 +82,25 @@ class Passages:
         return cls(ids, codes, grams[order], owners[order], places[order], sieve)
 
 
-def edits(needle: np.ndarray, region: np.ndarray, most: int) -> tuple[int, int]:
-    """Fewest edits that turn ``needle`` into a stretch of ``region``, and where the stretch ends; ``most`` + 1 if it takes more."""
-    costs = np.zeros(len(region) + 1, int)
-    steps = np.arange(len(region) + 1)
+def edits(needle: np.ndarray, region: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest edits that turn ``needle`` into a stretch of ``region``, and where the stretch ends; ``most`` + 1 if it takes more.
+
+    With two dimensions, each column of ``needle`` is aligned with the same column of ``region``.
+    """
+    steps = np.arange(len(region) + 1, dtype=np.int32).reshape(-1, *[1] * (region.ndim - 1))
+    costs = np.zeros((len(region) + 1, *region.shape[1:]), np.int32)
     for i, letter in enumerate(needle, 1):
-        new = np.concatenate([[i], np.minimum(costs[:-1] + (region != letter), costs[1:] + 1)])
-        costs = np.minimum.accumulate(new - steps) + steps
+        new = np.empty_like(costs)
+        new[0] = i
+        np.minimum(costs[:-1] + (region != letter), costs[1:] + 1, out=new[1:])
+        costs = np.minimum.accumulate(new - steps, axis=0) + steps
         if costs.min() > most:
-            return most + 1, 0
-    end = int(costs.argmin())
-    return int(costs[end]), end
+            break
+    return np.minimum(costs.min(axis=0), most + 1), costs.argmin(axis=0)
 
 
 def find_passages(text: str | None, passages: Passages) -> Iterator[tuple[int, int, int, int]]:
-    """Passage number, start, end and edits for each passage that ``text`` holds a window of; the window with the fewest edits."""
+    """Passage number, start, end and edits for each passage that ``text`` holds a window of; the best of the found windows, which are half a window apart."""
     codes, at = plain(text)
     grams = qgrams(codes)
     here = np.flatnonzero(passages.sieve[grams >> np.uint64(64 - SIEVE_BITS)])
@@ -118,29 +123,50 @@ def find_passages(text: str | None, passages: Passages) -> Iterator[tuple[int, i
             yield number, int(at[found[0]]), int(at[found[1] - 1]) + 1, found[2]
 
 
+def _windows(here: np.ndarray, place: np.ndarray, last: int, m: int, most: int, bound: int, rest: bool) -> Iterator[tuple[np.ndarray, int]]:
+    """For each band, starts of the windows that share ``bound`` q-grams or more, and how far on in the text their regions start.
+
+    Those that start with a shared q-gram; with ``rest``, all others.
+    """
+    width = most + 1
+    for shift in (0, width):  # bands 2 * width wide, the second row of them moved by width
+        band = (here - place + shift) // (2 * width)
+        order = np.lexsort((place, band))
+        bands, first, sizes = np.unique(band[order], return_index=True, return_counts=True)
+        for k in np.flatnonzero(sizes >= bound):
+            places = place[order[first[k] : first[k] + sizes[k]]]
+            begin = np.unique(np.minimum(places, last))
+            if rest:
+                begin = np.setdiff1d(np.arange(max(0, places[0] - m + Q), min(last, places[-1]) + 1), begin)
+            shared = np.searchsorted(places, begin + m - Q, "right") - np.searchsorted(places, begin)
+            yield begin[shared >= bound], int(bands[k]) * 2 * width - shift - most
+
+
 def _best(codes: np.ndarray, here: np.ndarray, place: np.ndarray, needle: np.ndarray, m: int, most: int, bound: int) -> tuple[int, int, int] | None:
     """Start, end and edits of the best window of one passage among its shared q-grams."""
-    best, width = None, most + 1
-    diagonal = here - place
-    for half in (0, 1):  # bands 2 * width wide, the second row of them moved by width
-        band = (diagonal + half * width) // (2 * width)
-        order = np.lexsort((here, place, band))
-        band_sorted, place_sorted = band[order], place[order]
-        ends = np.searchsorted(band_sorted * (1 << 32) + place_sorted, band_sorted * (1 << 32) + place_sorted + m - Q, "right")
-        dense = np.flatnonzero(ends - np.arange(len(order)) >= bound)
-        done = None
-        for k in dense:
-            begin = min(int(place_sorted[k]), len(needle) - m)
-            if done and done[0] == band_sorted[k] and begin < done[1]:
-                continue  # half a window on at least
-            done = band_sorted[k], begin + m // 2
-            from_ = max(0, begin + int(band_sorted[k]) * 2 * width - half * width - most)
-            region = codes[from_ : from_ + m + 2 * width + 2 * most]
-            cost, end = edits(needle[begin : begin + m], region, most)
-            if cost <= most and (best is None or cost < best[2]):
-                best = max(0, from_ + end - m), from_ + end, cost
-                if not cost:
-                    return best
+    best = None
+    codes = np.append(codes, np.uint64(0))  # stands for all that follows the text
+    inside, around = np.arange(m)[:, None], np.arange(m + 2 * (most + 1) + 2 * most)[:, None]
+    for rest in (False, True):
+        for left, ahead in _windows(here, place, len(needle) - m, m, most, bound, rest):
+            size = 1
+            while len(left):
+                now = left[:size]
+                from_ = np.maximum(0, now + ahead)
+                costs, ends = edits(needle[now + inside], codes[np.minimum(from_ + around, len(codes) - 1)], most)
+                hits = np.flatnonzero(costs <= most)
+                if not len(hits):
+                    left, size = left[size:], min(2 * size, ALIGNED)
+                    continue
+                k = hits[0]
+                if best is None or costs[k] < best[2]:
+                    end = int(from_[k] + ends[k])
+                    best = max(0, end - m), end, int(costs[k])
+                    if not best[2]:
+                        return best
+                left, size = left[left >= now[k] + m // 2], 1  # half a window on at least from one that was found
+        if best:
+            break
     return best
 
 
