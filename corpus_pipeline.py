@@ -23,9 +23,16 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each class of near-duplicates, the document with the least id."""
-    kept = ngram_join.similar_documents(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Of each class of near-duplicates, one row: that with the least id, null ids last.
+
+    Ids may be null or repeated, so every row gets a key of its own, which is
+    written down since it would change if the rows were read in another order.
+    """
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "pipeline_rows")
+    classes = ngram_join.similar_documents(keyed, id_col="_row").select("_row", "class_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = keyed.select("_row", "doc_id").join(classes, "_row").groupBy("class_id").agg(F.min_by("_row", order).alias("_row"))
+    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
