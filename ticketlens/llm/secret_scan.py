@@ -11,16 +11,17 @@ alphabet it seems to use, for
 Together they give the chance p that a random string looks as irregular.
 Random strings spread evenly over p and others gather near 0, but short ones
 of both kinds overlap. So for each class of lengths the corpus itself tells how
-many strings are random, and the least p is chosen from which on the share of
-others among the reported ones stays below the wanted rate.
+many of its different strings are random, and the least p is chosen from which
+on the share of others among the reported ones stays below the wanted rate.
 
-All of it is SQL expressions; what reaches the driver is one number per class
-of lengths.
+Every text is read by SQL expressions only; what reaches the driver is a
+histogram of p for each class of lengths.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm.tables import stored
@@ -45,6 +46,7 @@ FALSE_RATE = 0.1  # wanted share of strings that aren't random among those repor
 LEAST_P = 0.01
 EVEN_FROM = 0.5  # p from which on nearly all strings are random ones
 BINS = 50
+ENOUGH = 100  # strings from which a threshold can be told
 
 
 def _chance(z: Column) -> Column:
@@ -98,15 +100,32 @@ def length_class(n: Column) -> Column:
     return F.floor(F.log2(n.cast("double")) * 2).cast("int")
 
 
+def least_chance(counts: np.ndarray, false_rate: float = FALSE_RATE) -> float:
+    """The p from which on a string counts as random, from the number of strings in each of ``BINS`` equal parts of p; above 1 if none does."""
+    start = np.arange(BINS) / BINS
+    reported = counts[::-1].cumsum()[::-1]
+    random = counts[start >= EVEN_FROM].sum() / (1 - EVEN_FROM) * (1 - start)
+    good = start[(random >= (1 - false_rate) * reported) & (random > 0)]
+    return max(float(good[0]), LEAST_P) if len(good) else 2.0
+
+
 def thresholds(strings: DataFrame, false_rate: float = FALSE_RATE) -> dict[int, float]:
-    """For each class of lengths in ``strings`` (``n``, ``p``), the p from which on a string counts as random; above 1 if none does."""
-    bins = strings.groupBy(length_class(F.col("n")).alias("class"), F.least(F.floor(F.col("p") * BINS), F.lit(BINS - 1)).alias("bin")).agg(F.count("*").alias("n"))
-    upward = Window.partitionBy("class").orderBy(F.desc("bin"))  # BINS rows a class at most
-    even = F.sum(F.when(F.col("bin") >= BINS * EVEN_FROM, F.col("n")).otherwise(0)).over(Window.partitionBy("class")) / (1 - EVEN_FROM)
-    bins = bins.withColumns({"reported": F.sum("n").over(upward), "random": even * (1 - F.col("bin") / BINS)})
-    good = F.when(F.col("random") >= (1 - false_rate) * F.col("reported"), F.col("bin") / BINS)
-    rows = bins.groupBy("class").agg(F.greatest(F.min(good), F.lit(LEAST_P)).alias("least"), F.min(good).isNull().alias("none")).collect()
-    return {r["class"]: 2.0 if r["none"] else r["least"] for r in rows}
+    """``least_chance`` for each class of lengths in ``strings`` (``n``, ``p``), which should be distinct.
+
+    A class with fewer than ``ENOUGH`` strings takes in as many classes on both sides as it needs to have them.
+    """
+    place = F.least(F.floor(F.col("p") * BINS), F.lit(BINS - 1)).cast("int")
+    counts: dict[int, np.ndarray] = {}
+    for row in strings.groupBy(length_class(F.col("n")).alias("class"), place.alias("bin")).agg(F.count("*").alias("strings")).collect():
+        counts.setdefault(row["class"], np.zeros(BINS, int))[row["bin"]] = row["strings"]
+    out = {}
+    for own in counts:
+        for reach in sorted({abs(c - own) for c in counts}):
+            near = sum(n for c, n in counts.items() if abs(c - own) <= reach)
+            if near.sum() >= ENOUGH:
+                break
+        out[own] = least_chance(near, false_rate)
+    return out
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", false_rate: float = FALSE_RATE) -> DataFrame:
@@ -123,8 +142,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     apart = F.filter("strings", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     tested = F.transform(apart, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), random_chance(s["value"]).alias("p")))
     scanned = stored(scanned.select("id", "base", tested.alias("strings")), "secret_strings")
-    strings = scanned.select(F.explode("strings").alias("s")).select((F.col("s.end") - F.col("s.start")).alias("n"), "s.p")
-    least = thresholds(strings, false_rate)
+    strings = scanned.select(F.explode("strings").alias("s")).select((F.col("s.end") - F.col("s.start")).alias("n"), "s.p", F.xxhash64("s.value"))
+    least = thresholds(strings.distinct(), false_rate)  # copied texts say nothing new
     limits = F.create_map(*(F.lit(x) for pair in {-1: 2.0, **least}.items() for x in pair))
     random = F.filter("strings", lambda s: s["p"] >= F.element_at(limits, length_class(s["end"] - s["start"])))
 
