@@ -58,3 +58,12 @@ def test_filters_and_columns_reach_parquet(spark, data_dir):
     plan = plan_text(df.where(F.col("violation_code") == 21).select("plate_id"))
     assert "PushedFilters: [IsNotNull(violation_code), EqualTo(violation_code,21)]" in plan
     assert "ReadSchema: struct<plate_id:string,violation_code:int>" in plan
+
+
+def test_history_is_divided_at_one_written_value(spark, data_dir, monkeypatch):
+    parts = []
+    extend = jobs.extend_history
+    monkeypatch.setattr(jobs, "extend_history", lambda *given: parts.extend(given) or extend(*given))
+    jobs.ticket_version_history(spark, os.path.join(data_dir, "sf0.001"))
+    assert len(parts) == 3
+    assert not any("percentile_approx" in plan_text(part) for part in parts)

@@ -404,8 +404,8 @@ def ticket_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each delivered ticket with the time it was valid, kept up to date as deliveries arrive."""
     out = new_work_dir(spark, "ticket_version_history")
     accepted = delivered_lines.write_ingest(read_file_lines(spark, folder), out)
-    arrivals = accepted.agg(F.percentile_approx("received_at", 0.5)).scalar()
-    earlier, later = (accepted.where(x) for x in (F.col("received_at") <= arrivals, F.col("received_at") > arrivals))
+    middle = F.lit(accepted.agg(F.percentile_approx("received_at", 0.5)).first()[0])  # one value for both writes
+    earlier, later = (accepted.where(x) for x in (F.col("received_at") <= middle, F.col("received_at") > middle))
     first, current = os.path.join(out, "history_first"), os.path.join(out, "history")
     version_history(earlier).write.parquet(first)
     extend_history(spark.read.parquet(first), earlier, later).write.parquet(current)
