@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import byte_bpe, decontaminate, ngram_join, secret_scan, shards, toxicity, warc
+from ticketlens.llm import byte_bpe, decontaminate, importance, ngram_join, secret_scan, shards, toxicity, url_templates, warc
 from ticketlens.llm import personal_data as pii
 from ticketlens.llm.text_spans import count, listed
 from ticketlens.session import new_work_dir
@@ -16,6 +16,14 @@ from ticketlens.session import new_work_dir
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
+#: Which sites' pages may be used; a longer rule overrides a shorter one.
+SITE_RULES = [
+    url_templates.Rule("block", "net/"),
+    url_templates.Rule("allow", "example.net/en/"),
+    url_templates.Rule("block", "example.com/de/"),
+    url_templates.Rule("allow", "org/fr/"),
+]
+
 
 def tokenised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
@@ -82,3 +90,13 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document, none larger than the limit."""
     return shards.sharded(table(spark, folder, "documents"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of every document by how much its words look like the benchmark's, and the rank of the tenth that is drawn."""
+    return importance.resampled(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by the rules for its site or else by what they say about similar paths."""
+    return url_templates.judged(table(spark, folder, "pages"), SITE_RULES)
