@@ -10,7 +10,7 @@ from ticketlens.plans import jobs
 from ticketlens.plans.delivery_sql import DELIVERY_REFERENCE_SQL
 from ticketlens.plans.reference_sql import REFERENCE_SQL
 
-TABLES = ("parking_tickets", "fine_schedule", "ticket_file_lines")
+TABLES = ("parking_tickets", "fine_schedule", "ticket_file_lines", "ticket_line_arrivals")
 
 
 def _folders(data_dir):

@@ -39,3 +39,16 @@ def late_ticket_audit(lines: DataFrame, threshold_days: int = 30) -> DataFrame:
         F.count_if(F.col("lag_days") > threshold_days).alias("late_lines"),
         F.max("lag_days").cast("int").alias("max_lag_days"),
     )
+
+
+def held_line_report(arrivals: DataFrame) -> DataFrame:
+    """Every line of the deliveries whose first line hasn't arrived, with the seconds since it was stored.
+
+    Time is measured up to the latest line in ``arrivals``, so the report doesn't depend on when it
+    runs. A header delivered with another delivery of the same file doesn't count.
+    """
+    headers = arrivals.where(F.col("line_number") == 1).select(*DELIVERY_KEY)
+    now = arrivals.agg(F.max(F.unix_micros("stored_at"))).scalar()
+    waited = F.floor((now - F.unix_micros("stored_at")) / 1_000_000)
+    held = arrivals.join(headers, list(DELIVERY_KEY), "left_anti")
+    return held.select(*DELIVERY_KEY, "line_number", "line", "stored_at", waited.alias("waited_seconds"))

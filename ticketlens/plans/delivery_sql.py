@@ -163,6 +163,37 @@ SELECT summons_number, CAST(row_number() OVER w AS INTEGER) AS version, {_PAYLOA
 FROM compared WHERE starts WINDOW w AS (PARTITION BY summons_number ORDER BY received_at, file_name, line_number)
 """
 
+TICKETS_AS_OF_SQL = f"""
+SELECT as_of, summons_number, version, {_PAYLOAD}
+FROM ({VERSION_HISTORY_SQL})
+JOIN (VALUES (TIMESTAMP '2016-10-01'), (TIMESTAMP '2017-01-01'), (TIMESTAMP '2017-04-01'), (TIMESTAMP '2017-07-01')) AS moments(as_of)
+  ON valid_from <= as_of
+QUALIFY row_number() OVER (PARTITION BY as_of, summons_number ORDER BY version DESC) = 1
+"""
+
+REPEAT_TICKET_ALERTS_SQL = CLASSIFIED_LINES_SQL + """,
+named AS (SELECT * FROM first_arrival WHERE plate_id <> 'BLANKPLATE' AND issue_date IS NOT NULL),
+spans AS (  -- each span of seven dates that holds a ticket of the arrival
+  SELECT DISTINCT plate_id, received_at, issue_date - CAST(back AS INTEGER) AS start FROM named, range(7) AS r(back)
+),
+filled AS (
+  SELECT s.plate_id, s.received_at, s.start, count(*) AS tickets
+  FROM spans s JOIN named t ON t.plate_id = s.plate_id AND t.received_at <= s.received_at AND t.issue_date BETWEEN s.start AND s.start + 6
+  GROUP BY ALL
+)
+SELECT plate_id, received_at AS alerted_at, max(tickets) AS tickets FROM filled GROUP BY ALL HAVING max(tickets) >= 3
+"""
+
+HELD_LINE_REPORT_SQL = """
+SELECT file_name, timezone('UTC', received_at), line_number, line, timezone('UTC', stored_at),
+       CAST(floor((epoch_us((SELECT max(stored_at) FROM ticket_line_arrivals)) - epoch_us(stored_at)) / 1000000) AS BIGINT) AS waited_seconds
+FROM ticket_line_arrivals AS held
+WHERE NOT EXISTS (
+  FROM ticket_line_arrivals AS first
+  WHERE first.line_number = 1 AND first.file_name = held.file_name AND first.received_at = held.received_at
+)
+"""
+
 DELIVERY_REFERENCE_SQL: dict[str, str] = {
     "ticket_csv_ingest": TICKET_CSV_INGEST_SQL,
     "malformed_line_report": MALFORMED_LINE_REPORT_SQL,
@@ -171,6 +202,9 @@ DELIVERY_REFERENCE_SQL: dict[str, str] = {
     "incremental_ticket_load": FIRST_ARRIVAL_TICKETS_SQL,
     "compact_ticket_table": FIRST_ARRIVAL_TICKETS_SQL,
     "ticket_version_history": VERSION_HISTORY_SQL,
+    "tickets_as_of": TICKETS_AS_OF_SQL,
+    "repeat_ticket_alerts": REPEAT_TICKET_ALERTS_SQL,
+    "held_line_report": HELD_LINE_REPORT_SQL,
     "ticket_stream_ingest": FIRST_ARRIVAL_TICKETS_SQL,
     "streaming_code_counts": FIRST_ARRIVAL_CODE_COUNTS_SQL,
     "streaming_daily_ticket_counts": FIRST_ARRIVAL_DAILY_COUNTS_SQL,

@@ -9,6 +9,7 @@ folder (see ``ticketlens.session``) and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Sequence
 
@@ -17,21 +18,26 @@ from pyspark.sql import functions as F
 
 from ticketlens.operators.profile import table_profile as profile_table
 from ticketlens.plans import audits, cleaning, plates, reports, revenue
+from ticketlens.plans import combinations as codes_together
+from ticketlens.plans.bursts import ticket_bursts as find_bursts
 from ticketlens.plans.decode import clock_text_decode as decode_clock_texts
 from ticketlens.plans.deliveries import file_delivery_audit as audit_deliveries
+from ticketlens.plans.deliveries import held_line_report as list_held_lines
 from ticketlens.plans.deliveries import late_ticket_audit as audit_late_tickets
 from ticketlens.plans.eda_report import run_report
 from ticketlens.plans.enrich import enrich_tickets as enrich
 from ticketlens.plans.incremental import load_all, load_deliveries, pending_deliveries
+from ticketlens.plans.misread_plates import misread_plates as find_misread_plates
 from ticketlens.plans.publish import publish_clean_tickets
 from ticketlens.plans.sql_views import top_codes_by_hour_bin_sql
 from ticketlens.plans.ticket_log import TicketLog
 from ticketlens.plans.vehicle_details import fill_vehicle_details as fill_details
 from ticketlens.plans.versions import extend_history, version_history
+from ticketlens.plans.versions import tickets_as_of as restore_tickets
 from ticketlens.session import new_work_dir
 from ticketlens.sources import delivered_lines
-from ticketlens.sources.tables import read_file_lines, read_fine_schedule, read_table, read_tickets, table_path
-from ticketlens.streaming import ticket_stream
+from ticketlens.sources.tables import read_file_lines, read_fine_schedule, read_line_arrivals, read_table, read_tickets, table_path
+from ticketlens.streaming import repeat_alerts, ticket_stream
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,6 +377,23 @@ def approx_top_plates(spark: SparkSession, folder: str) -> DataFrame:
     return plates.approx_top_plates(_deduped(spark, folder))
 
 
+def misread_plates(spark: SparkSession, folder: str) -> DataFrame:
+    """Plates that are one character apart from another one with the same state and make."""
+    return find_misread_plates(_deduped(spark, folder))
+
+
+def code_combinations(spark: SparkSession, folder: str, percent: int = 1) -> DataFrame:
+    """Sets of codes that at least ``percent`` of all plates have tickets for, with how much commoner they are than by chance."""
+    baskets = os.path.join(new_work_dir(spark, "code_combinations"), "plate_codes")
+    codes_together.plate_codes(_deduped(spark, folder)).write.parquet(baskets)
+    return codes_together.code_combinations(spark.read.parquet(baskets), percent)
+
+
+def ticket_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of days with unusually many tickets of one code in one precinct."""
+    return find_bursts(_timed(spark, folder))
+
+
 # Delivered files ---------------------------------------------------------------------------
 
 def ticket_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -412,6 +435,21 @@ def ticket_version_history(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(current)
 
 
+#: The first day of each quarter of the fiscal year, from its second one on, and of the next year.
+QUARTERS = tuple(dt.datetime(*day, tzinfo=dt.timezone.utc) for day in ((2016, 10, 1), (2017, 1, 1), (2017, 4, 1), (2017, 7, 1)))
+
+
+def tickets_as_of(spark: SparkSession, folder: str, moments: Sequence[dt.datetime] = QUARTERS) -> DataFrame:
+    """The delivered tickets as they were known at each of ``moments``."""
+    accepted = delivered_lines.ticket_csv_ingest(read_file_lines(spark, folder))
+    return restore_tickets(version_history(accepted), moments)
+
+
+def held_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered lines that still wait for their file's header, and for how long."""
+    return list_held_lines(read_line_arrivals(spark, folder))
+
+
 def ticket_table_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The ticket table started from the yearly dump and brought up to date with the delivered files."""
     log = TicketLog(spark, new_work_dir(spark, "ticket_table_backfill"))
@@ -477,6 +515,12 @@ def streaming_top_codes_by_hour_bin(spark: SparkSession, folder: str) -> DataFra
     )
 
 
+def repeat_ticket_alerts(spark: SparkSession, folder: str, files_per_batch: int = 64) -> DataFrame:
+    """Plates that had collected three or more tickets within a week when new ones arrived, kept by the streaming ingest."""
+    source, root = table_path(folder, "ticket_file_lines*"), new_work_dir(spark, "repeat_ticket_alerts")
+    return repeat_alerts.alert_until_caught_up(spark, source, root, max_files_per_trigger=files_per_batch)
+
+
 def ticket_eda_report(spark: SparkSession, folder: str) -> DataFrame:
     """The whole exploratory report from one cleaned snapshot; returns its table of contents."""
     return run_report(spark, _raw(spark, folder), read_fine_schedule(spark, folder),

@@ -455,6 +455,41 @@ SELECT summons_number, plate_id, {_fill_sql("registration_state", "'nan', '99'")
 FROM plated d
 """
 
+# Pairs of plates one edit apart that share a state and make; fine for small tables, since it compares all plates that look alike.
+MISREAD_PLATES_SQL = CLEANING_STAGES_SQL + """,
+kept AS (SELECT * FROM dedup WHERE plate_id <> 'BLANKPLATE'),
+counted AS (SELECT plate_id, count(*) AS tickets FROM kept GROUP BY plate_id),
+looks AS (
+  SELECT DISTINCT plate_id, registration_state AS state, vehicle_make AS make FROM kept
+  WHERE trim(registration_state, ' ') NOT IN ('', 'nan', '99') AND registration_state NOT IN ('nan', '99')
+    AND trim(vehicle_make, ' ') <> '' AND vehicle_make <> 'nan'
+),
+pairs AS (
+  SELECT DISTINCT a.plate_id AS a, b.plate_id AS b FROM looks a JOIN looks b USING (state, make)
+  WHERE a.plate_id <> b.plate_id AND abs(length(a.plate_id) - length(b.plate_id)) <= 1 AND levenshtein(a.plate_id, b.plate_id) = 1
+)
+SELECT s.plate_id, l.plate_id, s.tickets, l.tickets
+FROM pairs JOIN counted s ON s.plate_id = a JOIN counted l ON l.plate_id = b
+WHERE l.tickets > s.tickets OR (l.tickets = s.tickets AND l.plate_id < s.plate_id)
+"""
+
+CODE_COMBINATIONS_SQL = CLEANING_STAGES_SQL.replace("WITH", "WITH RECURSIVE", 1) + """,
+owned AS (SELECT DISTINCT plate_id, violation_code AS code FROM dedup WHERE plate_id <> 'BLANKPLATE' AND violation_code IS NOT NULL),
+baskets AS (SELECT plate_id, list(code) AS owned_codes FROM owned GROUP BY plate_id),
+total AS (SELECT count(*) AS n FROM baskets),
+single AS (SELECT code, count(*) AS plates FROM owned GROUP BY code HAVING count(*) * 100 >= (SELECT n FROM total)),
+grown AS (
+  SELECT [code] AS codes, plates, plates / n AS chance FROM single, total
+  UNION ALL
+  SELECT codes, plates, chance FROM (
+    SELECT list_append(g.codes, s.code) AS codes, g.chance * s.plates / n AS chance, n,
+           (SELECT count(*) FROM baskets WHERE list_has_all(owned_codes, list_append(g.codes, s.code))) AS plates
+    FROM grown g JOIN single s ON s.code > g.codes[-1], total
+  ) WHERE plates * 100 >= n
+)
+SELECT codes, plates, plates / n / chance AS lift FROM grown, total WHERE len(codes) > 1
+"""
+
 # Query name -> reference statement.
 REFERENCE_SQL: dict[str, str] = {
     "named_precinct_report": NAMED_PRECINCT_REPORT_SQL,
@@ -516,4 +551,6 @@ REFERENCE_SQL: dict[str, str] = {
     "repeat_offender_plates": REPEAT_OFFENDER_PLATES_SQL,
     "precinct_hour_heatmap": PRECINCT_HOUR_HEATMAP_SQL,
     "plate_fine_exposure": PLATE_FINE_EXPOSURE_SQL,
+    "misread_plates": MISREAD_PLATES_SQL,
+    "code_combinations": CODE_COMBINATIONS_SQL,
 }

@@ -257,15 +257,19 @@ class TicketLog:
     def _view_keys(self, view: str) -> list[str]:
         return self.views[view](self.spark.createDataFrame([], LOG_SCHEMA)).columns
 
-    def counts(self, view: str, name: str = "tickets") -> DataFrame:
-        """Current ticket count per key of a count view; keys with no tickets are absent."""
-        keys = self._view_keys(view)
+    def changes(self, view: str, batch_id: int | None = None) -> DataFrame:
+        """Keys of a count view with their signed changes (``delta``), of all committed batches or of one."""
         df = self._read(self._path("counts"))
         if df is None:
             empty = self.views[view](self.spark.createDataFrame([], LOG_SCHEMA))
-            return empty.withColumn(name, F.lit(0).cast("long")).limit(0)
-        changes = self._committed(df).where(F.col("view") == view)
-        summed = changes.groupBy(*keys).agg(F.sum("delta").cast("long").alias(name))
+            return empty.withColumn("delta", F.lit(0).cast("long")).limit(0)
+        df = df if batch_id is None else df.where(F.col("batch") == batch_id)
+        return self._committed(df).where(F.col("view") == view).select(*self._view_keys(view), "delta")
+
+    def counts(self, view: str, name: str = "tickets") -> DataFrame:
+        """Current ticket count per key of a count view; keys with no tickets are absent."""
+        keys = self._view_keys(view)
+        summed = self.changes(view).groupBy(*keys).agg(F.sum("delta").cast("long").alias(name))
         return summed.where(F.col(name) != 0)
 
     def merge(self, lines: DataFrame, batch_id: int) -> bool:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,3 +41,22 @@ def extend_history(history: DataFrame, earlier: DataFrame, new: DataFrame) -> Da
     touched = new.select(KEY).distinct()
     again = earlier.join(touched, KEY, "left_semi").unionByName(new)
     return history.join(touched, KEY, "left_anti").unionByName(version_history(again))
+
+
+def tickets_as_of(history: DataFrame, moments: Sequence[dt.datetime]) -> DataFrame:
+    """The ticket table as it stood at each of ``moments`` (times with a zone): one row per moment and ticket known by then.
+
+    A version holds from its start up to, but without, the start of the next.
+    So one that was replaced within its own delivery never shows, and later
+    deliveries don't change a moment's rows. Each version is compared with the few moments
+    in place, without a join; versions that start after the last moment aren't read.
+    """
+    named = sorted(set(moments))
+    if not named:
+        return history.select(F.lit(None).cast("timestamp").alias("as_of"), KEY, "version", *PAYLOAD_COLUMNS).limit(0)
+    held = F.filter(
+        F.array(*map(F.lit, named)),
+        lambda moment: (F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (moment < F.col("valid_to"))),
+    )
+    known = history.where(F.col("valid_from") <= F.lit(named[-1]))
+    return known.select(F.explode(held).alias("as_of"), KEY, "version", *PAYLOAD_COLUMNS)

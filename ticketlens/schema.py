@@ -61,6 +61,11 @@ FILE_LINE_SCHEMA = T.StructType(
     ]
 )
 
+# Lines of deliveries that arrive in several stored files.
+LINE_ARRIVAL_SCHEMA = T.StructType(
+    [*FILE_LINE_SCHEMA.fields, T.StructField("stored_file", T.StringType()), T.StructField("stored_at", T.TimestampType())]
+)
+
 FINE_SCHEDULE_SCHEMA = T.StructType(
     [
         T.StructField("violation_code", T.IntegerType()),

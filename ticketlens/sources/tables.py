@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlens.schema import FILE_LINE_SCHEMA, FINE_SCHEDULE_SCHEMA, TICKET_SCHEMA
+from ticketlens.schema import FILE_LINE_SCHEMA, FINE_SCHEDULE_SCHEMA, LINE_ARRIVAL_SCHEMA, TICKET_SCHEMA
 
 
 def table_path(folder: str, name: str) -> str:
@@ -41,3 +41,8 @@ def read_fine_schedule(spark: SparkSession, folder: str) -> DataFrame:
 def read_file_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``ticket_file_lines``: one row per physical line of each delivered CSV file."""
     return _declared(spark, table_path(folder, "ticket_file_lines"), FILE_LINE_SCHEMA)
+
+
+def read_line_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """``ticket_line_arrivals``: one row per line of deliveries that arrive in pieces, with the stored file that brought it."""
+    return _declared(spark, table_path(folder, "ticket_line_arrivals"), LINE_ARRIVAL_SCHEMA)

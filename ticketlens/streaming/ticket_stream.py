@@ -14,6 +14,7 @@ ticket issued long ago still lands in its own issue date's count.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,8 @@ def start_ticket_stream(
     available_now: bool = False,
     processing_time: str | None = None,
     source_format: str = "parquet",
+    log: TicketLog | None = None,
+    after_batch: Callable[[TicketLog, int], None] | None = None,
 ) -> StreamingQuery:
     """Start streaming deliveries from ``source`` (a folder or glob) into the log at ``root``.
 
@@ -52,7 +55,8 @@ def start_ticket_stream(
     may be spread in any way; ``"text"`` reads the landed CSV files themselves, one delivery
     per file, numbering their lines inside each micro-batch. ``available_now``
     processes what is there and stops; otherwise the query keeps running on
-    ``processing_time``.
+    ``processing_time``. ``after_batch`` runs with the log and the batch id once a batch is
+    merged, and again if the stream stopped before it had finished.
     """
     reader = spark.readStream
     if max_files_per_trigger:
@@ -65,10 +69,12 @@ def start_ticket_stream(
         to_lines = None
     else:
         raise ValueError(f"unknown source format {source_format!r}")
-    log = TicketLog(spark, root)
+    log = log or TicketLog(spark, root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         log.merge(to_lines(batch) if to_lines else batch, batch_id)
+        if after_batch:
+            after_batch(log, batch_id)
 
     writer = stream.writeStream.foreachBatch(merge).option(
         "checkpointLocation", checkpoint or os.path.join(root, "_stream_checkpoint")
