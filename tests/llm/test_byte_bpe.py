@@ -32,7 +32,24 @@ def test_chunks_meet_at_any_size(prose):
         assert "".join(chunk[: (cuts[i + 1][0] if i + 1 < len(cuts) else len(text)) - at] for i, (at, chunk) in enumerate(cuts)) == text
         parts = []
         for at, chunk in cuts:
-            ids, starts, before = byte_bpe.split_chunk(chunk, at, ranks)
+            pieces, ids = byte_bpe.split_chunk(chunk, ranks)
+            starts, before = byte_bpe.starts(pieces, ids, at)
             settled = starts <= at + len(chunk) - byte_bpe.LOOK_AHEAD
-            parts.append((ids, dict(zip(starts, before)), {s: b for s, b, ok in zip(starts, before, settled) if ok and s >= at + size}))
+            parts.append((byte_bpe.flat(ids), dict(zip(starts, before)), {s: b for s, b, ok in zip(starts, before, settled) if ok and s >= at + size}))
         assert byte_bpe.stitch(parts).tolist() == whole
+
+
+def test_every_character_is_encoded_as_the_library_does(documents):
+    ranks = byte_bpe.read_ranks()
+    encode = byte_bpe.vocabulary(ranks)[0].encode_ordinary
+    codes = [c for c in range(0x20000) if not 0xD800 <= c < 0xE000]
+    for at in range(0, len(codes), 5000):
+        text = "".join(f"{chr(c)}a {chr(c)}1" for c in codes[at : at + 5000])
+        assert byte_bpe.flat(byte_bpe.split_chunk(text, ranks)[1]).tolist() == encode(text)
+
+
+def test_large_ids_beside_a_null_one(spark, prose):
+    ids = [2**60 + 1, None, 2**60 + 2]
+    docs = spark.createDataFrame([(i, text) for i in ids for text in ("ab", prose(6000))], "doc_id long, text string")
+    found = byte_bpe.encode(docs, byte_bpe.read_ranks())
+    assert sorted(r.doc_id or 0 for r in found.collect()) == sorted(i or 0 for i in ids * 2)

@@ -1,7 +1,7 @@
 """Byte-level BPE: texts to token ids with a given vocabulary, and ids back to bytes.
 
-A short text is encoded as it is. A long one is cut into overlapping chunks
-that are split into pre-tokens in parallel on different tasks. Each cut is
+Texts are cut into overlapping chunks, which are split into pre-tokens and
+encoded. A short text is a single chunk; the chunks of a longer one are dealt to different tasks. Each cut is
 then closed at the first place in the overlap where both chunks start a
 pre-token: the split pattern never looks back, so from there on they agree.
 A pre-token is encoded on its own, so the ids of the pieces add up to those
@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
-import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +26,16 @@ from pyspark.sql.functions import pandas_udf
 
 #: How this vocabulary's texts are split into pre-tokens.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WORD_END = regex.compile(r"\S(?=\s)")  # every chunk starts a new pre-token after it
+#: Words with what clings to them, and white space. The vocabulary's pattern always splits here too, whatever it counts as letters.
+SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+PRE_TOKEN = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+WORD_END = re.compile(f"[^{SPACE}](?=[{SPACE}])")  # every chunk starts a new pre-token after it
 CHUNK = 16_384
 OVERLAP = 64
 LOOK_AHEAD = 3  # a pre-token is settled once this many characters after its start and one after its end are known
-CHUNK_SCHEMA = "id {id}, text_key binary, part long, at long, chunk string"
-PIECE_SCHEMA = "id {id}, text_key binary, copies long, part long, ids array<int>, heads array<long>, head_ids array<int>, tails array<long>, tail_ids array<int>"
+KNOWN = 300_000  # pre-tokens whose ids a task remembers
+CHUNK_SCHEMA = "id string, text_key binary, part long, at long, chunk string"
+PIECE_SCHEMA = "id string, text_key binary, copies long, part long, ids array<int>, heads array<long>, head_ids array<int>, tails array<long>, tail_ids array<int>"
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -65,19 +70,39 @@ def chunks(text: str, size: int = CHUNK, overlap: int = OVERLAP) -> Iterator[tup
         at = max(at + 1, word.end() - overlap) if word and end < len(text) else len(text)
 
 
-def split_chunk(chunk: str, at: int, ranks: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Token ids of a chunk; where its pre-tokens start in the whole text; how many ids come before each."""
-    encode = _piece_encoder(ranks)
-    pieces = regex.findall(SPLIT, chunk)
-    ids = [encode(piece) for piece in pieces]
-    starts = at + np.cumsum([0, *map(len, pieces)])
-    return np.array([i for piece in ids for i in piece], np.int32), starts[:-1], np.cumsum([0, *map(len, ids)])[:-1]
+class Encoded(dict):
+    """The ids of pre-tokens, worked out when first asked for."""
+
+    def __init__(self, ranks: bytes):
+        super().__init__()
+        self.encoder = vocabulary(ranks)[0]
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        if len(self) >= KNOWN:
+            self.clear()
+        ids = tuple(self.encoder.encode_ordinary(piece))
+        self[piece] = ids
+        return ids
 
 
 @lru_cache(maxsize=2)
-def _piece_encoder(ranks: bytes):
-    encoder = vocabulary(ranks)[0]
-    return lru_cache(maxsize=50_000)(lambda piece: tuple(encoder._encode_single_piece(piece)))
+def _encoded(ranks: bytes) -> Encoded:
+    return Encoded(ranks)
+
+
+def split_chunk(chunk: str, ranks: bytes) -> tuple[list[str], list[tuple[int, ...]]]:
+    """The pre-tokens of a chunk, and the token ids of each."""
+    pieces = PRE_TOKEN.findall(chunk)
+    return pieces, list(map(_encoded(ranks).__getitem__, pieces))
+
+
+def flat(ids: list[tuple[int, ...]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(ids), np.int32)
+
+
+def starts(pieces: list[str], ids: list[tuple[int, ...]], at: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the pre-tokens of a chunk from ``at`` start in the whole text, and how many of the chunk's ids come before each."""
+    return at + np.cumsum([0, *map(len, pieces)])[:-1], np.cumsum([0, *map(len, ids)])[:-1]
 
 
 def stitch(parts: list[tuple[np.ndarray, dict[int, int], dict[int, int]]]) -> np.ndarray:
@@ -100,14 +125,13 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
     A null or empty text has no ids. Strings that look like special tokens are
     ordinary text. Rows that repeat an id and its text stay as many.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    # Ids go through Python as text: a frame with a null among whole numbers would round large ones.
+    rows = docs.select(F.col(id_col).cast("string").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     is_long = F.length("text") > CHUNK
 
-    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = vocabulary(ranks)[0]
+    def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in small(batches):
-            yield pd.DataFrame({"id": batch["id"], "ids": [np.array(encoder.encode_ordinary(t), np.int32) for t in batch["text"]]})
+            yield pd.DataFrame({"id": batch["id"], "ids": [flat(split_chunk(text, ranks)[1]) for text in batch["text"]]})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -119,11 +143,12 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
         for batch in small(batches):
             out = []
             for row in batch.itertuples():
-                ids, starts, before = split_chunk(row.chunk, row.at, ranks)
+                found, ids = split_chunk(row.chunk, ranks)
+                begin, before = starts(found, ids, row.at)
                 end = row.at + len(row.chunk)
-                head = starts < row.at + 2 * OVERLAP + LOOK_AHEAD
-                tail = (starts >= end - 2 * OVERLAP - LOOK_AHEAD) & (starts <= end - LOOK_AHEAD)
-                out.append((row.id, row.text_key, row.copies, row.part, ids, starts[head], before[head], starts[tail], before[tail]))
+                head = begin < row.at + 2 * OVERLAP + LOOK_AHEAD
+                tail = (begin >= end - 2 * OVERLAP - LOOK_AHEAD) & (begin <= end - LOOK_AHEAD)
+                out.append((row.id, row.text_key, row.copies, row.part, flat(ids), begin[head], before[head], begin[tail], before[tail]))
             yield pd.DataFrame(out, columns=["id", "text_key", "copies", "part", "ids", "heads", "head_ids", "tails", "tail_ids"])
 
     def join(parts: pd.DataFrame) -> pd.DataFrame:
@@ -131,13 +156,13 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
         ids = stitch([(r.ids, dict(zip(r.heads, r.head_ids)), dict(zip(r.tails, r.tail_ids))) for r in parts.itertuples()])
         return pd.DataFrame({"id": parts["id"].iloc[:1], "copies": parts["copies"].iloc[:1], "ids": [ids]})
 
-    short = rows.where(~is_long).mapInPandas(whole, f"id {kind}, ids array<int>")
-    cuts = rows.where(is_long).withColumn("text_key", F.unhex(F.sha2("text", 256))).mapInPandas(cut, CHUNK_SCHEMA.format(id=kind))
+    short = rows.where(~is_long).mapInPandas(single, "id string, ids array<int>")
+    cuts = rows.where(is_long).withColumn("text_key", F.unhex(F.sha2("text", 256))).mapInPandas(cut, CHUNK_SCHEMA)
     spread = cuts.groupBy("id", "text_key", "part").agg(F.first("at").alias("at"), F.first("chunk").alias("chunk"), F.count("*").alias("copies"))
-    split = spread.mapInPandas(pieces, PIECE_SCHEMA.format(id=kind))
-    long = split.groupBy("id", "text_key").applyInPandas(join, f"id {kind}, copies long, ids array<int>")
+    split = spread.mapInPandas(pieces, PIECE_SCHEMA)
+    long = split.groupBy("id", "text_key").applyInPandas(join, "id string, copies long, ids array<int>")
     long = long.select("id", "ids", F.explode(F.sequence(F.lit(1), "copies"))).drop("col")
-    return short.unionByName(long).withColumnRenamed("id", id_col)
+    return short.unionByName(long).select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "ids")
 
 
 def decode(ids: Column, ranks: bytes) -> Column:
