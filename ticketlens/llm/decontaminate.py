@@ -20,9 +20,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -268,6 +270,32 @@ def _best(codes: np.ndarray, here: np.ndarray, place: np.ndarray, needle: np.nda
     return best
 
 
+def passage_blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[Passages]:
+    """All passages, in blocks of about half of ``BLOCK_BYTES`` of text; ids as text."""
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text"))
+    blocks = 1 + 2 * (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
+        yield Passages.of([r["item"] for r in part], [r["text"] for r in part])
+
+
+def without_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` in whose text no benchmark passage is found, with all their columns.
+
+    Rows are judged where they are, so ids may be null or repeated.
+    """
+
+    def clean(docs: DataFrame, passages: Passages) -> DataFrame:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                texts = batch.column(batch.schema.get_field_index(text_col)).to_pylist()
+                yield batch.filter(pa.array([next(find_passages(text, passages), None) is None for text in texts], pa.bool_()))
+
+        return docs.mapInArrow(keep, docs.schema)
+
+    return reduce(clean, passage_blocks(benchmark, item_col, item_text_col), docs)
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row per document and benchmark item found in it: ``id_col``, ``item_col``, ``start``, ``end`` (code points) and ``edits``.
 
@@ -277,9 +305,6 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """
     # Ids go through Python as text: a frame with a null among whole numbers would round large ones.
     kinds = {id_col: docs.schema[id_col].dataType, item_col: benchmark.schema[item_col].dataType}
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + 2 * size // BLOCK_BYTES
     rows = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
 
     def search(passages: Passages) -> DataFrame:
@@ -290,10 +315,6 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
         return rows.mapInPandas(find, "id string, item string, start long, end long, edits int")
 
-    found = None
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()  # about half of BLOCK_BYTES
-        hits = search(Passages.of([r["item"] for r in part], [r["text"] for r in part]))
-        found = hits if found is None else found.unionByName(hits)
+    found = reduce(DataFrame.unionByName, map(search, passage_blocks(benchmark, item_col, item_text_col)))
     ids = [F.col(name).cast(kind).alias(column) for name, (column, kind) in zip(("id", "item"), kinds.items())]
     return found.select(*ids, "start", "end", "edits")

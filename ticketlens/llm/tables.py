@@ -12,3 +12,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, longer if ``df`` has such a column already."""
+    while name.lower() in (column.lower() for column in df.columns):
+        name += "_"
+    return name
