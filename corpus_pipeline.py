@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ticketlens.llm import byte_bpe, decontaminate, ngram_join, toxicity
 from ticketlens.llm.jobs import table
 from ticketlens.llm.personal_data import masked, personal_data
-from ticketlens.llm.tables import stored
+from ticketlens.llm.tables import stored, unused
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,23 +28,24 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
     Ids may be null or repeated, so every row gets a key of its own, which is
     written down since it would change if the rows were read in another order.
     """
-    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "pipeline_rows")
-    classes = ngram_join.similar_documents(keyed, id_col="_row").select("_row", "class_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    kept = keyed.select("_row", "doc_id").join(classes, "_row").groupBy("class_id").agg(F.min_by("_row", order).alias("_row"))
-    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
+    key = unused(docs, "row")
+    keyed = stored(docs.withColumn(key, F.monotonically_increasing_id()), "pipeline_rows")
+    classes = ngram_join.similar_documents(keyed, id_col=key).select(key, "class_id")
+    ids = keyed.select(key, F.col("doc_id").alias("id"))
+    order = F.struct(F.col("id").isNull(), "id", key)
+    kept = ids.join(classes, key).groupBy("class_id").agg(F.min_by(key, order).alias(key))
+    return keyed.join(kept, key, "left_semi").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in which no benchmark passage was found."""
-    found = decontaminate.contaminated(docs, table(spark, folder, "benchmark")).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    return decontaminate.without_passages(docs, table(spark, folder, "benchmark"))
 
 
 def with_masked_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with each piece of personal data replaced by its kind and the length brought up to date."""
-    found = docs.withColumn("found", personal_data(F.col("text")))
-    texts = found.withColumn("text", masked(F.col("text"), F.col("found")))
+    found = unused(docs, "found")
+    texts = docs.withColumn(found, personal_data(F.col("text"))).withColumn("text", masked(F.col("text"), F.col(found)))
     return texts.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
