@@ -52,9 +52,10 @@ def test_masking_leaves_other_columns_alone(spark, folder):
 
 
 def test_toxic_texts_go(spark, folder, prose):
-    docs = _docs(spark, [(None, prose(30, 905)), (None, prose(30, 906) + " grobnik you vexatrul" * 4), (5, None)])
-    kept = dict(STAGES)["toxicity"](spark, docs, folder)
-    assert {r.text for r in kept.collect()} == {prose(30, 905), None}
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+    more = _docs(spark, [(None, prose(30, 905)), (None, prose(30, 906) + " grobnik you vexatrul" * 4)])  # without a label
+    kept = {r.text for r in dict(STAGES)["toxicity"](spark, docs.unionByName(more), folder).collect()}
+    assert prose(30, 905) in kept and None in kept and not any("grobnik" in text for text in kept if text)
 
 
 def test_the_whole_run(spark, folder, prose):

@@ -32,8 +32,13 @@ def test_shards_fit_and_split_only_where_needed(documents, spark, scratch):
     for shard in sizes:  # a bucket was only split because it was too large
         assert sum(n for s, n in sizes.items() if s.startswith(shard[:-1])) > 20_000
     assert {r.shard for r in sharded(docs, 1 << 30).collect()} == {""} and sharded(documents([])).count() == 0
-    write_shards(docs, scratch + "/shards", 100_000)
-    assert spark.read.parquet(scratch + "/shards").count() == 303
+    more = docs.unionByName(docs.limit(1)).withColumn("doc_id", F.when(F.col("doc_id") != 5, F.col("doc_id")))
+    write_shards(more, scratch + "/shards", 20_000)
+    written = spark.read.parquet(scratch + "/shards")
+    assert written.count() == 304 and written.select("text").exceptAll(more.select("text")).count() == 0
+    sizes = {r.shard: (r.bytes, r.n) for r in written.groupBy("shard").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).alias("bytes"), F.count("*").alias("n")).collect()}
+    assert len(sizes) == sharded(more, 20_000).select("shard").distinct().count()
+    assert all(size <= 20_000 or n == 1 for size, n in sizes.values())
 
 
 def test_repeated_ids_still_fit(documents):
@@ -41,7 +46,23 @@ def test_repeated_ids_still_fit(documents):
     for _ in range(6):
         docs = docs.unionByName(docs)
     rows = sharded(docs, 10_000).collect()
-    assert len(rows) == 64 and max(r.shard_bytes for r in rows) <= 10_900
+    assert len(rows) == 64 and max(r.shard_bytes for r in rows) <= 10_000
+
+
+def _split(rows, limit, bits=""):
+    """Shards of (hash bits, bytes) by plain recursion."""
+    if sum(size for _, size in rows) <= limit or len(rows) == 1:
+        return [(bits, sorted(rows))] if rows else []
+    return [shard for bit in "01" for shard in _split([r for r in rows if r[0].startswith(bits + bit)], limit, bits + bit)]
+
+
+def test_shards_match_plain_recursion(documents):
+    docs = documents(["x" * (37 * i % 900) for i in range(500)])
+    rows = docs.select(F.lpad(F.bin(F.xxhash64("doc_id", "text")), 64, "0"), F.length("text"))
+    found = {}
+    for r in sharded(docs, 3000).collect():
+        found.setdefault(r.shard, []).append(r.n_bytes)
+    assert {bits: sorted(sizes) for bits, sizes in found.items()} == {bits: sorted(n for _, n in some) for bits, some in _split([tuple(r) for r in rows.collect()], 3000)}
 
 
 def test_fingerprints(documents, prose):
