@@ -8,12 +8,10 @@ local telephone numbers, birth dates) need a word nearby that says what they are
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.text_spans import spans
+from ticketlens.llm.text_spans import cut, leaves, once, running, spans
 
 LOCAL = "[A-Za-z0-9._%+-]"
 EMAIL = rf"(?:\G|(?<!{LOCAL})){LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -51,6 +49,7 @@ LOCAL_PHONE = r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}\b"
 BIRTH_DATE = r"\b(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})\b"
 
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
+FOUND = "struct<kind:string,start:int,end:int,value:string,score:double>"
 BASE_KINDS = ("email", "ip", "card", "phone")
 #: Per kind: score without context, words nearby that raise it, words nearby that lower it.
 CONTEXT = {
@@ -95,32 +94,45 @@ def personal_data(text: Column) -> Column:
         spans(text, "birth_date", BIRTH_DATE),
     ]
 
-    def scored(span: Column) -> Column:
-        near = F.lower(F.concat_ws(" ", F.substr(text, F.greatest(span["start"] - NEAR, F.lit(0)) + 1, F.least(span["start"], F.lit(NEAR))), F.substr(text, span["end"] + 1, F.lit(NEAR))))
-        score = reduce(
-            lambda otherwise, kind: F.when(
-                span["kind"] == kind,
-                CONTEXT[kind][0] + F.when(F.rlike(near, F.lit(CONTEXT[kind][1])), STEP).otherwise(0.0) - F.when(F.rlike(near, F.lit(CONTEXT[kind][2])), STEP).otherwise(0.0),
-            ).otherwise(otherwise),
-            CONTEXT,
-            F.lit(0.0),
-        )
-        return F.struct(span["kind"].alias("kind"), span["start"].alias("start"), span["end"].alias("end"), span["value"].alias("value"), F.round(F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)), 2).alias("score"))
+    def score(kind: Column, near: Column) -> Column:
+        """What the kind is worth on its own, more or less with words nearby."""
+        value = F.lit(0.0)
+        for name, (alone, for_it, against) in CONTEXT.items():
+            moved = F.when(F.rlike(near, F.lit(for_it)), STEP).otherwise(0.0) - F.when(F.rlike(near, F.lit(against)), STEP).otherwise(0.0)
+            value = F.when(kind == name, alone + moved).otherwise(value)
+        return F.round(F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0)), 2)
+
+    def scored(span: Column, pieces: Column, size: Column) -> Column:
+        before = cut(pieces, F.greatest(span["start"] - NEAR, F.lit(0)), span["start"])
+        near = F.lower(F.concat_ws(" ", before, cut(pieces, span["end"], F.least(span["end"] + NEAR, size))))
+        return once(near, lambda near: F.struct(*(span[c].alias(c) for c in ("kind", "start", "end", "value")), score(span["kind"], near).alias("score")))
+
+    def reported(found: Column) -> Column:
+        whole = F.struct(leaves(text).alias("pieces"), F.char_length(text).alias("size"))
+        every = once(whole, lambda whole: F.transform(found, lambda span: scored(span, whole["pieces"], whole["size"])))
+        kept = F.filter(every, lambda s: s["kind"].isin(*BASE_KINDS) | (s["score"] >= REPORT_FROM))
+        return F.when(F.size(found) > 0, kept).otherwise(F.array().cast(f"array<{FOUND}>"))
 
-    return F.filter(F.transform(F.concat(*found), scored), lambda s: s["kind"].isin(*BASE_KINDS) | (s["score"] >= REPORT_FROM))
+    return once(F.concat(*found), reported)
 
 
 def masked(text: Column, found: Column) -> Column:
     """``text`` with every span of ``personal_data`` replaced by its kind in angle brackets; spans inside earlier ones go with them."""
     ordered = F.array_sort(F.transform(found, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s["kind"].alias("kind"))))
 
-    def add(done: Column, s: Column) -> Column:
-        new = F.concat(done["out"], F.substr(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0))), F.lit("<"), F.upper(s["kind"]), F.lit(">"))
-        inside = s["start"] < done["at"]
-        return F.struct(F.greatest(done["at"], -s["back"]).alias("at"), F.when(inside, done["out"]).otherwise(new).alias("out"))
+    def written(spans: Column, pieces: Column) -> Column:
+        ends = running(F.transform(spans, lambda s: -s["back"]), lambda a, b: F.greatest(a, b))
+
+        def part(s: Column, before: Column) -> Column:
+            return F.when(s["start"] < before, "").otherwise(F.concat(cut(pieces, before, s["start"]), F.lit("<"), F.upper(s["kind"]), F.lit(">")))
+
+        def parts(ends: Column) -> Column:
+            before = F.concat(F.array(F.lit(0)), F.slice(ends, F.lit(1), F.size(ends) - 1))  # how far the spans before each one reach
+            return F.concat(F.array_join(F.zip_with(spans, before, part), ""), cut(pieces, F.element_at(ends, -1), F.char_length(text)))
+
+        return once(ends, parts)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.when(F.size(found) == 0, text).otherwise(F.aggregate(ordered, start, add, lambda done: F.concat(done["out"], F.substr(text, done["at"] + 1))))
+    return F.when(F.size(found) == 0, text).otherwise(once(ordered, lambda spans: once(leaves(text), lambda pieces: written(spans, pieces))))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -131,25 +131,27 @@ def thresholds(strings: DataFrame, false_rate: float = FALSE_RATE) -> dict[int,
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", false_rate: float = FALSE_RATE) -> DataFrame:
     """Columns ``id_col`` and ``found``, one row per row of ``docs``.
 
-    ``found`` is an array of structs (start, rank, kind, end, value, p) by
-    start, then kind in the order of ``KINDS``; empty for a null text. Random
+    ``found`` is an array of structs (start, rank, kind, end, p) by
+    start, then kind in the order of ``KINDS``; empty for a null text. It says where secrets stand,
+    and neither it nor what is written on the way holds them. Random
     strings that overlap a span of another kind are not repeated.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     enough = lambda v: F.char_length(F.regexp_extract(v, ASSIGN, 2)) >= 8
     base = F.concat(spans(text, "assign", ASSIGN, enough), spans(text, "access", ACCESS), spans(text, "hex", HEX))
-    scanned = docs.select(F.col(id_col).alias("id"), base.alias("base"), spans(text, "random", STRING).alias("strings"))
+    place = lambda s: (s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
+    scanned = docs.select(F.col(id_col).alias("id"), F.transform(base, lambda s: F.struct(*place(s))).alias("base"), spans(text, "random", STRING).alias("strings"))
     apart = F.filter("strings", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    tested = F.transform(apart, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), random_chance(s["value"]).alias("p")))
+    tested = F.transform(apart, lambda s: F.struct(*place(s), F.xxhash64(s["value"]).alias("hash"), random_chance(s["value"]).alias("p")))
     scanned = stored(scanned.select("id", "base", tested.alias("strings")), "secret_strings")
-    strings = scanned.select(F.explode("strings").alias("s")).select((F.col("s.end") - F.col("s.start")).alias("n"), "s.p", F.xxhash64("s.value"))
+    strings = scanned.select(F.explode("strings").alias("s")).select((F.col("s.end") - F.col("s.start")).alias("n"), "s.p", "s.hash")
     least = thresholds(strings.distinct(), false_rate)  # copied texts say nothing new
     limits = F.create_map(*(F.lit(x) for pair in {-1: 2.0, **least}.items() for x in pair))
     random = F.filter("strings", lambda s: s["p"] >= F.element_at(limits, length_class(s["end"] - s["start"])))
 
     def ranked(s: Column, p: Column) -> Column:
         rank = F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]).cast("int")
-        return F.struct(s["start"].alias("start"), rank.alias("rank"), s["kind"].alias("kind"), s["end"].alias("end"), s["value"].alias("value"), p.alias("p"))
+        return F.struct(s["start"].alias("start"), rank.alias("rank"), s["kind"].alias("kind"), s["end"].alias("end"), p.alias("p"))
 
     found = F.concat(F.transform("base", lambda s: ranked(s, F.lit(None).cast("double"))), F.transform(random, lambda s: ranked(s, s["p"])))
     return scanned.select(F.col("id").alias(id_col), F.array_sort(found).alias("found"))
