@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.llm.chat_format import formatted, loss_text, turns_of
 from ticketlens.llm.shards import sharded, write_shards
-from ticketlens.llm.spot_signatures import fingerprint, likeness, similar
+from ticketlens.llm.spot_signatures import common_words, fingerprint, likeness, similar
 
 # turns made up for the tests; some look like the template's own marks
 TURNS = [
@@ -77,3 +77,17 @@ def test_fingerprints(documents, prose):
     assert near[2] == 1 and 0.2 < near[1] < 0.6 and near[3] == 0 and near[4] == 0
     pairs = {(r.query_id, r.id) for r in similar(prints, prints, 0.8).collect()}
     assert pairs == {(x, y) for x in (0, 2, 8) for y in (0, 2, 8)} | {(i, i) for i in (1, 3, 7)}
+
+
+def test_texts_without_common_words_are_told_apart(documents):
+    # made-up sentences that begin alike, in a language without listed common words
+    texts = ["Сегодня утром мы поехали к морю и долго гуляли по берегу", "Сегодня утром министр объявил новые правила для школ города"]
+    a, b = (r[0] for r in documents(texts).orderBy("doc_id").select(fingerprint(F.col("text"))).collect())
+    assert len(a) >= 8 and len(set(a) & set(b)) <= 2
+
+
+def test_common_words_come_from_the_whole_corpus(documents):
+    docs = documents(["B a, b! a c", None, "", "c b É", "é e\u0301"] + ["x y"] * 2)
+    assert common_words(docs, 4) == ["b", "a", "c", "x"] and common_words(documents([])) == []
+    own = docs.where("doc_id = 0").select(F.size(fingerprint(F.col("text"), common_words(docs, 2)))).first()[0]
+    assert own == 1  # only "c" is no common word

@@ -1,17 +1,22 @@
 """Document fingerprints from spot signatures: short chains of content words that follow a common word.
 
 Common words are spread evenly over running text and rare in menus, tables and
-other boilerplate, so the signatures stand for a document's own prose. The
-start of a text counts as a common word too, which gives every text with a
-word at least one signature. Everything is a SQL expression.
+other boilerplate, so the signatures stand for a document's own prose. Which
+words are common is best read off the corpus (``common_words``). The start of
+a text counts as a common word too, which gives every text with a word at
+least one signature. A text with hardly any common word, as in a language that
+is rare in the corpus, has a signature for every pair of neighbouring words.
+Everything is a SQL expression.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: The commonest function words of English, German, French and Spanish.
+#: The commonest function words of English, German, French and Spanish, for use without a corpus.
 COMMON = (
     "a an and are as at be by for from in is it of on or that the this to was were with "
     "auf das dem den der des die ein eine für im ist mit nicht sich und von zu "
@@ -20,17 +25,32 @@ COMMON = (
 ).split()
 LETTER = r"[\p{L}\p{N}]"
 MARK = "\u0001"  # in place of common words before a content word
-ANCHORS = rf"(?<!{LETTER})(?:(?:{'|'.join(COMMON)})(?!{LETTER})[^\p{{L}}\p{{N}}]*+)++"
-CHAIN = 2
+RARE = 20  # fewer common words than one in so many content words are hardly any
+
+
+def common_words(docs: DataFrame, n: int = 100) -> list[str]:
+    """The ``n`` commonest words in the whole column ``text``, in lower case; of equally common ones the first by spelling."""
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(f"{LETTER}++"), F.lit(0))).alias("word"))
+    ranked = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(n)
+    return [r["word"] for r in ranked.collect()]
+
 
+def fingerprint(text: Column, common: Sequence[str] = COMMON) -> Column:
+    """Sorted distinct 32-bit hashes of a text's signatures; empty for a text without content words, and for null.
 
-def fingerprint(text: Column) -> Column:
-    """Sorted distinct 32-bit hashes of a text's signatures; empty for a text without content words, and for null."""
-    marked = F.regexp_replace(F.concat(F.lit(MARK), F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), MARK, " "))), ANCHORS, MARK)
+    Only fingerprints made with the same ``common`` words can be compared.
+    """
+    anchors = rf"(?<!{LETTER})(?:(?:{'|'.join(common)})(?!{LETTER})[^\p{{L}}\p{{N}}]*+)++" if common else MARK
+    marked = F.regexp_replace(F.concat(F.lit(MARK), F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), MARK, " "))), anchors, MARK)
     # whatever stands between a mark and its word goes
     words = F.regexp_extract_all(marked, F.lit(rf"(?:{MARK}[^\p{{L}}\p{{N}}]*+)*+{LETTER}++"), F.lit(0))
-    # an array of one, so that the words are worked out once
-    chains = F.transform(F.array(words), lambda w: F.filter(F.arrays_zip(w.alias("first"), F.slice(w, 2, F.size(w)).alias("second")), lambda c: F.startswith(c["first"], F.lit(MARK))))[0]
+
+    def chosen(w: Column) -> Column:
+        marked_words = F.size(F.filter(w, lambda x: F.startswith(x, F.lit(MARK)))) - 1  # without the start of the text
+        pairs = F.arrays_zip(w.alias("first"), F.slice(w, 2, F.size(w)).alias("second"))
+        return F.when(marked_words * RARE < F.size(w) - 2, pairs).otherwise(F.filter(pairs, lambda c: F.startswith(c["first"], F.lit(MARK))))
+
+    chains = F.transform(F.array(words), chosen)[0]  # an array of one, so that the words are worked out once
     bare = lambda c: F.regexp_replace(c, rf"[^\p{{L}}\p{{N}}]+", "")
     return F.array_sort(F.array_distinct(F.transform(chains, lambda c: F.hash(bare(c["first"]), bare(F.coalesce(c["second"], F.lit("")))))))
 
