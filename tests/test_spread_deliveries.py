@@ -3,6 +3,7 @@
 import datetime as dt
 import glob
 import os
+import shutil
 
 from helpers import as_set, bag, ticket, tickets
 from pyspark.sql import functions as F
@@ -87,11 +88,11 @@ def test_compaction_changes_no_row(spark, scratch):
     early = _lines(spark, "a.csv", T1, [HEADER, _line(1, 14), _line(6)])
     log.merge(late, 0)
     log.merge(_lines(spark, "c.csv", T2, [HEADER, _line(7)]), 1)
-    ticket_files = lambda: [f for f in log.tickets().inputFiles() if "/tickets/" in f or "/compacted/" in f]
+    ticket_files = lambda: [f for f in log.tickets().inputFiles() if "/tickets/" in f]
     before, files = as_set(log.tickets()), len(ticket_files())
     assert log.compact() and not log.compact()
     assert as_set(log.tickets()) == before and 1 == len(ticket_files()) < files
-    assert len(log.superseded()) == 2 and all(glob.glob(p) for p in log.superseded())
+    assert len(log.superseded()) == 2 * 7 and all(glob.glob(p) for p in log.superseded())
     log.merge(early, 2)  # replaces a row of the compacted files
     again = load_all(spark, late.unionByName(early).unionByName(_lines(spark, "c.csv", T2, [HEADER, _line(7)])), os.path.join(scratch, "once"))
     for _ in range(2):
@@ -99,6 +100,31 @@ def test_compaction_changes_no_row(spark, scratch):
         log.compact()
 
 
+def test_readers_need_no_file_from_before_a_compaction(spark, scratch):
+    whole = _lines(spark, "f.csv", T1, [HEADER, _line(1), "bad", _line(2), _line(3)])
+    orphan = _lines(spark, "g.csv", T2, [HEADER, _line(8), _line(9)])
+    once = load_all(spark, whole.unionByName(orphan), os.path.join(scratch, "once"))
+    log = TicketLog(spark, os.path.join(scratch, "log"))
+    log.load_dump(tickets(spark, [ticket(4, code=5)]))
+    log.merge(_lines(spark, "h.csv", T2, [HEADER, _line(1, 99)]), 1)  # replaced by the next batch
+    log.merge(whole.where("line_number < 4"), 2)
+    log.merge(orphan.where("line_number > 1"), 3)
+    state = lambda: [as_set(x) for x in (log.tickets(), log.quarantine(), log.waiting(), log.deliveries(), log.counts("issue_date"))]
+    before = state()
+    assert len(before[2]) == 2 and log.compact()
+    for path in log.superseded():  # what an operator does after a compaction; the folders are the test's own
+        shutil.rmtree(path)
+    assert state() == before
+    assert not log.merge(whole, 2) and log.next_batch_id() == 4
+    log.merge(whole.where("line_number >= 4"), 4)
+    log.merge(orphan.where("line_number = 1"), 5)
+    for _ in range(2):
+        assert as_set(log.tickets().where("received_at IS NOT NULL")) == as_set(once.tickets())
+        assert as_set(log.counts("violation_code")) == {(5, 1), (21, 5)}
+        assert log.waiting().count() == 0 and log.quarantine().count() == 1
+        log.compact()
+
+
 def test_rows_of_a_dump_stay_whatever_is_delivered(spark, scratch):
     dump = tickets(spark, [ticket(1, code=5), ticket(2, code=5)])
     lines = _lines(spark, "f.csv", T1, [HEADER, _line(1), _line(3)])

@@ -28,6 +28,9 @@ from ticketlens.plans.eda_report import run_report
 from ticketlens.plans.enrich import enrich_tickets as enrich
 from ticketlens.plans.incremental import load_all, load_deliveries, pending_deliveries
 from ticketlens.plans.misread_plates import misread_plates as find_misread_plates
+from ticketlens.plans.number_ranges import range_differences
+from ticketlens.plans.number_ranges import summons_number_gaps as find_gaps
+from ticketlens.plans.plate_sketches import daily_plate_sketches, distinct_plates
 from ticketlens.plans.publish import publish_clean_tickets
 from ticketlens.plans.sql_views import top_codes_by_hour_bin_sql
 from ticketlens.plans.ticket_log import TicketLog
@@ -305,6 +308,11 @@ def state_repair_check(spark: SparkSession, folder: str) -> DataFrame:
     return audits.state_repair_check(_in_year(spark, folder), _base(spark, folder))
 
 
+def summons_number_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of summons numbers that no ticket of the dump has, for finding lost ticket books."""
+    return find_gaps(_raw(spark, folder))
+
+
 # Revenue -------------------------------------------------------------------------------
 
 def ticket_fines(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,6 +380,20 @@ def approx_daily_distinct_plates(spark: SparkSession, folder: str) -> DataFrame:
     return plates.approx_distinct_plates(_timed(spark, folder), "issue_date")
 
 
+#: First and last day of each quarter of the fiscal year, and of the whole year.
+PERIODS = tuple((dt.date(*a), dt.date(*b)) for a, b in (
+    ((2016, 7, 1), (2016, 9, 30)), ((2016, 10, 1), (2016, 12, 31)), ((2017, 1, 1), (2017, 3, 31)), ((2017, 4, 1), (2017, 6, 30)),
+    ((2016, 7, 1), (2017, 6, 30)),
+))
+
+
+def distinct_plates_any_period(spark: SparkSession, folder: str, periods: Sequence[tuple[dt.date, dt.date]] = PERIODS) -> DataFrame:
+    """Estimated distinct plates of each period, merged from one stored sketch a day."""
+    stored = os.path.join(new_work_dir(spark, "distinct_plates_any_period"), "daily_plates")
+    daily_plate_sketches(_deduped(spark, folder)).write.parquet(stored)
+    return distinct_plates(spark.read.parquet(stored), periods)
+
+
 def approx_top_plates(spark: SparkSession, folder: str) -> DataFrame:
     """Plates holding at least 0.1% of the tickets, with their counts."""
     return plates.approx_top_plates(_deduped(spark, folder))
@@ -457,6 +479,14 @@ def ticket_table_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return load_all(spark, read_file_lines(spark, folder), log.root).tickets()
 
 
+def dump_delivery_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranges of summons numbers in which deliveries changed the ticket table that the yearly dump started."""
+    dump = os.path.join(new_work_dir(spark, "dump_delivery_differences"), "dump")
+    table = ticket_table_backfill(spark, folder)
+    _deduped(spark, folder).write.parquet(dump)
+    return range_differences(spark.read.parquet(dump), table)
+
+
 def compact_ticket_table(spark: SparkSession, folder: str) -> DataFrame:
     """The ticket table filled in several batches, with its small files merged on the way and at the end."""
     lines, root = read_file_lines(spark, folder), new_work_dir(spark, "compact_ticket_table")

@@ -490,6 +490,15 @@ grown AS (
 SELECT codes, plates, plates / n / chance AS lift FROM grown, total WHERE len(codes) > 1
 """
 
+SUMMONS_NUMBER_GAPS_SQL = """
+SELECT summons_number + 1 AS first_unused, following - 1 AS last_unused, following - summons_number - 1 AS numbers
+FROM (
+    SELECT summons_number, lead(summons_number) OVER (ORDER BY summons_number) AS following
+    FROM (SELECT DISTINCT summons_number FROM parking_tickets)
+)
+WHERE following > summons_number + 1
+"""
+
 # Query name -> reference statement.
 REFERENCE_SQL: dict[str, str] = {
     "named_precinct_report": NAMED_PRECINCT_REPORT_SQL,
@@ -553,4 +562,5 @@ REFERENCE_SQL: dict[str, str] = {
     "plate_fine_exposure": PLATE_FINE_EXPOSURE_SQL,
     "misread_plates": MISREAD_PLATES_SQL,
     "code_combinations": CODE_COMBINATIONS_SQL,
+    "summons_number_gaps": SUMMONS_NUMBER_GAPS_SQL,
 }

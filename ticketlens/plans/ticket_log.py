@@ -23,11 +23,14 @@ Layout under ``root`` (``<b>`` is the batch id, ``<a>`` the attempt)::
     headers/batch=<b>/attempt=<a>/        first lines of deliveries
     held/batch=<b>/attempt=<a>/           lines whose header had not arrived by then
     deliveries/batch=<b>/attempt=<a>/     deliveries merged by the batch (commit mark)
-    compacted/upto=<b>/attempt=<a>/       the whole table after batch <b>, in fewer files
+    compacted/upto=<b>/attempt=<a>/<k>/   all that readers need of kind <k> up to batch <b>, in fewer files
     compactions/upto=<b>/attempt=<a>/     commit mark of a compaction
 
-Files of attempts that never committed stay behind unread, as do the small
-files that a compaction replaces (``superseded`` lists them for removal).
+A compaction merges every kind: replaced rows are taken out of the table for
+good, count changes are summed up, and held lines whose header came are
+dropped. Readers then open its files and those of later batches only. Files of
+attempts that never committed stay behind unread, as do the small files that a
+compaction replaces (``superseded`` lists them for removal).
 
 Winners and their count changes are computed from the same candidates, so the
 running counts always equal a count over the table: a count view never has to
@@ -88,6 +91,10 @@ DELIVERY_SCHEMA = T.StructType(
     ]
 )
 
+QUARANTINE_SCHEMA = T.StructType([LOG_SCHEMA[c] for c in LINE_ORIGIN_COLUMNS] + [T.StructField(c, T.StringType()) for c in ("line", "reason")])
+# Kinds that only batches of delivered lines write, not a dump.
+LINE_KINDS: tuple[str, ...] = ("headers", "held", "quarantine")
+
 
 def _code_key(rows: DataFrame) -> DataFrame:
     return rows.select("violation_code")
@@ -140,10 +147,33 @@ class TicketLog:
     def _attempt_path(self, kind: str, batch_id: int, attempt: str) -> str:
         return self._path(kind, f"batch={batch_id}", f"attempt={attempt}")
 
+    def _compacted_path(self, kind: str, upto: int, attempt: str) -> str:
+        return self._path("compacted", f"upto={upto}", f"attempt={attempt}", kind)
+
+    def _schema(self, kind: str) -> T.StructType:
+        """Columns of one kind of rows, without those that name the attempt."""
+        if kind == "counts":
+            empty = self.spark.createDataFrame([], LOG_SCHEMA)
+            keys = {field.name: field for key_of in self.views.values() for field in key_of(empty).schema}
+            return T.StructType([*keys.values(), T.StructField("delta", T.LongType()), T.StructField("view", T.StringType())])
+        if kind == "retracted":
+            return T.StructType([LOG_SCHEMA[c] for c in RETRACTION_KEY])
+        if kind == "tickets":
+            return T.StructType([LOG_SCHEMA[c] for c in LOG_COLUMNS])
+        return QUARANTINE_SCHEMA if kind == "quarantine" else FILE_LINE_SCHEMA
+
     def deliveries(self) -> DataFrame:
         """Committed deliveries: ``file_name, received_at, lines, batch, attempt``."""
+        last = self._last_compaction()
+        newer = self._newer_deliveries(last)
+        return newer if last is None else self.spark.read.schema(DELIVERY_SCHEMA).parquet(self._compacted_path("deliveries", *last)).unionByName(newer)
+
+    def _newer_deliveries(self, last: tuple[int, str] | None) -> DataFrame:
+        """Deliveries committed after the compaction ``last``."""
         df = self._read(self._path("deliveries"), DELIVERY_SCHEMA)
-        return df if df is not None else self.spark.createDataFrame([], DELIVERY_SCHEMA)
+        if df is None:
+            return self.spark.createDataFrame([], DELIVERY_SCHEMA)
+        return df if last is None else df.where(F.col("batch") > last[0])
 
     def next_batch_id(self) -> int:
         """One past the last committed batch."""
@@ -162,23 +192,23 @@ class TicketLog:
             attempts = attempts.where(F.col("batch") < before)
         return df.join(attempts, list(ATTEMPT_KEY), "left_semi")
 
-    def _versions(self, before: int | None = None) -> DataFrame | None:
-        """Stored rows: those of the latest compaction, and of the batches after it."""
-        df = self._read(self._path("tickets"), LOG_SCHEMA)
-        if df is None:
-            return None
-        last = self._last_compaction()
+    def _rows(self, kind: str, before: int | None = None) -> DataFrame | None:
+        """Committed rows of one kind: those of the latest compaction, and of the batches after it (below ``before``)."""
+        last, schema = self._last_compaction(), self._schema(kind)
         if last is None:
-            return self._committed(df, before)
-        upto, attempt = last
-        compacted = self.spark.read.parquet(self._path("compacted", f"upto={upto}", f"attempt={attempt}")).select(*LOG_COLUMNS)
+            df = self._read(self._path(kind), T.StructType([*schema, *(LOG_SCHEMA[c] for c in ATTEMPT_KEY)]))
+            return None if df is None else self._committed(df, before).select(*schema.names)
+        compacted = self.spark.read.schema(schema).parquet(self._compacted_path(kind, *last))
         # Only the batches since then are opened, by their folders, so the small files before are not even listed.
-        newer = self.deliveries().where(F.col("batch") > upto)
-        newer = (newer if before is None else newer.where(F.col("batch") < before)).select(*ATTEMPT_KEY).distinct().collect()
-        if not newer:
+        newer = self._newer_deliveries(last)
+        newer = newer if before is None else newer.where(F.col("batch") < before)
+        newer = newer.where(F.col("received_at").isNotNull()) if kind in LINE_KINDS else newer
+        paths = [self._attempt_path(kind, r["batch"], r["attempt"]) for r in newer.select(*ATTEMPT_KEY).distinct().collect()]
+        if not paths:
             return compacted
-        paths = [self._attempt_path("tickets", r["batch"], r["attempt"]) for r in newer]
-        return compacted.unionByName(self.spark.read.schema(LOG_SCHEMA).parquet(*paths).select(*LOG_COLUMNS))
+        # The base path makes folders within an attempt (count views) columns.
+        rows = self.spark.read.schema(schema).option("basePath", self._path(kind)).parquet(*paths)
+        return compacted.unionByName(rows.select(*schema.names))
 
     def _last_compaction(self) -> tuple[int, str] | None:
         marks = self._read(self._path("compactions"))
@@ -186,7 +216,7 @@ class TicketLog:
         return None if last is None else (int(last["upto"]), last["attempt"])
 
     def compact(self, rows_per_file: int = 5_000_000) -> bool:
-        """Write the current table anew in fewer, larger files; returns False if there is nothing new to compact.
+        """Write all that readers need anew in fewer, larger files; returns False if there is nothing new to compact.
 
         Readers see the table as before until the new files were compared with
         the old rows and marked as committed, and only the new files after.
@@ -200,71 +230,97 @@ class TicketLog:
         check = [F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64(*LOG_COLUMNS)).alias("digest")]
         before = current.agg(*check).first()
         files = max(1, -(-before["rows"] // rows_per_file))
-        path = self._path("compacted", f"upto={upto}", f"attempt={attempt}")
+        path = self._compacted_path("tickets", upto, attempt)
         current.repartitionByRange(files, KEY).sortWithinPartitions(KEY).write.parquet(path)
-        after = self.spark.read.parquet(path).agg(*check)
+        after = self.spark.read.schema(self._schema("tickets")).parquet(path).agg(*check)
         if after.first() != before:
             raise RuntimeError(f"the compacted table in {path} differs from the one it was made from")
+        rest = {
+            "counts": self._summed_changes(),
+            "headers": self._first_lines(),
+            "held": self.waiting(),
+            "quarantine": self.quarantine(),
+            "deliveries": self.deliveries(),
+            "retracted": None,  # the rows named there are gone from the new files
+        }
+        for kind, rows in rest.items():
+            rows = self.spark.createDataFrame([], self._schema(kind)) if rows is None else rows
+            rows.hint("rebalance").write.parquet(self._compacted_path(kind, upto, attempt))
         after.write.parquet(self._path("compactions", f"upto={upto}", f"attempt={attempt}"))
         return True
 
+    def _summed_changes(self) -> DataFrame | None:
+        """Count changes of all views, one row per key."""
+        changes = self._rows("counts")
+        if changes is None:
+            return None
+        other = changes.where(~F.col("view").isin(list(self.views))).select("view").first()
+        if other is not None:
+            raise ValueError(f"the log also keeps the count view {other['view']!r}; open it with that view to compact it")
+        keys = [c for c in changes.columns if c != "delta"]
+        return changes.groupBy(*keys).agg(F.sum("delta").alias("delta")).where(F.col("delta") != 0)
+
     def superseded(self) -> list[str]:
-        """Folders of ticket rows that no new reader needs after the latest compaction."""
+        """Folders of single batches that no new reader needs after the latest compaction."""
         last = self._last_compaction()
         if last is None:
             return []
-        done = self.deliveries().where(F.col("batch") <= last[0]).select(*ATTEMPT_KEY).distinct().collect()
-        return sorted(self._attempt_path("tickets", r["batch"], r["attempt"]) for r in done)
+        done = self.deliveries().where(F.col("batch") <= last[0])
+        done = done.groupBy(*ATTEMPT_KEY).agg(F.count("received_at").alias("delivered")).collect()
+        kinds = ("tickets", "retracted", "counts", "deliveries")
+        return sorted(
+            self._attempt_path(kind, r["batch"], r["attempt"]) for r in done for kind in kinds + (LINE_KINDS if r["delivered"] else ())
+        )
 
     def tickets(self) -> DataFrame:
         """The current table: one row per summons number, the earliest arrival.
 
         Every stored row is current unless a later batch replaced it, and each
         batch records the rows it replaced. Replacements only follow
-        out-of-order deliveries, so that record is small: the table is read as
-        a scan with a broadcast anti-join against it, not a shuffle of the
-        whole table.
+        out-of-order deliveries, and a compaction settles them, so that record
+        is small: the table is read as a scan with a broadcast anti-join
+        against it, not a shuffle of the whole table.
         """
-        versions = self._versions()
-        if versions is None:
-            return self.spark.createDataFrame([], LOG_SCHEMA).select(*LOG_COLUMNS)
-        current = versions.select(*LOG_COLUMNS)
-        retracted = self._read(self._path("retracted"))
+        current = self._rows("tickets")
+        if current is None:
+            return self.spark.createDataFrame([], self._schema("tickets"))
+        retracted = self._rows("retracted")
         if retracted is not None:
-            gone = broadcast_if_small(self._committed(retracted).select(*RETRACTION_KEY), MAX_BROADCAST_RETRACTIONS)
+            gone = broadcast_if_small(retracted, MAX_BROADCAST_RETRACTIONS)
             current = current.join(gone, list(RETRACTION_KEY), "left_anti").select(*LOG_COLUMNS)
         return current
 
     def quarantine(self) -> DataFrame | None:
         """Malformed lines with their reason, each once however often its delivery was loaded."""
-        df = self._read(self._path("quarantine"))
-        return None if df is None else self._committed(df).drop(*ATTEMPT_KEY).dropDuplicates(list(LINE_ORIGIN_COLUMNS))
+        df = self._rows("quarantine")
+        return None if df is None else df.dropDuplicates(list(LINE_ORIGIN_COLUMNS))
 
-    def _first_lines(self, before: int) -> DataFrame | None:
-        df = self._read(self._path("headers"))
-        return None if df is None else self._committed(df, before).drop(*ATTEMPT_KEY)
+    def _first_lines(self, before: int | None = None) -> DataFrame | None:
+        return self._rows("headers", before)
 
     def waiting(self, before: int | None = None) -> DataFrame | None:
         """Lines of deliveries whose header has not arrived (before batch ``before``)."""
-        held = self._read(self._path("held"))
+        held = self._rows("held", before)
         if held is None:
             return None
-        headers = self._read(self._path("headers"))
-        held = self._committed(held, before).drop(*ATTEMPT_KEY)
-        known = self._committed(headers, before).select(*DELIVERY_KEY)
+        known = self._first_lines(before).select(*DELIVERY_KEY)
         return held.join(known, list(DELIVERY_KEY), "left_anti").select(*FILE_LINE_SCHEMA.fieldNames())
 
     def _view_keys(self, view: str) -> list[str]:
         return self.views[view](self.spark.createDataFrame([], LOG_SCHEMA)).columns
 
     def changes(self, view: str, batch_id: int | None = None) -> DataFrame:
-        """Keys of a count view with their signed changes (``delta``), of all committed batches or of one."""
-        df = self._read(self._path("counts"))
-        if df is None:
-            empty = self.views[view](self.spark.createDataFrame([], LOG_SCHEMA))
-            return empty.withColumn("delta", F.lit(0).cast("long")).limit(0)
-        df = df if batch_id is None else df.where(F.col("batch") == batch_id)
-        return self._committed(df).where(F.col("view") == view).select(*self._view_keys(view), "delta")
+        """Keys of a count view with their signed changes (``delta``), of all committed batches or of one.
+
+        Those of one batch come from its own files, even after a compaction.
+        """
+        if batch_id is None:
+            df = self._rows("counts")
+        else:
+            df = self._read(self._path("counts"), T.StructType([*self._schema("counts"), *(LOG_SCHEMA[c] for c in ATTEMPT_KEY)]))
+            df = None if df is None else df.where(F.col("batch") == batch_id).join(self.deliveries().select(*ATTEMPT_KEY), list(ATTEMPT_KEY), "left_semi")
+        df = self.spark.createDataFrame([], self._schema("counts")) if df is None else df
+        return df.where(F.col("view") == view).select(*self._view_keys(view), "delta")
 
     def counts(self, view: str, name: str = "tickets") -> DataFrame:
         """Current ticket count per key of a count view; keys with no tickets are absent."""
@@ -367,7 +423,7 @@ class TicketLog:
         """
         old_columns = [F.lit(None).cast(f.dataType).alias(f"_old_{f.name}")
                        for f in LOG_SCHEMA.fields if f.name not in ATTEMPT_KEY]
-        versions = self._versions(before=batch_id)
+        versions = self._rows("tickets", batch_id)
         lo, hi = (None, None) if versions is None else rows.agg(F.min(KEY), F.max(KEY)).first()
         if lo is None:
             return candidates.select("*", *old_columns, F.lit(True).alias("_wins"))
