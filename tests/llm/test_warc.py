@@ -33,6 +33,17 @@ def test_every_record_is_a_gzip_member(archive):
     assert data.count(b"WARC-Type: ") == len(PAGES)
 
 
+def test_archives_keep_to_their_size(spark, scratch):
+    path, limit = os.path.join(scratch, "sized"), 20_000
+    texts = [hashlib.shake_128(bytes([n])).hexdigest(size) for n, size in enumerate([3000] * 30 + [40_000])]  # made up, and hard to compress
+    pages = spark.createDataFrame([(n, "u", text) for n, text in enumerate(texts)], "page_id long, url string, html string")
+    warc.write_warc(pages.coalesce(1), path, bytes_per_file=limit)
+    files = [open(f, "rb").read() for f in glob.glob(path + "/part*")]
+    assert 5 < len(files) < 15
+    assert [len(list(warc.salvage(data))) for data in files if len(data) > limit] == [1]
+    assert {r.page_id: r.payload_bytes for r in warc.archived_pages(spark, path).collect()} == {n: len(text) for n, text in enumerate(texts)}
+
+
 def test_damage_costs_only_the_damaged_record(archive):
     data = max((open(f, "rb").read() for f in glob.glob(archive + "/part*")), key=len)
     whole = list(warc.salvage(data))

@@ -2,10 +2,11 @@
 
 Writing goes through Spark's own text writer, so that archives can lie in any
 store that Spark reaches and a lost executor leaves no half-written file
-behind. Every record is a gzip member of its own. A member ends with four
-bytes that hold the record's size, lowest first; the last of them is 0 below
-16 MiB, and is written as the writer's line separator. A larger record is
-followed by one zero byte, which gzip readers skip as padding.
+behind. Every record is a gzip member of its own, and each file is one line to
+that writer. A member ends with four bytes that hold the record's size, lowest
+first; the last of them is 0 below 16 MiB, so at the end of a file it is
+written as the line separator. A larger record there is followed by one zero
+byte, which gzip readers skip as padding.
 
 Reading checks each member and record (compression, framing, declared length,
 payload digest). After a failed check it looks for the next place where a
@@ -69,46 +70,64 @@ def mark_revisits(pages: DataFrame, id_col: str, text_col: str, least_bytes: int
     return rows.join(kept, "payload_digest", "left").withColumn("refers_to", F.when(other, F.col("first_id"))).drop("first_id")
 
 
-def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each page as one gzip member, without a last byte that is 0."""
-    for batch in batches:
-        members = []
-        for row in batch.itertuples():
-            revisit = row.refers_to is not None
-            http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(row.payload)}\r\n\r\n".encode()
-            block = http if revisit else http + row.payload
-            url = re.sub(r"\s", "", row.url or "")
-            head = [
-                "WARC/1.1",
-                f"WARC-Type: {'revisit' if revisit else 'response'}",
-                f"WARC-Record-ID: <urn:page:{row.id or ''}>",
-                f"WARC-Date: {row.date}",
-                f"WARC-Target-URI: {url}",
-                f"WARC-Payload-Digest: sha1:{row.payload_digest}",
-                "Content-Type: application/http; msgtype=response",
-                f"Content-Length: {len(block)}",
-            ]
-            if revisit:
-                head += [
-                    "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                    f"WARC-Refers-To: <urn:page:{row.refers_to}>",
-                ]
-            member = gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", 6, mtime=0)
-            members.append(member[:-1] if member[-1] == 0 else member)
-        yield pd.DataFrame({"member": members})
+def _member(row) -> bytes:
+    """A page as one gzip member."""
+    revisit = row.refers_to is not None
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(row.payload)}\r\n\r\n".encode()
+    block = http if revisit else http + row.payload
+    url = re.sub(r"\s", "", row.url or "")
+    head = [
+        "WARC/1.1",
+        f"WARC-Type: {'revisit' if revisit else 'response'}",
+        f"WARC-Record-ID: <urn:page:{row.id or ''}>",
+        f"WARC-Date: {row.date}",
+        f"WARC-Target-URI: {url}",
+        f"WARC-Payload-Digest: sha1:{row.payload_digest}",
+        "Content-Type: application/http; msgtype=response",
+        f"Content-Length: {len(block)}",
+    ]
+    if revisit:
+        head += [
+            "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
+            f"WARC-Refers-To: <urn:page:{row.refers_to}>",
+        ]
+    return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", 6, mtime=0)
+
+
+def _archives(bytes_per_file: int):
+    def archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The contents of one file after the other, each without a last byte that is 0."""
+        members, size = [], 0
+
+        def file() -> pd.DataFrame:
+            content = b"".join(members)
+            return pd.DataFrame({"content": [content[:-1] if content[-1] == 0 else content]})
+
+        for batch in batches:
+            for row in batch.itertuples():
+                member = _member(row)
+                if members and size + len(member) > bytes_per_file:
+                    yield file()
+                    members, size = [], 0
+                members.append(member)
+                size += len(member)
+        if members:
+            yield file()
+
+    return archives
 
 
 def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", text_col: str = "html", date: str = "1970-01-01T00:00:00Z",
-               least_bytes: int = 0, records_per_file: int = 5000) -> None:
+               least_bytes: int = 0, bytes_per_file: int = 64 << 20) -> None:
     """Write one record per row of ``pages`` (with a ``url`` column) as archives in the new folder ``path``.
 
-    ``records_per_file`` bounds the files, since a reader takes one whole. An
-    empty table gives an archive without records; a null id is read back as null.
+    No archive is larger than ``bytes_per_file``, since a reader takes one whole; only a record
+    that is larger by itself gets a larger one. An empty table gives an archive without records; a null id is read back as null.
     """
     rows = mark_revisits(pages, id_col, text_col, least_bytes)
     rows = rows.select(F.col("id").cast("string"), "url", "payload", "payload_digest", F.col("refers_to").cast("string"), F.lit(date).alias("date"))
-    members = rows.mapInPandas(_members, "member binary").select(F.col("member").cast("string"))
-    members.write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_file).text(path)
+    files = rows.mapInPandas(_archives(bytes_per_file), "content binary").select(F.col("content").cast("string"))
+    files.write.option("lineSep", "\0").option("maxRecordsPerFile", 1).text(path)
 
 
 def _inflate(data: memoryview) -> tuple[bytes, int, bool]:
