@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 << 20
+
 
 def keep_matching(
     df: DataFrame,
@@ -27,13 +29,15 @@ def keep_matching(
     return df.join(small, F.col(column).eqNullSafe(F.col("_match_value")), "left_semi")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+def broadcast_if_small(df: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows and about ``max_bytes`` of values, else unchanged.
 
-    The check counts at most ``max_rows + 1`` rows, so it stops early on a
+    The check reads at most ``max_rows + 1`` rows, so it stops early on a
     large side, which is then left to a shuffle join (with adaptive skew
     splitting) instead of being shipped to every executor.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    size = sum((8 + F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns), F.lit(0).cast("long"))
+    found = df.select(size.alias("size")).limit(max_rows + 1).agg(F.count("*").alias("rows"), F.coalesce(F.sum("size"), F.lit(0)).alias("bytes")).first()
+    if found["rows"] <= max_rows and found["bytes"] <= max_bytes:
         return F.broadcast(df)
     return df
