@@ -75,6 +75,11 @@ def test_planted_bursts(spark):
     assert ticket_bursts(df.limit(0)).count() == 0
 
 
+def test_pairs_without_any_burst(spark):
+    even = [ticket(n, date=dt.date(2017, 1, 1) + dt.timedelta(n)) for n in range(365)]
+    assert ticket_bursts(tickets(spark, even)).collect() == []
+
+
 def test_code_combinations_match_brute_force(spark):
     rng = random.Random(8)
     owned = {f"P{i}": {code for code in range(1, 9) if rng.random() < code / 10} for i in range(200)} | {"ALL": set(range(1, 60))}

@@ -55,6 +55,8 @@ def _bursts(first: dt.date):
             cost = np.log(city.shape[1])
             found = np.pad(burst_days(GAIN * tickets - expected, cost), ((0, 0), (1, 1))).astype(int)
             (pair, begin), (_, end) = np.nonzero(np.diff(found) == 1), np.nonzero(np.diff(found) == -1)
+            if not len(pair):
+                continue  # columns without values would have no type
             inside = [(int(tickets[p, a:b].sum()), expected[p, a:b].sum()) for p, a, b in zip(pair, begin, end)]
             yield pd.DataFrame(
                 {
