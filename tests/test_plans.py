@@ -67,3 +67,8 @@ def test_history_is_divided_at_one_written_value(spark, data_dir, monkeypatch):
     jobs.ticket_version_history(spark, os.path.join(data_dir, "sf0.001"))
     assert len(parts) == 3
     assert not any("percentile_approx" in plan_text(part) for part in parts)
+
+
+def test_misread_plates_move_before_they_are_listed(spark, data_dir):
+    tree = plan_text(jobs.misread_plates(spark, os.path.join(data_dir, "sf0.001"))).split("\n\n")[0]
+    assert tree.split("Exchange")[1].count("Generate") == 3  # places, characters left out, and pairs found
