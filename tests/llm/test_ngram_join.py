@@ -44,9 +44,14 @@ def test_prefixes_shorten_until_similar_pairs_meet():
         other = np.where(rng.random(first.shape) < similarity, first, rng.integers(0, 1 << 32, first.shape, np.uint32))
         return np.concatenate([first, other])
 
-    assert prefix_length(0.8, pairs(0.98)) == DEPTH
-    assert prefix_length(0.8, pairs(0.88)) == 6
-    assert prefix_length(0.8, pairs(0.2)) == prefix_length(0.8, pairs(0.8)[:1]) == 5
+    def meeting(similarity, length):
+        first, other = np.split(pairs(similarity).reshape(-1, TREES, DEPTH)[:, :, :length], 2)
+        return (first == other).all(axis=2).any(axis=1).mean()
+
+    length = prefix_length(0.8)  # whatever the data hold: mostly closer copies must not cost the others
+    assert length == 5 and prefix_length(0.98) == DEPTH and prefix_length(0.88) == 7
+    assert meeting(0.98, length) == meeting(0.88, length) == 1 and meeting(0.8, length) >= 0.99
+    assert meeting(0.8, DEPTH) < 0.99 and meeting(0.2, length) < 0.05
 
 
 def test_null_large_and_repeated_ids(spark, prose):

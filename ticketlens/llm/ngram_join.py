@@ -2,10 +2,9 @@
 
 A text's n-grams give one MinHash signature for each tree of a forest. Put in
 order, the signatures of a tree form a trie: texts that share the first values
-lie under one node. Texts are first matched by whole signatures, and the prefixes that
-must match are shortened until the wanted share of similar pairs meets in some tree. How
-many do depends on how similar the pairs in these data are, so it is
-measured on a sample; a worst case sets the shortest prefix. All texts at a node are then compared
+lie under one node. The prefixes that must match are shortened from whole signatures until the
+wanted share of pairs meets in some tree, even if all pairs are only just similar enough. So the
+share holds for any data. All texts at a node are then compared
 exactly, inside one task, so pairs never become rows.
 
 * Texts with equal n-grams are one node of the join, counted but not paired.
@@ -31,40 +30,20 @@ from ticketlens.llm.words import shingles
 
 TREES = 16
 DEPTH = 7  # values of a signature
-RECALL = 0.9999  # share of the similar pairs in the data that must meet
-LEAST_RECALL = 0.995  # the same if all pairs were just similar enough; prefixes that reach it aren't shortened further
-SAMPLE = 2000  # texts whose signatures decide on the length of prefixes
-SAMPLED_BY = 3  # values of the first tree that texts of the sample share with their neighbours
+RECALL = 0.995  # share of the pairs that must meet if all were just similar enough
 BLOCK = 1_000_000  # n-grams compared in one task, each text counting as OVERHEAD more
 OVERHEAD = 500
 COLUMNS = 4096  # n-grams compared at a time
 
 
-def met(similarity: np.ndarray | float, length: int, trees: int = TREES) -> np.ndarray | float:
+def met(similarity: float, length: int, trees: int = TREES) -> float:
     """Chance that two texts of the given similarity share a prefix of ``length`` values in some tree."""
     return 1 - (1 - similarity**length) ** trees
 
 
-def prefix_length(similarity: float, signatures: np.ndarray | None = None, recall: float = RECALL) -> int:
-    """The longest prefix by which at least ``recall`` of the similar pairs meet.
-
-    Pairs are those among ``signatures`` (one row of ``TREES`` times ``DEPTH`` values for each text) that start
-    alike in the first tree and agree in enough values; without any, all pairs count as just similar enough.
-    """
-    least = next((n for n in range(DEPTH, 1, -1) if met(similarity, n) >= LEAST_RECALL), 1)
-    if signatures is None or len(signatures) < 2:
-        return least
-    _, node = np.unique(signatures[:, :SAMPLED_BY], axis=0, return_inverse=True)
-    found = [np.empty(0)]
-    for at in range(len(signatures) - 1):
-        near = at + 1 + np.flatnonzero(node[at + 1 :] == node[at])
-        found.append((signatures[near] == signatures[at]).mean(axis=1))
-    alike = np.concatenate(found)
-    alike = alike[alike >= similarity]
-    if not len(alike):
-        return least
-    weights = alike**-SAMPLED_BY  # less similar pairs start alike more rarely
-    return next((n for n in range(DEPTH, least, -1) if np.average(met(alike, n), weights=weights) >= recall), least)
+def prefix_length(similarity: float, recall: float = RECALL) -> int:
+    """The longest prefix by which at least ``recall`` of the pairs of this similarity meet; more similar ones meet more often."""
+    return next((n for n in range(DEPTH, 1, -1) if met(similarity, n) >= recall), 1)
 
 
 def signature(grams: np.ndarray) -> np.ndarray:
@@ -180,10 +159,7 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, size: int = 5, i
         ),
         "ngram_texts",
     )
-    # whole nodes of the first tree, as they lie in the order of a hash
-    sample = texts.where("size > 0").orderBy(F.xxhash64(F.substring("signature", 1, 4 * SAMPLED_BY)), "grams_key").limit(SAMPLE).select("signature").collect()
-    signatures = np.array([np.frombuffer(bytes(r["signature"]), np.uint32) for r in sample])
-    texts = texts.withColumn("prefixes", _prefixes(prefix_length(similarity, signatures)))
+    texts = texts.withColumn("prefixes", _prefixes(prefix_length(similarity)))
     members = texts.select("grams_key", "size", F.posexplode("prefixes").alias("tree", "prefix"))
     nodes = members.groupBy("tree", "prefix").agg(
         F.count("*").alias("n"), F.sum(F.col("size") + OVERHEAD).alias("work"), F.bit_xor(F.xxhash64("grams_key")).alias("who"), F.min("grams_key").alias("first_text")
