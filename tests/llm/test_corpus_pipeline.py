@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpus_pipeline import STAGES, without_near_duplicates
+from ticketlens.llm import ngram_join
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, found string, row long, text_key string"
 BIG = 2**60 + 1
@@ -73,3 +74,11 @@ def test_stages_on_an_empty_table(spark, folder, stage):
     assert kept.count() == 0
     assert stage == STAGES[-1][0] or kept.columns == docs.columns
     assert kept.where(F.col("doc_id") == 1).count() == 0
+
+
+def test_near_duplicates_are_matched_by_the_threshold_alone(spark, prose, monkeypatch):
+    asked, length = [], ngram_join.prefix_length
+    monkeypatch.setattr(ngram_join, "prefix_length", lambda *given: asked.append(given) or length(*given))
+    near = [(i, prose(60, 1) + f" end{i}") for i in range(5)]
+    assert without_near_duplicates(spark, _docs(spark, near), "").count() == 1
+    assert asked == [(0.8,)]
