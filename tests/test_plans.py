@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ticketlens.plans import cleaning, jobs
+from ticketlens.plans.vehicle_details import fill_vehicle_details
 from ticketlens.sources.tables import read_tickets
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -72,3 +73,9 @@ def test_history_is_divided_at_one_written_value(spark, data_dir, monkeypatch):
 def test_misread_plates_move_before_they_are_listed(spark, data_dir):
     tree = plan_text(jobs.misread_plates(spark, os.path.join(data_dir, "sf0.001"))).split("\n\n")[0]
     assert tree.split("Exchange")[1].count("Generate") == 3  # places, characters left out, and pairs found
+
+
+def test_details_are_counted_for_incomplete_plates_only(spark, data_dir):
+    deduped = cleaning.dedup_tickets(read_tickets(spark, os.path.join(data_dir, "sf0.001")))
+    tree = plan_text(fill_vehicle_details(deduped)).split("\n\n")[0]
+    assert "Join LeftSemi" in tree[tree.index("Generate"):]

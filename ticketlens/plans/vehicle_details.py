@@ -23,9 +23,9 @@ def fill_vehicle_details(deduped: DataFrame, placeholders: Sequence[str] = PLACE
     """``deduped`` with each missing detail replaced by the plate's commonest value, if it has one.
 
     Plates are compared trimmed and in upper case; tickets without a real plate
-    stay as they are. Ties go to the smallest value. Values are counted per
-    plate before they are ranked, and only tickets that lack something are
-    joined with them.
+    stay as they are. Ties go to the smallest value. Values are counted only
+    for plates with a ticket that lacks something, so counting needs memory
+    for these alone, and only such tickets are joined with the values found.
     """
     plate = canonical_text("plate_id")
     real = F.coalesce((plate != "") & ~plate.isin([p.strip().upper() for p in placeholders]), F.lit(False))
@@ -34,7 +34,8 @@ def fill_vehicle_details(deduped: DataFrame, placeholders: Sequence[str] = PLACE
         lacking = lacking | is_missing(column)
     incomplete = deduped.where(real & lacking).withColumn("_plate", plate)
     known = F.array(*[F.struct(F.lit(c).alias("column"), F.when(~is_missing(c), F.col(c)).alias("value")) for c in MISSING])
-    values = deduped.where(real).select(plate.alias("_plate"), F.explode(F.filter(known, lambda v: v["value"].isNotNull())).alias("v"))
+    wanted = deduped.where(real).select(plate.alias("_plate"), *MISSING).join(incomplete.select("_plate").distinct(), "_plate", "left_semi")
+    values = wanted.select("_plate", F.explode(F.filter(known, lambda v: v["value"].isNotNull())).alias("v"))
     counts = values.groupBy("_plate", "v.column", "v.value").agg(F.count(F.lit(1)).alias("n"))
     best = lambda c: F.min(F.when(F.col("column") == c, F.struct((-F.col("n")).alias("n"), "value")))["value"]
     fills = counts.groupBy("_plate").agg(*[best(c).alias(f"_{c}") for c in MISSING])
