@@ -79,3 +79,14 @@ def test_details_are_counted_for_incomplete_plates_only(spark, data_dir):
     deduped = cleaning.dedup_tickets(read_tickets(spark, os.path.join(data_dir, "sf0.001")))
     tree = plan_text(fill_vehicle_details(deduped)).split("\n\n")[0]
     assert "Join LeftSemi" in tree[tree.index("Generate"):]
+
+
+def test_dump_is_deduplicated_once_for_its_comparison(spark, data_dir, monkeypatch):
+    made, deduped = [], jobs._deduped
+    monkeypatch.setattr(jobs, "_deduped", lambda *given: made.append(given) or deduped(*given))
+    folder = os.path.join(data_dir, "sf0.001")
+    found = jobs.dump_delivery_differences(spark, folder)
+    assert len(made) == 1
+    numbers = lambda df: {r[0] for r in df.select("summons_number").collect()}
+    added = numbers(jobs.ticket_csv_ingest(spark, folder)) - numbers(read_tickets(spark, folder))
+    assert added and found.agg(F.sum("added"), F.sum("removed"), F.sum("changed")).first() == (len(added), 0, 0)

@@ -272,19 +272,21 @@ class TicketLog:
             self._attempt_path(kind, r["batch"], r["attempt"]) for r in done for kind in kinds + (LINE_KINDS if r["delivered"] else ())
         )
 
-    def tickets(self) -> DataFrame:
+    def tickets(self, before: int | None = None) -> DataFrame:
         """The current table: one row per summons number, the earliest arrival.
 
+        With ``before``, the table as it was before that batch, unless a compaction has merged it since.
+
         Every stored row is current unless a later batch replaced it, and each
         batch records the rows it replaced. Replacements only follow
         out-of-order deliveries, and a compaction settles them, so that record
         is small: the table is read as a scan with a broadcast anti-join
         against it, not a shuffle of the whole table.
         """
-        current = self._rows("tickets")
+        current = self._rows("tickets", before)
         if current is None:
             return self.spark.createDataFrame([], self._schema("tickets"))
-        retracted = self._rows("retracted")
+        retracted = self._rows("retracted", before)
         if retracted is not None:
             gone = broadcast_if_small(retracted, MAX_BROADCAST_RETRACTIONS)
             current = current.join(gone, list(RETRACTION_KEY), "left_anti").select(*LOG_COLUMNS)
@@ -369,11 +371,14 @@ class TicketLog:
             return False
         origin = {f.name: F.lit(None).cast(f.dataType) for f in LOG_SCHEMA.fields if f.name in LINE_ORIGIN_COLUMNS}
         rows = tickets.select(*TICKET_COLUMNS).withColumns(origin)
-        self._store(rows, rows, self.next_batch_id(), _new_attempt())
+        self._store(rows, None, self.next_batch_id(), _new_attempt())
         return True
 
-    def _store(self, rows: DataFrame, arrived: DataFrame, batch_id: int, attempt: str) -> None:
-        """Write the winners among ``rows`` and what they change, then commit the batch with its deliveries."""
+    def _store(self, rows: DataFrame, arrived: DataFrame | None, batch_id: int, attempt: str) -> None:
+        """Write the winners among ``rows`` and what they change, then commit the batch with its deliveries.
+
+        These are counted over the lines that ``arrived``, or over the candidates, which are at hand, if there were no lines.
+        """
         def path(kind: str) -> str:
             return self._attempt_path(kind, batch_id, attempt)
 
@@ -388,12 +393,11 @@ class TicketLog:
             winners.sortWithinPartitions(KEY).write.parquet(path("tickets"))
             replaced.select(*RETRACTION_KEY).write.parquet(path("retracted"))
             self._count_changes(winners, replaced).coalesce(1).write.partitionBy("view").parquet(path("counts"))
+            delivered = (paired if arrived is None else arrived).groupBy(*DELIVERY_KEY).agg(F.count(F.lit(1)).alias("lines"))
+            delivered.write.parquet(path("deliveries"))
         finally:
             paired.unpersist()
 
-        delivered = arrived.groupBy(*DELIVERY_KEY).agg(F.count(F.lit(1)).alias("lines"))
-        delivered.write.parquet(path("deliveries"))
-
     def _count_changes(self, winners: DataFrame, replaced: DataFrame) -> DataFrame:
         """Signed count changes of every count view, as one table with a ``view`` column.
 
