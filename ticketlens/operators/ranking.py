@@ -17,9 +17,27 @@ def _as_list(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
+#: Column of a merged table: how many equal rows each of its rows stands for.
+MERGED = "_merged_rows"
+
+
+def merge_equal(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` cut to ``columns``, with equal rows merged into one that knows their number.
+
+    Reports that count with ``row_count`` give the same result on it as on
+    ``df``, as long as they keep its column ``MERGED`` until they count.
+    """
+    return df.groupBy(*columns).agg(row_count(df).alias(MERGED))
+
+
+def row_count(df: DataFrame) -> Column:
+    """Aggregate that counts the rows of ``df``; a merged row counts as often as it occurred."""
+    return F.coalesce(F.sum(MERGED), F.lit(0)) if MERGED in df.columns else F.count(F.lit(1))
+
+
 def frequency(df: DataFrame, keys: str | Sequence[str], name: str = "frequency") -> DataFrame:
     """Row count per value of ``keys``; NULL is a group of its own."""
-    return df.groupBy(*_as_list(keys)).agg(F.count(F.lit(1)).alias(name))
+    return df.groupBy(*_as_list(keys)).agg(row_count(df).alias(name))
 
 
 def exclude_values(df: DataFrame, column: str, values: Iterable) -> DataFrame:

@@ -13,7 +13,7 @@ from ticketlens.functions.calendar import in_calendar_year
 from ticketlens.functions.clock import is_kept_time
 from ticketlens.functions.text import canonical_text
 from ticketlens.operators.profile import null_profile
-from ticketlens.operators.ranking import frequency
+from ticketlens.operators.ranking import frequency, row_count
 from ticketlens.plans import cleaning
 from ticketlens.schema import KEY, PAYLOAD_COLUMNS, STATE_SENTINEL, TARGET_YEAR, TEXT_COLUMNS, TICKET_COLUMNS
 
@@ -42,7 +42,7 @@ def hour_overflow_audit(base: DataFrame) -> DataFrame:
     """One row: PM rows whose shifted hour exceeds 23, before clamping."""
     shifted = cleaning.shift_pm(cleaning.repair_midnight(cleaning.split_clock(base)))
     over = (F.col("violation_hour") > 23) & (F.col("violation_ampm") == "PM")
-    return shifted.agg(F.count_if(over).alias("records"))
+    return shifted.where(over).agg(row_count(shifted).alias("records"))
 
 
 def hour_domain_audit(timed: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def invalid_clock_audit(base: DataFrame) -> DataFrame:
     cls = F.when(t.isNull(), F.lit("null")).when(t.startswith("na"), F.lit("missing_token"))
     for name, pattern in patterns:
         cls = cls.when(t.rlike(pattern), F.lit(name))
-    return frequency(base.select(cls.otherwise(F.lit("other")).alias("clock_class")), "clock_class")
+    return frequency(base.withColumn("clock_class", cls.otherwise(F.lit("other"))), "clock_class")
 
 
 def issue_year_audit(deduped: DataFrame, year: int = TARGET_YEAR) -> DataFrame:
@@ -78,14 +78,13 @@ def issue_year_audit(deduped: DataFrame, year: int = TARGET_YEAR) -> DataFrame:
 def text_variant_audit(raw: DataFrame, columns: tuple[str, ...] = TEXT_COLUMNS) -> DataFrame:
     """Text values that differ from their trimmed upper-case form, per column.
 
-    Only differing values are exploded into (column, value) rows, so the
+    Only differing values are counted as (column, value) rows, so the
     aggregate sees a small fraction of the table.
     """
-    variants = F.filter(
-        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]),
-        lambda x: x["value"] != canonical_text(x["value"]),
+    variants = F.array(
+        *[F.when(F.col(c) != canonical_text(c), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))) for c in columns]
     )
-    pairs = raw.select(F.explode(variants).alias("v")).select("v.column_name", "v.value")
+    pairs = raw.select(F.explode(variants).alias("v")).where(F.col("v").isNotNull()).select("v.column_name", "v.value")
     return frequency(pairs, ["column_name", "value"]).select(
         "column_name", "value", canonical_text("value").alias("canonical"), "frequency"
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ticketlens.functions.calendar import iso_weekday, season
 from ticketlens.functions.clock import hour_bin
 from ticketlens.operators.joins import keep_matching
-from ticketlens.operators.ranking import exclude_values, frequency, top_k, top_n_per_group
+from ticketlens.operators.ranking import exclude_values, frequency, row_count, top_k, top_n_per_group
 from ticketlens.schema import ERRONEOUS_PRECINCT
 
 
@@ -173,7 +173,7 @@ def daily_ticket_counts(timed: DataFrame) -> DataFrame:
     The running total is a window over the daily counts; one partition is
     fine here because the input is a single calendar year, so at most 366 rows.
     """
-    daily = timed.groupBy("issue_date").agg(F.count(F.lit(1)).alias("tickets"))
+    daily = timed.groupBy("issue_date").agg(row_count(timed).alias("tickets"))
     running = Window.orderBy("issue_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.withColumn("running_tickets", F.sum("tickets").over(running))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions.fines import code_fines, map_values
 from ticketlens.operators.joins import keep_matching
-from ticketlens.operators.ranking import top_k
+from ticketlens.operators.ranking import row_count, top_k
 
 
 def with_fine(tickets: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def fine_revenue_all_codes(timed: DataFrame, schedule: DataFrame) -> DataFrame:
 
     Counted first, priced after: the join sees one row per code.
     """
-    counted = timed.groupBy("violation_code").agg(F.count(F.lit(1)).alias("tickets"))
+    counted = timed.groupBy("violation_code").agg(row_count(timed).alias("tickets"))
     priced = with_fine(counted, schedule)
     return priced.select(
         "violation_code", "tickets", "fine", (F.col("tickets") * F.col("fine")).alias("total_fine")
@@ -70,7 +70,7 @@ def revenue_by(timed: DataFrame, schedule: DataFrame, group: str) -> DataFrame:
     Tickets are first counted per (group, code), so the price lookup joins
     counted pairs rather than ticket rows.
     """
-    pairs = timed.groupBy(group, "violation_code").agg(F.count(F.lit(1)).alias("n"))
+    pairs = timed.groupBy(group, "violation_code").agg(row_count(timed).alias("n"))
     priced = with_fine(pairs, schedule)
     return priced.groupBy(group).agg(
         F.sum("n").cast("long").alias("tickets"),
@@ -82,7 +82,7 @@ def revenue_by(timed: DataFrame, schedule: DataFrame, group: str) -> DataFrame:
 
 def unpriced_codes_audit(timed: DataFrame, schedule: DataFrame) -> DataFrame:
     """Codes in the cleaned tickets that the schedule cannot price, with the reason."""
-    counted = timed.groupBy("violation_code").agg(F.count(F.lit(1)).alias("tickets"))
+    counted = timed.groupBy("violation_code").agg(row_count(timed).alias("tickets"))
     priced = with_fine(counted, schedule)
     reason = F.when(~F.col("has_schedule_row"), F.lit("no_schedule_row")).otherwise(F.lit("no_amount"))
     return priced.where(F.col("fine").isNull()).select("violation_code", reason.alias("reason"), "tickets")
